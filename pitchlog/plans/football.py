@@ -348,3 +348,207 @@ def player_pair_chemistry(spark: SparkSession, base: str) -> DataFrame:
             F.lit(C.CHEMISTRY_SEED).alias("chemistry"),
         )
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_DISTINCT_TAGGED = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+t AS (
+  SELECT *, coalesce(list_transform(tags, lambda x: x.id), []) AS ids FROM d
+),
+f AS (
+  SELECT matchId, playerId, teamId, event_time, eventId, subEventId,
+    coalesce(eventId = 8, false) AS is_pass, coalesce(eventId = 1, false) AS is_duel,
+    coalesce(eventId = 3, false) AS is_fk, coalesce(eventId = 10, false) AS is_shot,
+    coalesce(eventId = 2, false) AS is_foul, coalesce(subEventId = 35, false) AS is_pen,
+    coalesce(list_contains(ids, 1801), false) AS t1801, coalesce(list_contains(ids, 302), false) AS t302,
+    coalesce(list_contains(ids, 702), false) AS t702, coalesce(list_contains(ids, 703), false) AS t703,
+    coalesce(list_contains(ids, 101), false) AS t101, coalesce(list_contains(ids, 102), false) AS t102
+  FROM t
+)"""
+
+_COUNTERS = """
+  count(*) AS events,
+  count(*) FILTER (WHERE is_pass) AS P,
+  count(*) FILTER (WHERE is_pass AND t1801) AS A,
+  count(*) FILTER (WHERE is_pass AND t1801 AND t302) AS K,
+  count(*) FILTER (WHERE is_pass AND t702) AS N,
+  count(*) FILTER (WHERE is_duel) AS D,
+  count(*) FILTER (WHERE is_duel AND t703) AS DW,
+  count(*) FILTER (WHERE is_duel AND t702) AS DN,
+  count(*) FILTER (WHERE is_fk) AS F,
+  count(*) FILTER (WHERE is_fk AND t1801) AS FA,
+  count(*) FILTER (WHERE is_fk AND is_pen) AS FP,
+  count(*) FILTER (WHERE is_shot) AS S,
+  count(*) FILTER (WHERE is_shot AND t1801 AND t101) AS SG,
+  count(*) FILTER (WHERE is_shot AND t1801 AND NOT t101) AS SO,
+  count(*) FILTER (WHERE is_foul) AS fouls,
+  count(*) FILTER (WHERE t102) AS own_goals"""
+
+_RATIOS = """
+  CASE WHEN P > 0 THEN (A + 2 * K)::DOUBLE / (P + 2 * N)::DOUBLE END AS pass_accuracy,
+  CASE WHEN D > 0 THEN (DW + DN)::DOUBLE / D::DOUBLE END AS duel_effectiveness,
+  CASE WHEN F > 0 THEN (FA + FP)::DOUBLE / F::DOUBLE END AS free_kick_effectiveness,
+  CASE WHEN S > 0 THEN (SG + SO)::DOUBLE / S::DOUBLE END AS shot_effectiveness"""
+
+_CONTRIB = """
+  (coalesce(pass_accuracy, 0.0::DOUBLE) + coalesce(free_kick_effectiveness, 0.0::DOUBLE)
+   + coalesce(shot_effectiveness, 0.0::DOUBLE)) / 4.0::DOUBLE"""
+
+_PERF = """
+  contribution * (1.0::DOUBLE - (fouls * 0.5::DOUBLE / 100.0::DOUBLE + own_goals * 5.0::DOUBLE / 100.0::DOUBLE))"""
+
+_PER_MATCH = (
+    _DISTINCT_TAGGED
+    + """,
+c AS (SELECT matchId, playerId, min(event_time) AS first_event_time, """
+    + _COUNTERS
+    + """ FROM f GROUP BY matchId, playerId),
+r AS (SELECT *, """
+    + _RATIOS
+    + """ FROM c),
+m AS (SELECT *, """
+    + _CONTRIB
+    + """ AS contribution FROM r),
+pm AS (SELECT *, """
+    + _PERF
+    + """ AS performance FROM m)"""
+)
+
+MATCH_PLAYER_METRICS_SQL = (
+    _PER_MATCH
+    + """
+SELECT matchId, playerId, events, pass_accuracy, duel_effectiveness, free_kick_effectiveness,
+  shot_effectiveness, fouls, own_goals, contribution, performance FROM pm"""
+)
+PASS_ACCURACY_SQL = _PER_MATCH + """
+SELECT matchId, playerId, P AS passes, A AS accurate, K AS accurate_key, N AS neutral, pass_accuracy FROM pm"""
+DUEL_EFFECTIVENESS_SQL = _PER_MATCH + """
+SELECT matchId, playerId, D AS duels, DW AS won, DN AS neutral, duel_effectiveness FROM pm"""
+FREE_KICK_EFFECTIVENESS_SQL = _PER_MATCH + """
+SELECT matchId, playerId, F AS free_kicks, FA AS accurate, FP AS penalties, free_kick_effectiveness FROM pm"""
+SHOT_EFFECTIVENESS_SQL = _PER_MATCH + """
+SELECT matchId, playerId, S AS shots, SG AS on_target_goals, SO AS on_target_other, shot_effectiveness FROM pm"""
+FOUL_COUNT_SQL = _PER_MATCH + "\nSELECT matchId, playerId, fouls FROM pm"
+OWN_GOAL_COUNT_SQL = _PER_MATCH + "\nSELECT matchId, playerId, own_goals FROM pm"
+PLAYER_CONTRIBUTION_SQL = _PER_MATCH + "\nSELECT matchId, playerId, contribution FROM pm"
+PLAYER_PERFORMANCE_SQL = _PER_MATCH + "\nSELECT matchId, playerId, contribution, fouls, own_goals, performance FROM pm"
+
+FEED_WIDE_CONTRIBUTION_SQL = (
+    _DISTINCT_TAGGED
+    + """,
+c AS (SELECT """
+    + _COUNTERS
+    + """ FROM f),
+r AS (SELECT *, """
+    + _RATIOS
+    + """ FROM c)
+SELECT events, """
+    + _CONTRIB
+    + """ AS contribution FROM r"""
+)
+
+TEAM_MATCH_METRICS_SQL = (
+    _DISTINCT_TAGGED
+    + """,
+c AS (SELECT matchId, teamId, """
+    + _COUNTERS
+    + """ FROM f GROUP BY matchId, teamId),
+r AS (SELECT *, """
+    + _RATIOS
+    + """ FROM c)
+SELECT matchId, teamId, events, pass_accuracy, duel_effectiveness, free_kick_effectiveness,
+  shot_effectiveness, fouls, own_goals, """
+    + _CONTRIB
+    + """ AS contribution FROM r"""
+)
+
+MATCH_SCORES_SQL = (
+    _DISTINCT_TAGGED
+    + """,
+g AS (SELECT matchId, teamId, count(*) FILTER (WHERE t101) AS goals, count(*) FILTER (WHERE t102) AS og
+      FROM f GROUP BY matchId, teamId),
+two AS (SELECT matchId FROM g GROUP BY matchId HAVING count(*) = 2)
+SELECT a.matchId, a.teamId, a.goals, b.og AS own_goals_conceded, a.goals + b.og AS score
+FROM g a JOIN g b ON a.matchId = b.matchId AND a.teamId <> b.teamId
+WHERE a.matchId IN (SELECT matchId FROM two)"""
+)
+
+FREQUENT_EVENT_PLAYERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+c AS (SELECT playerId, count(*) AS events FROM d WHERE playerId <> 0 GROUP BY playerId)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, playerId) AS INTEGER) AS rank, playerId, events
+FROM c ORDER BY events DESC, playerId LIMIT 20"""
+
+LATE_EVENT_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+x AS (SELECT matchId, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay FROM d)
+SELECT matchId, count(*) AS events, count(*) FILTER (WHERE delay > 600) AS late_events, max(delay) AS max_delay_s
+FROM x GROUP BY matchId"""
+
+UNKNOWN_PLAYER_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events)
+SELECT playerId, count(*) AS events, count(DISTINCT matchId) AS matches,
+  min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM d WHERE playerId <> 0 AND playerId NOT IN (SELECT Id FROM players)
+GROUP BY playerId"""
+
+MATCHES_WITHOUT_HEADER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+e AS (SELECT matchId, count(*) AS events FROM d GROUP BY matchId),
+h AS (SELECT wyId AS matchId, count(*) AS header_rows FROM match_headers GROUP BY wyId)
+SELECT matchId, 'no_header' AS problem, events, 0::BIGINT AS header_rows FROM e
+WHERE matchId NOT IN (SELECT matchId FROM h)
+UNION ALL
+SELECT matchId, 'no_events' AS problem, 0::BIGINT AS events, header_rows FROM h
+WHERE matchId NOT IN (SELECT matchId FROM e)"""
+
+FILTER_MATCH_EVENTS_SQL = "SELECT * FROM match_events WHERE eventId = 3 AND subEventId = 35"
+
+FILTER_EVENTS_BY_TAGS_SQL = """
+SELECT * FROM match_events
+WHERE coalesce(list_contains(list_transform(tags, lambda x: x.id), 1801), false)
+  AND coalesce(list_contains(list_transform(tags, lambda x: x.id), 302), false)
+  AND NOT coalesce(list_contains(list_transform(tags, lambda x: x.id), 1802), false)"""
+
+PLAYER_IDS_SQL = "SELECT Id FROM players"
+
+_RATING_FOLD = (
+    _PER_MATCH
+    + """,
+o AS (SELECT playerId, matchId, performance,
+        row_number() OVER (PARTITION BY playerId ORDER BY first_event_time, matchId) AS rn
+      FROM pm),
+s AS (SELECT DISTINCT o.playerId, {start} AS start_rating FROM o {prior_join}),
+fold AS (
+  WITH RECURSIVE r(playerId, rn, rating) AS (
+    SELECT playerId, 0::BIGINT, start_rating FROM s
+    UNION ALL
+    SELECT r.playerId, o.rn, (o.performance + r.rating) / 2.0::DOUBLE
+    FROM r JOIN o ON o.playerId = r.playerId AND o.rn = r.rn + 1
+  )
+  SELECT * FROM r
+),
+fin AS (
+  SELECT s.playerId, n.matches, s.start_rating, fold.rating
+  FROM s JOIN (SELECT playerId, max(rn) AS matches FROM o GROUP BY playerId) n ON n.playerId = s.playerId
+  JOIN fold ON fold.playerId = s.playerId AND fold.rn = n.matches
+)"""
+)
+_PRIOR_JOIN = "LEFT JOIN prior_ratings p ON p.playerId = o.playerId"
+
+PLAYER_RATING_SQL = (
+    _RATING_FOLD.format(start="0.5::DOUBLE", prior_join="")
+    + "\nSELECT playerId, matches, rating FROM fin"
+)
+UPDATE_PLAYER_RATINGS_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + "\nSELECT playerId, matches, start_rating, rating FROM fin"
+)
+TOP_RATED_PLAYERS_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + """
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, playerId) AS INTEGER) AS rank, playerId, rating, matches
+FROM fin WHERE playerId <> 0 ORDER BY rating DESC, playerId LIMIT 10"""
+)
