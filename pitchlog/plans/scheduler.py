@@ -164,3 +164,130 @@ def request_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         "logged_tasks",
         match.alias("tasks_match"),
     )
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+_LOG_PATH = r"^(?:.*/)?runs/([^/]+)/log/(master|worker_(\d+))\.txt$"
+_LOG_HEADER = r"^(\d{2}/\d{2}/\d{4}, \d{2}:\d{2}:\d{2}\.\d{6})(:?\t) *([A-Z][A-Z ]*?) * = \[(.*)\]( COMPLETED)?$"
+_KIND_BODY = (
+    ("RECEIVED JOB REQUEST", r"job_id:\d+, map_tasks_ids:\[(?:'[^']*'(?:, '[^']*')*)?\], reduce_tasks_ids:\[(?:'[^']*'(?:, '[^']*')*)?\]"),
+    ("TASK SENT TO", r"worker_id:\d+, task_id:[^,\s\]]+, job_id:\d+, duration:\d+"),
+    ("TASK COMPLETED AT", r"worker_id:\d+, task_id:[^,\s\]]+"),
+    ("FINISHED EXECUTING JOB", r"job_id:\d+"),
+    ("CONNECTION INCOMING", r"host:[^,\s\]]+, port:\d+"),
+    ("CONNECTION OUTGOING", r"host:[^,\s\]]+, port:\d+"),
+    ("WORKER HAS STARTED", r"worker_id:\d+, port:\d+, slots:\d+"),
+    ("TASK RECEIVED", r"job_id:\d+, task_id:[^,\s\]]+, duration:\d+"),
+    ("TASK STARTED", r"job_id:\d+, task_id:[^,\s\]]+"),
+    ("TASK FINISHED", r"job_id:\d+, task_id:[^,\s\]]+"),
+    ("UPDATE SENT TO MASTER", r"job_id:\d+, task_id:[^,\s\]]+"),
+)
+_BODY_CASE = "CASE kind " + " ".join(
+    "WHEN '{}' THEN regexp_full_match(body, '{}')".format(k, p.replace("'", "''")) for k, p in _KIND_BODY
+) + " ELSE false END"
+
+# Typed events of valid lines: the CTE ``ev`` shared by the log queries below.
+LOG_EVENTS_CTE = f"""
+WITH l AS (
+  SELECT path, line_no, coalesce(line, '') AS line,
+    regexp_extract(path, '{_LOG_PATH}', 1) AS run_id,
+    regexp_extract(path, '{_LOG_PATH}', 2) AS file,
+    TRY_CAST(nullif(regexp_extract(path, '{_LOG_PATH}', 3), '') AS INTEGER) AS file_worker
+  FROM log_lines
+),
+h AS (
+  SELECT *, regexp_extract(line, '{_LOG_HEADER}', 1) AS ts_text, regexp_extract(line, '{_LOG_HEADER}', 2) AS sep,
+    regexp_extract(line, '{_LOG_HEADER}', 3) AS kind, regexp_extract(line, '{_LOG_HEADER}', 4) AS body,
+    regexp_extract(line, '{_LOG_HEADER}', 5) AS done
+  FROM l WHERE regexp_matches(line, '{_LOG_HEADER}')
+),
+ev AS (
+  SELECT path, line_no, run_id, CASE WHEN file = 'master' THEN 'master' ELSE 'worker' END AS source,
+    try_strptime(ts_text, '%m/%d/%Y, %H:%M:%S.%f') AS ts, kind,
+    CASE WHEN file = 'master' THEN TRY_CAST(nullif(regexp_extract(body, '(?:^|, )worker_id:([^,\\]]*)', 1), '') AS INTEGER)
+         ELSE file_worker END AS worker_id,
+    nullif(regexp_extract(body, '(?:^|, )task_id:([^,\\]]*)', 1), '') AS task_id,
+    TRY_CAST(nullif(regexp_extract(body, '(?:^|, )job_id:([^,\\]]*)', 1), '') AS BIGINT) AS job_id,
+    regexp_extract_all(regexp_extract(body, 'map_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS map_ids,
+    regexp_extract_all(regexp_extract(body, 'reduce_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS reduce_ids
+  FROM h
+  WHERE ((file = 'master' AND sep = chr(9)) OR (file LIKE 'worker%' AND sep = ':' || chr(9)))
+    AND ((done = ' COMPLETED') = (kind = 'UPDATE SENT TO MASTER'))
+    AND try_strptime(ts_text, '%m/%d/%Y, %H:%M:%S.%f') IS NOT NULL
+    AND {_BODY_CASE}
+)"""
+
+TASK_LATENCY_SQL = LOG_EVENTS_CTE + """,
+tl AS (
+  SELECT run_id, worker_id, task_id,
+    max(ts) FILTER (WHERE kind = 'TASK RECEIVED') AS received,
+    max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+  FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED')
+  GROUP BY run_id, worker_id, task_id
+)
+SELECT run_id, worker_id, task_id, TRY_CAST(split_part(task_id, '_', 1) AS BIGINT) AS job_id, received, finished,
+  CASE WHEN finished >= received THEN (epoch_us(finished) - epoch_us(received)) / 1e6 END AS latency_s
+FROM tl"""
+
+WORKER_LATENCY_STATS_SQL = LOG_EVENTS_CTE + """,
+tl AS (
+  SELECT run_id, worker_id, task_id,
+    max(ts) FILTER (WHERE kind = 'TASK RECEIVED') AS received,
+    max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+  FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED')
+  GROUP BY run_id, worker_id, task_id
+),
+lat AS (
+  SELECT run_id, worker_id, (epoch_us(finished) - epoch_us(received)) / 1e6 AS s
+  FROM tl WHERE finished >= received
+),
+st AS (SELECT run_id, worker_id, count(*) AS tasks, avg(s) AS mean_s, median(s) AS median_s FROM lat GROUP BY ALL),
+conf AS (SELECT run_id, w.worker_id AS worker_id FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs))
+SELECT conf.run_id, conf.worker_id, coalesce(st.tasks, 0) AS tasks, coalesce(st.mean_s, 0.0) AS mean_s,
+  coalesce(st.median_s, 0.0) AS median_s
+FROM conf LEFT JOIN st ON st.run_id = conf.run_id AND st.worker_id = conf.worker_id"""
+
+JOB_ARRIVALS_SQL = LOG_EVENTS_CTE + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, job_id ORDER BY ts, path, line_no) AS k
+  FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST'
+)
+SELECT run_id, job_id, ts AS arrival, map_ids AS map_task_ids, reduce_ids AS reduce_task_ids,
+  CASE WHEN len(reduce_ids) > 0 THEN reduce_ids[-1] END AS last_reduce
+FROM r WHERE k = 1"""
+
+JOB_LATENCY_LAST_LISTED_SQL = LOG_EVENTS_CTE + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, job_id ORDER BY ts, path, line_no) AS k
+  FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST'
+),
+a AS (SELECT run_id, job_id, ts AS arrival, reduce_ids[-1] AS last_reduce FROM r WHERE k = 1 AND len(reduce_ids) > 0),
+fin AS (SELECT run_id, task_id, max(ts) AS "end" FROM ev WHERE source = 'worker' AND kind = 'TASK FINISHED' GROUP BY ALL)
+SELECT a.run_id, a.job_id, a.last_reduce, a.arrival, fin."end",
+  (epoch_us(fin."end") - epoch_us(a.arrival)) / 1e6 AS latency_s
+FROM a JOIN fin ON fin.run_id = a.run_id AND fin.task_id = a.last_reduce"""
+
+MASTER_JOB_LATENCY_SQL = LOG_EVENTS_CTE + """,
+a AS (SELECT run_id, job_id, min(ts) AS arrival FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST' GROUP BY ALL),
+f AS (SELECT run_id, job_id, min(ts) AS finished FROM ev WHERE source = 'master' AND kind = 'FINISHED EXECUTING JOB' GROUP BY ALL)
+SELECT a.run_id, a.job_id, a.arrival, f.finished, (epoch_us(f.finished) - epoch_us(a.arrival)) / 1e6 AS latency_s
+FROM a JOIN f ON a.run_id = f.run_id AND a.job_id = f.job_id"""
+
+WORKER_TASK_COUNTS_SQL = LOG_EVENTS_CTE + """,
+s AS (
+  SELECT run_id, worker_id, count(DISTINCT task_id) AS dispatched,
+    count(DISTINCT task_id) FILTER (WHERE regexp_matches(task_id, '_M\\d+$')) AS maps,
+    count(DISTINCT task_id) FILTER (WHERE regexp_matches(task_id, '_R\\d+$')) AS reduces
+  FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO' GROUP BY ALL
+),
+w AS (
+  SELECT run_id, worker_id,
+    count(DISTINCT task_id) FILTER (WHERE kind = 'TASK RECEIVED') AS received,
+    count(DISTINCT task_id) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+  FROM ev WHERE source = 'worker' GROUP BY ALL
+),
+conf AS (SELECT DISTINCT run_id, w.worker_id AS worker_id FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs))
+SELECT conf.run_id, conf.worker_id, coalesce(s.dispatched, 0) AS dispatched, coalesce(s.maps, 0) AS maps,
+  coalesce(s.reduces, 0) AS reduces, coalesce(w.received, 0) AS received, coalesce(w.finished, 0) AS finished
+FROM conf LEFT JOIN s USING (run_id, worker_id) LEFT JOIN w USING (run_id, worker_id)"""
