@@ -11,8 +11,13 @@ from pitchlog.sources.logs import EVENT_COLUMNS, log_events, parse_logs, tag_lin
 from pitchlog.sources.tables import read_table
 
 
-def _events(spark: SparkSession, base: str) -> DataFrame:
-    return log_events(read_table(spark, base, "log_lines"))
+RECV, START, FIN = S.RECEIVED, S.STARTED, S.FINISHED
+SENT, DONE, REQ, JOB_DONE = S.SENT, S.COMPLETED, S.REQUEST, S.JOB_DONE
+
+
+def _events(spark: SparkSession, base: str, kinds=None, source=None) -> DataFrame:
+    """Typed log events; with ``kinds`` only candidate lines of those kinds are parsed."""
+    return log_events(read_table(spark, base, "log_lines"), kinds, source)
 
 
 def _workers(spark: SparkSession, base: str) -> DataFrame:
@@ -37,31 +42,31 @@ def ingest_scheduler_logs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def task_event_times(spark: SparkSession, base: str) -> DataFrame:
-    return S.task_event_times(_events(spark, base))
+    return S.task_event_times(_events(spark, base, [RECV, START, FIN], "worker"))
 
 
 def job_arrivals(spark: SparkSession, base: str) -> DataFrame:
-    return S.job_arrivals(_events(spark, base))
+    return S.job_arrivals(_events(spark, base, [REQ], "master"))
 
 
 def task_latency(spark: SparkSession, base: str) -> DataFrame:
-    return S.task_latency(_events(spark, base)).drop("duration")
+    return S.task_latency(_events(spark, base, [RECV, FIN], "worker")).drop("duration")
 
 
 def job_latency_last_listed(spark: SparkSession, base: str) -> DataFrame:
-    return S.job_latency_last_listed(_events(spark, base))
+    return S.job_latency_last_listed(_events(spark, base, [REQ, FIN]))
 
 
 def job_latency_all_tasks(spark: SparkSession, base: str) -> DataFrame:
-    return S.job_latency_all_tasks(_events(spark, base))
+    return S.job_latency_all_tasks(_events(spark, base, [REQ, FIN]))
 
 
 def worker_latency_stats(spark: SparkSession, base: str) -> DataFrame:
-    return S.worker_latency_stats(_events(spark, base), _workers(spark, base))
+    return S.worker_latency_stats(_events(spark, base, [RECV, FIN], "worker"), _workers(spark, base))
 
 
 def job_latency_stats(spark: SparkSession, base: str) -> DataFrame:
-    return S.job_latency_stats(_events(spark, base), _workers(spark, base))
+    return S.job_latency_stats(_events(spark, base, [REQ, FIN]), _workers(spark, base))
 
 
 def log_latency_report(spark: SparkSession, base: str) -> DataFrame:
@@ -69,27 +74,27 @@ def log_latency_report(spark: SparkSession, base: str) -> DataFrame:
 
     The typed events are built once and reused by both halves of the report.
     """
-    return S.log_latency_report(_events(spark, base), _workers(spark, base))
+    return S.log_latency_report(_events(spark, base, [REQ, RECV, FIN]), _workers(spark, base))
 
 
 def master_job_latency(spark: SparkSession, base: str) -> DataFrame:
-    return S.master_job_latency(_events(spark, base))
+    return S.master_job_latency(_events(spark, base, [REQ, JOB_DONE], "master"))
 
 
 def run_throughput(spark: SparkSession, base: str) -> DataFrame:
-    return S.run_throughput(_events(spark, base))
+    return S.run_throughput(_events(spark, base, source="master"))
 
 
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return S.approx_latency_quantiles(_events(spark, base))
+    return S.approx_latency_quantiles(_events(spark, base, [RECV, FIN], "worker"))
 
 
 def duration_latency_profile(spark: SparkSession, base: str) -> DataFrame:
-    return S.duration_latency_profile(_events(spark, base))
+    return S.duration_latency_profile(_events(spark, base, [RECV, FIN], "worker"))
 
 
 def config_mismatch(spark: SparkSession, base: str) -> DataFrame:
-    return S.config_mismatch(_events(spark, base), _workers(spark, base))
+    return S.config_mismatch(_events(spark, base, [S.WORKER_UP], "worker"), _workers(spark, base))
 
 
 def repeated_log_records(spark: SparkSession, base: str) -> DataFrame:
@@ -101,35 +106,35 @@ def log_line_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def job_progress(spark: SparkSession, base: str) -> DataFrame:
-    return S.job_progress(_events(spark, base))
+    return S.job_progress(_events(spark, base, [REQ, DONE, JOB_DONE], "master"))
 
 
 def slot_occupancy(spark: SparkSession, base: str) -> DataFrame:
-    return S.slot_occupancy(_events(spark, base), _workers(spark, base))
+    return S.slot_occupancy(_events(spark, base, [SENT, DONE], "master"), _workers(spark, base))
 
 
 def peak_slot_use(spark: SparkSession, base: str) -> DataFrame:
-    return S.peak_slot_use(_events(spark, base), _workers(spark, base))
+    return S.peak_slot_use(_events(spark, base, [SENT, DONE], "master"), _workers(spark, base))
 
 
 def task_dispatch_delay(spark: SparkSession, base: str) -> DataFrame:
-    return S.task_dispatch_delay(_events(spark, base))
+    return S.task_dispatch_delay(_events(spark, base, [SENT, RECV]))
 
 
 def task_run_time(spark: SparkSession, base: str) -> DataFrame:
-    return S.task_run_time(_events(spark, base))
+    return S.task_run_time(_events(spark, base, [RECV, START, FIN], "worker"))
 
 
 def lost_tasks(spark: SparkSession, base: str) -> DataFrame:
-    return S.lost_tasks(_events(spark, base))
+    return S.lost_tasks(_events(spark, base, [SENT, DONE, RECV, START, FIN]))
 
 
 def reduce_release_delay(spark: SparkSession, base: str) -> DataFrame:
-    return S.reduce_release_delay(_events(spark, base))
+    return S.reduce_release_delay(_events(spark, base, [REQ, DONE, SENT], "master"))
 
 
 def worker_task_counts(spark: SparkSession, base: str) -> DataFrame:
-    return S.worker_task_counts(_events(spark, base), _workers(spark, base))
+    return S.worker_task_counts(_events(spark, base, [SENT, RECV, FIN]), _workers(spark, base))
 
 
 def request_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -144,7 +149,7 @@ def request_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("_maps", F.array().cast("array<string>")).alias("_rm"),
         F.coalesce("_reduces", F.array().cast("array<string>")).alias("_rr"),
     )
-    arr = S.job_arrivals(_events(spark, base)).select(
+    arr = S.job_arrivals(_events(spark, base, [REQ], "master")).select(
         "run_id",
         "job_id",
         F.lit(True).alias("in_log"),

@@ -11,6 +11,8 @@ a quarantine instead of the event table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,12 @@ EVENT_COLUMNS = [
 ]
 
 
+_SEP = "\u0001"
+
+
 def _field(name: str) -> Column:
-    """The value of ``name:`` in the body, or null when the body has no such field."""
-    v = F.regexp_extract("_body", rf"(?:^|, ){name}:([^,\]]*)", 1)
-    return F.when(v != "", v)
+    """The value of ``name:`` in the body of a valid line, or null when it has no such field."""
+    return F.col("_kv")[name]
 
 
 def _ids(name: str) -> Column:
@@ -70,33 +74,84 @@ def _body_valid() -> Column:
     return cases.otherwise(F.lit(False))
 
 
+def prefilter(lines: DataFrame, kinds: Sequence[str] | None = None, source: str | None = None) -> DataFrame:
+    """Lines that may hold one of ``kinds`` from files of ``source``.
+
+    Plain substring tests that every valid line of those kinds passes, so the
+    regular expressions below run only on candidate lines.
+    """
+    cond = F.lit(True)
+    if kinds:
+        any_kind = F.lit(False)
+        for k in kinds:
+            any_kind = any_kind | F.col("line").contains(k)
+        cond = cond & any_kind
+    if source == "master":
+        cond = cond & F.col("path").endswith("/master.txt")
+    elif source == "worker":
+        cond = cond & F.col("path").contains("/worker_")
+    return lines.filter(cond)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spreads input that arrives in fewer partitions than the session has cores.
+
+    Large inputs arrive in many file splits and are left alone; a small input
+    in one file would otherwise be parsed by a single task.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Adds run_id, source, the file's worker id, and the split of each line.
 
-    ``valid`` is true for lines of a known kind with the right separator,
-    fields and suffix and a real calendar time.
+    The header pattern runs once per line: ``regexp_replace`` rewrites a
+    matching line into its five parts joined by a control character, and a
+    ``split`` takes them apart. The parts then pass through a one-row
+    ``explode``: filters on the parsed fields cannot be pushed below a
+    generator, so the optimizer never copies the pattern into each predicate
+    that uses a part. ``valid`` is true for lines of a known kind with the
+    right separator, fields and suffix and a real calendar time.
     """
+    line = F.coalesce(F.col("line"), F.lit(""))
+    joined = F.regexp_replace(line, _HEADER, _SEP.join(f"${i}" for i in range(1, 6)))
     df = lines.withColumns(
         {
+            "_pm": F.regexp_extract("path", _PATH, 2),
+            "_pw": F.regexp_extract("path", _PATH, 3),
             "run_id": F.regexp_extract("path", _PATH, 1),
-            "source": F.when(F.regexp_extract("path", _PATH, 2) == "master", F.lit("master")).when(
-                F.regexp_extract("path", _PATH, 3) != "", F.lit("worker")
-            ),
-            "_file_worker": F.regexp_extract("path", _PATH, 3).try_cast("int"),
-            "_head": F.coalesce(F.col("line"), F.lit("")).rlike(_HEADER),
+            "_parts": F.when(~line.contains(_SEP), F.split(joined, _SEP)),
         }
     )
-    line = F.coalesce(F.col("line"), F.lit(""))
-    df = df.withColumns(
-        {
-            "ts": F.when(
-                F.col("_head"), F.try_to_timestamp(F.regexp_extract(line, _HEADER, 1), F.lit(TIME_FORMAT))
-            ),
-            "_sep": F.regexp_extract(line, _HEADER, 2),
-            "kind": F.when(F.col("_head"), F.regexp_extract(line, _HEADER, 3)),
-            "_body": F.regexp_extract(line, _HEADER, 4),
-            "_done": F.regexp_extract(line, _HEADER, 5),
-        }
+    head = F.coalesce(F.size("_parts") == 5, F.lit(False))
+    split = F.struct(
+        head.alias("head"),
+        F.when(head, F.col("_parts")[0]).alias("ts_text"),
+        F.when(head, F.col("_parts")[1]).alias("sep"),
+        F.when(head, F.col("_parts")[2]).alias("kind"),
+        F.when(head, F.col("_parts")[3]).alias("body"),
+        F.when(head, F.col("_parts")[4]).alias("done"),
+    )
+    df = df.select(
+        *[c for c in lines.columns],
+        "run_id",
+        F.when(F.col("_pm") == "master", F.lit("master")).when(F.col("_pw") != "", F.lit("worker")).alias("source"),
+        F.when(F.col("_pw") != "", F.col("_pw").try_cast("int")).alias("_file_worker"),
+        F.explode(F.array(split)).alias("_s"),
+    )
+    df = df.select(
+        *[c for c in df.columns if c != "_s"],
+        F.col("_s.head").alias("_head"),
+        F.try_to_timestamp(F.col("_s.ts_text"), F.lit(TIME_FORMAT)).alias("ts"),
+        F.col("_s.sep").alias("_sep"),
+        F.col("_s.kind").alias("kind"),
+        F.col("_s.body").alias("_body"),
+        F.col("_s.done").alias("_done"),
     )
     expected_sep = F.when(F.col("source") == "master", F.lit("\t")).when(F.col("source") == "worker", F.lit(":\t"))
     suffix_ok = (F.col("_done") == " COMPLETED") == (F.col("kind") == "UPDATE SENT TO MASTER")
@@ -111,12 +166,20 @@ def tag_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_events(tagged: DataFrame) -> DataFrame:
-    """The typed event table from tagged valid lines."""
+    """The typed event table from tagged valid lines.
+
+    Field values come from one ``str_to_map`` of the body; the job request,
+    whose lists hold commas, is read with its own patterns.
+    """
+    is_request = F.col("kind") == "RECEIVED JOB REQUEST"
+    v = tagged.filter("valid").withColumn(
+        "_kv", F.when(~is_request, F.str_to_map(F.col("_body"), F.lit(", "), F.lit(":")))
+    )
     task_id = _field("task_id")
     is_master = F.col("source") == "master"
     job_from_task = F.substring_index(task_id, "_", 1).try_cast("bigint")
-    is_request = F.col("kind") == "RECEIVED JOB REQUEST"
-    return tagged.filter("valid").select(
+    job = F.when(is_request, F.regexp_extract("_body", r"^job_id:(\d+)", 1)).otherwise(_field("job_id"))
+    return v.select(
         "path",
         "line_no",
         "run_id",
@@ -124,9 +187,7 @@ def typed_events(tagged: DataFrame) -> DataFrame:
         "ts",
         "kind",
         F.when(is_master, _field("worker_id").try_cast("int")).otherwise(F.col("_file_worker")).alias("worker_id"),
-        F.when(F.col("kind") == "TASK COMPLETED AT", job_from_task)
-        .otherwise(_field("job_id").try_cast("bigint"))
-        .alias("job_id"),
+        F.when(F.col("kind") == "TASK COMPLETED AT", job_from_task).otherwise(job.try_cast("bigint")).alias("job_id"),
         task_id.alias("task_id"),
         _field("duration").try_cast("int").alias("duration"),
         F.when(is_request, _ids("map_tasks_ids")).alias("map_task_ids"),
@@ -139,11 +200,16 @@ def typed_events(tagged: DataFrame) -> DataFrame:
 
 def parse_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed events, quarantined invalid lines with path, line_no and line)."""
-    tagged = tag_lines(lines)
+    tagged = tag_lines(spread(lines))
     bad = tagged.filter(~F.col("valid")).select("path", "line_no", "line")
     return typed_events(tagged), bad
 
 
-def log_events(lines: DataFrame) -> DataFrame:
-    """The typed event table of the valid lines."""
-    return typed_events(tag_lines(lines))
+def log_events(lines: DataFrame, kinds: Sequence[str] | None = None, source: str | None = None) -> DataFrame:
+    """The typed event table of the valid lines, optionally only of ``kinds`` from ``source`` files."""
+    ev = typed_events(tag_lines(spread(prefilter(lines, kinds, source))))
+    if kinds:
+        ev = ev.filter(F.col("kind").isin(*kinds))
+    if source:
+        ev = ev.filter(F.col("source") == source)
+    return ev

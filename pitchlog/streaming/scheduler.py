@@ -38,9 +38,7 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
 
 def task_latency_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Latest receive and finish per (run, worker, task), upserted as worker logs stream in."""
-    ev = log_events(lines).filter(
-        (F.col("source") == "worker") & F.col("kind").isin("TASK RECEIVED", "TASK FINISHED")
-    )
+    ev = log_events(lines, ["TASK RECEIVED", "TASK FINISHED"], "worker")
     g = ev.groupBy("run_id", "worker_id", "task_id").agg(
         F.max(F.when(F.col("kind") == "TASK RECEIVED", F.col("ts"))).alias("received"),
         F.max(F.when(F.col("kind") == "TASK FINISHED", F.col("ts"))).alias("finished"),
@@ -64,9 +62,7 @@ def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: s
     as (run, worker, task) pairs so a repeated completion counts once.
     """
     disp_path, comp_path, slots_path = f"{out}/dispatches", f"{out}/completions", f"{out}/slots"
-    ev = log_events(lines).filter(
-        (F.col("source") == "master") & F.col("kind").isin("TASK SENT TO", "TASK COMPLETED AT")
-    ).select("run_id", "worker_id", "task_id", "kind")
+    ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select("run_id", "worker_id", "task_id", "kind")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -141,9 +137,7 @@ def job_completion_job(
     completes is dropped when no line for it has been seen for ``timeout_ms``
     of event time past the watermark.
     """
-    ev = log_events(lines).filter(
-        (F.col("source") == "master") & F.col("kind").isin("RECEIVED JOB REQUEST", "TASK COMPLETED AT")
-    ).select(
+    ev = log_events(lines, ["RECEIVED JOB REQUEST", "TASK COMPLETED AT"], "master").select(
         "run_id", "job_id", "kind", "ts", "task_id",
         F.array_distinct(F.concat("map_task_ids", "reduce_task_ids")).alias("listed"),
     ).withWatermark("ts", watermark)
