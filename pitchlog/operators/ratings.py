@@ -18,7 +18,7 @@ sequential fold.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,41 +81,55 @@ def final_ratings(performance: DataFrame, prior: DataFrame | None = None) -> Dat
     )
 
 
-_DAY_IN = T.StructType(
+_CHUNK = 512
+
+
+def _chunked(performance: DataFrame) -> DataFrame:
+    """Per match row: its chunk (day, sub) and k, its 1-based place in the chunk, with b_k.
+
+    A chunk is at most ``_CHUNK`` consecutive matches of one player's day, so
+    ``2**k`` stays finite. Within a chunk, the fold from 0 after k matches is
+    b_k = 2**-(k+1) * sum_{j<=k} p_j * 2**j, a running window sum.
+    """
+    day = Window.partitionBy("playerId", "day").orderBy(ORDER_TIME, "matchId")
+    df = (
+        performance.select("playerId", "matchId", ORDER_TIME, "performance")
+        .withColumn("day", F.to_date(ORDER_TIME))
+        .withColumn("_rn", F.row_number().over(day) - 1)
+        .withColumn("sub", F.floor(F.col("_rn") / F.lit(_CHUNK)))
+        .withColumn("k", (F.col("_rn") % F.lit(_CHUNK) + 1).cast("int"))
+    )
+    chunk = Window.partitionBy("playerId", "day", "sub").orderBy("k").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    scaled = F.sum(F.col("performance") * F.pow(F.lit(2.0), F.col("k"))).over(chunk)
+    return df.withColumn("b", scaled * F.pow(F.lit(2.0), -(F.col("k") + 1))).drop("_rn")
+
+
+_CARRY = T.StructType(
     [
         T.StructField("playerId", T.LongType()),
         T.StructField("day", T.DateType()),
+        T.StructField("sub", T.LongType()),
         T.StructField("rating_in", T.DoubleType()),
         T.StructField("matches_before", T.LongType()),
     ]
 )
 
 
-_HISTORY = T.StructType(
-    [
-        T.StructField("playerId", T.LongType()),
-        T.StructField("matchId", T.LongType()),
-        T.StructField(ORDER_TIME, T.TimestampType()),
-        T.StructField("performance", T.DoubleType()),
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("rating", T.DoubleType()),
-    ]
-)
-
-
 def rating_history(performance: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """The rating after every match of every player, with seq numbering matches from 1.
 
-    The rating carried into each day comes from the per-day composites (one
-    row per player and day); the matches of one player's day are then folded
-    in order, and seq continues from the matches of earlier days. Both steps
-    run per group in Arrow batches and no group holds more than one player's
-    day or one player's list of days.
+    Within a chunk of one player's day, the rating after the k-th match is
+    r_in * 2**-k + b_k, where r_in is the rating carried into the chunk. The
+    carried ratings come from the chunk composites (one row per chunk) folded
+    per player in order, in Arrow batches; no group holds more than one
+    player's list of chunks, whose length is bounded by the calendar.
     """
-    # Nested so that the functions travel to the Python workers by value.
-    def _carry_in(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Rating before each day of one player, from the day composites in order."""
-        pdf = pdf.sort_values("day")
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Nested so that it travels to the Python workers by value.
+        pdf = pdf.sort_values(["day", "sub"])
         r = float(pdf["start_rating"].iloc[0])
         out, before, seen = [], [], 0
         for n, b in zip(pdf["n"].tolist(), pdf["b"].tolist()):
@@ -127,44 +141,24 @@ def rating_history(performance: DataFrame, prior: DataFrame | None = None) -> Da
             {
                 "playerId": pdf["playerId"].values,
                 "day": pdf["day"].values,
+                "sub": pdf["sub"].values,
                 "rating_in": out,
                 "matches_before": before,
             }
         )
 
-    def _fold_day(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Ratings after each match of one player's day, folded from the carried-in rating."""
-        pdf = pdf.sort_values([ORDER_TIME, "matchId"])
-        r = float(pdf["rating_in"].iloc[0])
-        first = int(pdf["matches_before"].iloc[0]) + 1
-        out = []
-        for p in pdf["performance"].tolist():
-            r = (p + r) / 2.0
-            out.append(r)
-        return pd.DataFrame(
-            {
-                "playerId": pdf["playerId"].values,
-                "matchId": pdf["matchId"].values,
-                ORDER_TIME: pdf[ORDER_TIME].values,
-                "performance": pdf["performance"].values,
-                "seq": range(first, first + len(pdf)),
-                "rating": out,
-            }
-        )
-
-    perf = performance.select("playerId", "matchId", ORDER_TIME, "performance").withColumn(
-        "day", F.to_date(ORDER_TIME)
-    )
-    days = _day_composites(performance)
-    seeded = start_ratings(days.select("playerId").distinct(), prior)
-    carry = (
-        days.join(seeded, "playerId")
-        .groupBy("playerId")
-        .applyInPandas(_carry_in, _DAY_IN)
+    rows = _chunked(performance)
+    chunks = rows.groupBy("playerId", "day", "sub").agg(
+        F.max("k").alias("n"), F.max_by("b", "k").alias("b")
     )
-    folded = (
-        perf.join(carry, ["playerId", "day"])
-        .groupBy("playerId", "day")
-        .applyInPandas(_fold_day, _HISTORY)
+    seeded = start_ratings(chunks.select("playerId").distinct(), prior)
+    carried = chunks.join(seeded, "playerId").groupBy("playerId").applyInPandas(carry, _CARRY)
+    out = rows.join(carried, ["playerId", "day", "sub"])
+    return out.select(
+        "playerId",
+        "matchId",
+        (F.col("matches_before") + F.col("k")).cast("int").alias("seq"),
+        ORDER_TIME,
+        "performance",
+        (F.col("rating_in") * F.pow(F.lit(2.0), -F.col("k")) + F.col("b")).alias("rating"),
     )
-    return folded.select("playerId", "matchId", "seq", ORDER_TIME, "performance", "rating")

@@ -517,7 +517,7 @@ PLAYER_IDS_SQL = "SELECT Id FROM players"
 _RATING_FOLD = (
     _PER_MATCH
     + """,
-o AS (SELECT playerId, matchId, performance,
+o AS (SELECT playerId, matchId, first_event_time, performance,
         row_number() OVER (PARTITION BY playerId ORDER BY first_event_time, matchId) AS rn
       FROM pm),
 s AS (SELECT DISTINCT o.playerId, {start} AS start_rating FROM o {prior_join}),
@@ -552,3 +552,9 @@ TOP_RATED_PLAYERS_SQL = (
 SELECT CAST(row_number() OVER (ORDER BY rating DESC, playerId) AS INTEGER) AS rank, playerId, rating, matches
 FROM fin WHERE playerId <> 0 ORDER BY rating DESC, playerId LIMIT 10"""
 )
+RATING_HISTORY_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + """
+SELECT o.playerId, o.matchId, CAST(o.rn AS INTEGER) AS seq, o.first_event_time, o.performance, fold.rating
+FROM o JOIN fold ON fold.playerId = o.playerId AND fold.rn = o.rn"""
+)
