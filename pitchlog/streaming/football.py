@@ -78,6 +78,8 @@ def active_players_job(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         K.write_batch(batch, pairs_path, batch_id)
         touched = batch.select("window_start").distinct()
         spark = batch.sparkSession
@@ -117,6 +119,8 @@ def match_metrics_job(events: DataFrame, out: str, checkpoint: str, once: bool =
     counters = _per_match_counters(events)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         K.write_batch(M.with_metrics(batch), out, batch_id)
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
@@ -146,6 +150,8 @@ def player_rating_job(
     counters = _per_match_counters(events)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance")
         K.write_batch(perf, perf_path, batch_id)
         spark = batch.sparkSession
@@ -187,6 +193,8 @@ def live_contribution_job(
     counters = M.match_counters(ev, (F.window("received_at", window).alias("w"),), tag=_feed_tag)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         res = M.with_metrics(batch).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "contribution"
         )
@@ -210,6 +218,8 @@ def windowed_metrics_job(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         res = M.with_metrics(batch).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "matchId", "playerId",
             "events", "pass_accuracy", "free_kick_effectiveness", "shot_effectiveness", "fouls", "own_goals",

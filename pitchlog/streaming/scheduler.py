@@ -28,6 +28,8 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
     """Typed log events to ``out/events`` and invalid lines to ``out/quarantine``, each batch once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         tagged = tag_lines(batch).persist()
         K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
         K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
@@ -65,6 +67,8 @@ def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: s
     ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select("run_id", "worker_id", "task_id", "kind")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         b = batch.persist()
         sent = b.filter(F.col("kind") == "TASK SENT TO").groupBy("run_id", "worker_id").agg(
