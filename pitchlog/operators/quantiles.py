@@ -23,13 +23,21 @@ def _value_bin(v: Column) -> Column:
     return (F.signum(v) * F.floor(mag)).cast("long")
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Per group of ``keys``: the exact median of non-null ``value`` (mean of the two middle values).
+def median_stats(
+    df: DataFrame, keys: Sequence[str], value: str, count: str = "n", mean: str = "mean", median: str = "median"
+) -> DataFrame:
+    """Per group of ``keys``: count, mean, exact median, ``min`` and ``max`` of non-null ``value``.
+
+    The median is the mean of the two middle values when the count is even.
 
     1. Count values per (group, bucket, value), so repeated values collapse.
-    2. Per group, cumulative counts over its buckets (one row per bucket) find
-       the buckets that hold ranks (n+1)//2 and n//2+1.
+    2. Per group, cumulative counts over its buckets (one row per bucket)
+       give the count, the sum and the buckets holding ranks (n+1)//2 and
+       n//2+1.
     3. Only those buckets are ranked value by value to pick the two values.
+
+    All three statistics come from the table of step 1, so the input is
+    computed once.
     """
     keys = list(keys)
     vals = (
@@ -39,16 +47,29 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         .groupBy(*keys, "_bin", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    per_bin = vals.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_bc"))
+    per_bin = vals.groupBy(*keys, "_bin").agg(
+        F.sum("_c").alias("_bc"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_bs"),
+        F.min("_v").alias("_bmin"),
+        F.max("_v").alias("_bmax"),
+    )
     wg = Window.partitionBy(*keys)
     wb = wg.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bins = per_bin.withColumns({"_hi": F.sum("_bc").over(wb), "_n": F.sum("_bc").over(wg)}).withColumns(
+    bins = per_bin.withColumns(
+        {
+            "_hi": F.sum("_bc").over(wb),
+            "_n": F.sum("_bc").over(wg),
+            "_tot": F.sum("_bs").over(wg),
+            "_min": F.min("_bmin").over(wg),
+            "_max": F.max("_bmax").over(wg),
+        }
+    ).withColumns(
         {"_lo": F.col("_hi") - F.col("_bc"), "_k1": F.floor((F.col("_n") + 1) / 2), "_k2": F.floor(F.col("_n") / 2) + 1}
     )
     target = bins.filter(
         ((F.col("_k1") > F.col("_lo")) & (F.col("_k1") <= F.col("_hi")))
         | ((F.col("_k2") > F.col("_lo")) & (F.col("_k2") <= F.col("_hi")))
-    ).select(*keys, "_bin", "_lo", "_k1", "_k2")
+    ).select(*keys, "_bin", "_lo", "_k1", "_k2", "_n", "_tot", "_min", "_max")
     wv = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         vals.join(target, [*keys, "_bin"])
@@ -58,9 +79,26 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     hit1 = (F.col("_k1") > F.col("_r_lo")) & (F.col("_k1") <= F.col("_r_hi"))
     hit2 = (F.col("_k2") > F.col("_r_lo")) & (F.col("_k2") <= F.col("_r_hi"))
     picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(hit1, F.col("_v"))).alias("_m1"), F.max(F.when(hit2, F.col("_v"))).alias("_m2")
+        F.max(F.when(hit1, F.col("_v"))).alias("_m1"),
+        F.max(F.when(hit2, F.col("_v"))).alias("_m2"),
+        F.max("_n").alias("_n"),
+        F.max("_tot").alias("_tot"),
+        F.max("_min").alias("_min"),
+        F.max("_max").alias("_max"),
     )
-    return picked.select(*keys, ((F.col("_m1") + F.col("_m2")) / F.lit(2.0)).alias(name))
+    return picked.select(
+        *keys,
+        F.col("_n").cast("long").alias(count),
+        (F.col("_tot") / F.col("_n")).alias(mean),
+        ((F.col("_m1") + F.col("_m2")) / F.lit(2.0)).alias(median),
+        F.col("_min").alias("min"),
+        F.col("_max").alias("max"),
+    )
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Per group of ``keys``: the exact median of non-null ``value``."""
+    return median_stats(df, keys, value, median=name).select(*keys, name)
 
 
 def running_sum(

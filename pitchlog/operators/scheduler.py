@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlog.functions.time import seconds_between
-from pitchlog.operators.quantiles import exact_median, running_sum
+from pitchlog.operators.quantiles import median_stats, running_sum
 
 RECEIVED = "TASK RECEIVED"
 STARTED = "TASK STARTED"
@@ -138,11 +138,9 @@ def job_latency_all_tasks(events: DataFrame) -> DataFrame:
 
 
 def latency_stats(values: DataFrame, keys: list[str], value: str, count_name: str) -> DataFrame:
-    """Count, mean and exact median of ``value`` per group."""
-    nonnull = values.filter(F.col(value).isNotNull())
-    agg = nonnull.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias("mean_s"))
-    med = exact_median(nonnull, keys, value, "median_s")
-    return agg.join(med, keys)
+    """Count, mean and exact median of ``value`` per group, from one pass over ``values``."""
+    stats = median_stats(values, keys, value, count_name, "mean_s", "median_s")
+    return stats.select(*keys, count_name, "mean_s", "median_s")
 
 
 def _zero_fill(df: DataFrame, count_name: str) -> DataFrame:
@@ -186,14 +184,8 @@ def log_latency_report(events: DataFrame, workers: DataFrame) -> DataFrame:
 def duration_latency_profile(events: DataFrame) -> DataFrame:
     """Task latency statistics per declared duration over all runs and workers."""
     lat = task_latency(events).filter(F.col("latency_s").isNotNull())
-    agg = lat.groupBy("duration").agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.avg("latency_s").alias("mean_s"),
-        F.min("latency_s").alias("min_s"),
-        F.max("latency_s").alias("max_s"),
-    )
-    med = exact_median(lat, ["duration"], "latency_s", "median_s")
-    return agg.join(med, ["duration"], "left").select("duration", "tasks", "mean_s", "median_s", "min_s", "max_s")
+    stats = median_stats(lat, ["duration"], "latency_s", "tasks", "mean_s", "median_s")
+    return stats.select("duration", "tasks", "mean_s", "median_s", F.col("min").alias("min_s"), F.col("max").alias("max_s"))
 
 
 def approx_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
