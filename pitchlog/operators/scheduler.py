@@ -471,34 +471,33 @@ def log_line_quality(tagged: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame
     ``tagged`` is the output of :func:`pitchlog.sources.logs.tag_lines`. A
     valid line is out of order when its time is earlier than that of the
     nearest preceding valid line. Files are cut into chunks of ``chunk_lines``
-    lines; the comparison inside a chunk uses a window over that chunk, and the
-    first line of a chunk is compared with the last valid line of the chunks
-    before it, so a long file is not sorted in one task.
+    lines. Inside a chunk a window finds each line's preceding valid time;
+    each chunk is then summarised (counts, first and last valid line), and the
+    first valid line of a chunk is compared with the last valid line of the
+    chunks before it, read from those summaries. The lines are read once and
+    no long file is sorted in one task.
     """
-    counts = tagged.groupBy("path").agg(
+    ts_valid = F.when(F.col("valid"), F.col("ts"))
+    local = Window.partitionBy("path", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    lines = tagged.select("path", "line_no", "valid", ts_valid.alias("_tv")).withColumns(
+        {"_chunk": F.floor(F.col("line_no") / F.lit(chunk_lines))}
+    ).withColumn("_prev", F.last("_tv", ignorenulls=True).over(local))
+    chunks = lines.groupBy("path", "_chunk").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("valid").alias("valid"),
-        F.count_if(~F.col("valid")).alias("invalid"),
-        F.min(F.when(F.col("valid"), F.col("ts"))).alias("first_ts"),
-        F.max(F.when(F.col("valid"), F.col("ts"))).alias("last_ts"),
-    )
-    v = tagged.filter("valid").select("path", "line_no", "ts").withColumn(
-        "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines))
-    )
-    last = v.groupBy("path", "_chunk").agg(F.max_by("ts", "line_no").alias("_last"))
-    carry = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy("path").orderBy("_chunk"))
-    ).drop("_last")
-    prev = F.coalesce(
-        F.lag("ts").over(Window.partitionBy("path", "_chunk").orderBy("line_no")), F.col("_carry")
-    )
-    ooo = (
-        v.join(carry, ["path", "_chunk"])
-        .withColumn("_prev", prev)
-        .groupBy("path")
-        .agg(F.count_if(F.col("ts") < F.col("_prev")).alias("out_of_order"))
-    )
-    return counts.join(ooo, "path", "left").select(
-        "path", "lines", "valid", "invalid", "first_ts", "last_ts",
-        F.coalesce(F.col("out_of_order"), F.lit(0).cast("long")).alias("out_of_order"),
+        F.min("_tv").alias("first_ts"),
+        F.max("_tv").alias("last_ts"),
+        F.count_if(F.col("valid") & (F.col("_tv") < F.col("_prev"))).alias("_local_ooo"),
+        F.min(F.when(F.col("valid"), F.struct("line_no", "_tv"))).alias("_first"),
+        F.max(F.when(F.col("valid"), F.struct("line_no", "_tv"))).alias("_last"),
+    )
+    before = Window.partitionBy("path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_carry", F.last(F.col("_last._tv"), ignorenulls=True).over(before))
+    return chunks.groupBy("path").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("valid").alias("valid"),
+        (F.sum("lines") - F.sum("valid")).alias("invalid"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        (F.sum("_local_ooo") + F.count_if(F.col("_first._tv") < F.col("_carry"))).alias("out_of_order"),
     )

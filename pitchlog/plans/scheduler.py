@@ -214,6 +214,7 @@ ev AS (
          ELSE file_worker END AS worker_id,
     nullif(regexp_extract(body, '(?:^|, )task_id:([^,\\]]*)', 1), '') AS task_id,
     TRY_CAST(nullif(regexp_extract(body, '(?:^|, )job_id:([^,\\]]*)', 1), '') AS BIGINT) AS job_id,
+    TRY_CAST(nullif(regexp_extract(body, '(?:^|, )duration:([^,\\]]*)', 1), '') AS INTEGER) AS duration,
     regexp_extract_all(regexp_extract(body, 'map_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS map_ids,
     regexp_extract_all(regexp_extract(body, 'reduce_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS reduce_ids
   FROM h
@@ -296,3 +297,95 @@ conf AS (SELECT DISTINCT run_id, w.worker_id AS worker_id FROM (SELECT run_id, u
 SELECT conf.run_id, conf.worker_id, coalesce(s.dispatched, 0) AS dispatched, coalesce(s.maps, 0) AS maps,
   coalesce(s.reduces, 0) AS reduces, coalesce(w.received, 0) AS received, coalesce(w.finished, 0) AS finished
 FROM conf LEFT JOIN s USING (run_id, worker_id) LEFT JOIN w USING (run_id, worker_id)"""
+
+_REQUESTS_CTE = """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, job_id ORDER BY ts, path, line_no) AS k
+  FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST'
+),
+a AS (SELECT run_id, job_id, ts AS arrival, map_ids, reduce_ids FROM r WHERE k = 1),
+listed AS (SELECT DISTINCT run_id, job_id, unnest(list_concat(map_ids, reduce_ids)) AS task_id FROM a),
+comp AS (SELECT run_id, task_id, min(ts) AS completed_at FROM ev
+         WHERE source = 'master' AND kind = 'TASK COMPLETED AT' GROUP BY ALL)"""
+
+LOG_LINE_QUALITY_SQL = LOG_EVENTS_CTE + """,
+v AS (SELECT path, line_no, ts, lag(ts) OVER (PARTITION BY path ORDER BY line_no) AS prev FROM ev),
+q AS (SELECT path, count(*) AS valid, min(ts) AS first_ts, max(ts) AS last_ts,
+        count(*) FILTER (WHERE ts < prev) AS out_of_order FROM v GROUP BY path),
+n AS (SELECT path, count(*) AS lines FROM log_lines GROUP BY path)
+SELECT n.path, n.lines, coalesce(q.valid, 0) AS valid, n.lines - coalesce(q.valid, 0) AS invalid,
+  q.first_ts, q.last_ts, coalesce(q.out_of_order, 0) AS out_of_order
+FROM n LEFT JOIN q USING (path)"""
+
+JOB_LATENCY_ALL_TASKS_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
+fin AS (SELECT run_id, task_id, max(ts) AS fin FROM ev WHERE source = 'worker' AND kind = 'TASK FINISHED' GROUP BY ALL),
+j AS (SELECT l.run_id, l.job_id, count(*) AS tasks, count(fin.fin) AS done, max(fin.fin) AS "end"
+      FROM listed l LEFT JOIN fin USING (run_id, task_id) GROUP BY ALL)
+SELECT j.run_id, j.job_id, j.tasks, a.arrival, j."end", (epoch_us(j."end") - epoch_us(a.arrival)) / 1e6 AS latency_s
+FROM j JOIN a USING (run_id, job_id) WHERE j.tasks = j.done"""
+
+JOB_PROGRESS_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
+lc AS (SELECT l.run_id, l.job_id, l.task_id, regexp_matches(l.task_id, '_M\\d+$') AS is_map, comp.completed_at
+       FROM listed l LEFT JOIN comp USING (run_id, task_id)),
+g AS (SELECT run_id, job_id, count(*) AS total_tasks, count(completed_at) AS completed,
+        count(*) FILTER (WHERE is_map) AS maps, count(completed_at) FILTER (WHERE is_map) AS maps_done,
+        max(completed_at) FILTER (WHERE is_map) AS maps_end, max(completed_at) AS job_end
+      FROM lc GROUP BY ALL),
+f AS (SELECT run_id, job_id, min(ts) AS finished_logged_at FROM ev
+      WHERE source = 'master' AND kind = 'FINISHED EXECUTING JOB' GROUP BY ALL)
+SELECT a.run_id, a.job_id, coalesce(g.total_tasks, 0) AS total_tasks, coalesce(g.completed, 0) AS completed,
+  coalesce(g.total_tasks, 0) - coalesce(g.completed, 0) AS outstanding,
+  CASE WHEN coalesce(g.maps, 0) = coalesce(g.maps_done, 0) THEN g.maps_end END AS maps_done_at,
+  CASE WHEN coalesce(g.total_tasks, 0) = coalesce(g.completed, 0) THEN g.job_end END AS job_done_at,
+  f.finished_logged_at
+FROM a LEFT JOIN g USING (run_id, job_id) LEFT JOIN f USING (run_id, job_id)"""
+
+SLOT_OCCUPANCY_SQL = LOG_EVENTS_CTE + """,
+d AS (SELECT run_id, worker_id, ts, task_id, -1 AS delta FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO'
+      UNION ALL
+      SELECT run_id, worker_id, min(ts), task_id, 1 FROM ev WHERE source = 'master' AND kind = 'TASK COMPLETED AT'
+      GROUP BY run_id, worker_id, task_id),
+conf AS (SELECT run_id, w.worker_id AS worker_id, min(w.slots) AS slots
+         FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs) GROUP BY ALL)
+SELECT d.run_id, d.worker_id, d.ts, d.task_id, d.delta,
+  CAST(coalesce(conf.slots, 0) + sum(d.delta) OVER (PARTITION BY d.run_id, d.worker_id ORDER BY d.ts, d.delta, d.task_id
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS free_slots
+FROM d LEFT JOIN conf ON conf.run_id = d.run_id AND conf.worker_id = d.worker_id"""
+
+LOST_TASKS_SQL = LOG_EVENTS_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY run_id, task_id ORDER BY ts, path, line_no) AS k
+      FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO'),
+d AS (SELECT run_id, task_id, worker_id, ts AS sent_at FROM s WHERE k = 1),
+w AS (SELECT run_id, worker_id, task_id,
+        count(*) FILTER (WHERE kind = 'TASK FINISHED') AS fin,
+        count(*) FILTER (WHERE kind = 'TASK STARTED') AS sta,
+        count(*) FILTER (WHERE kind = 'TASK RECEIVED') AS rec
+      FROM ev WHERE source = 'worker' GROUP BY ALL),
+c AS (SELECT DISTINCT run_id, task_id FROM ev WHERE source = 'master' AND kind = 'TASK COMPLETED AT')
+SELECT d.run_id, d.task_id, d.worker_id, d.sent_at,
+  CASE WHEN coalesce(w.sta, 0) > 0 THEN 'started' WHEN coalesce(w.rec, 0) > 0 THEN 'received' ELSE 'sent' END AS last_state
+FROM d LEFT JOIN w USING (run_id, worker_id, task_id)
+WHERE coalesce(w.fin, 0) = 0 AND NOT EXISTS (SELECT 1 FROM c WHERE c.run_id = d.run_id AND c.task_id = d.task_id)"""
+
+RUN_THROUGHPUT_SQL = LOG_EVENTS_CTE + """,
+g AS (SELECT run_id, min(ts) AS first_ts, max(ts) AS last_ts,
+        count(DISTINCT job_id) FILTER (WHERE kind = 'RECEIVED JOB REQUEST') AS jobs,
+        count(DISTINCT task_id) FILTER (WHERE kind = 'TASK SENT TO') AS tasks
+      FROM ev WHERE source = 'master' GROUP BY run_id)
+SELECT run_id, first_ts, last_ts, (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS length_s, jobs, tasks,
+  CASE WHEN last_ts <> first_ts THEN jobs / ((epoch_us(last_ts) - epoch_us(first_ts)) / 1e6) END AS jobs_per_s,
+  CASE WHEN last_ts <> first_ts THEN tasks / ((epoch_us(last_ts) - epoch_us(first_ts)) / 1e6) END AS tasks_per_s
+FROM g"""
+
+DURATION_LATENCY_PROFILE_SQL = LOG_EVENTS_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, worker_id, task_id ORDER BY ts DESC, line_no DESC) AS k
+      FROM ev WHERE source = 'worker' AND kind = 'TASK RECEIVED'),
+tl AS (SELECT run_id, worker_id, task_id,
+         max(ts) FILTER (WHERE kind = 'TASK RECEIVED') AS received,
+         max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+       FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED') GROUP BY ALL),
+lat AS (SELECT r.duration, (epoch_us(tl.finished) - epoch_us(tl.received)) / 1e6 AS s
+        FROM tl JOIN r ON r.run_id = tl.run_id AND r.worker_id = tl.worker_id AND r.task_id = tl.task_id AND r.k = 1
+        WHERE tl.finished >= tl.received)
+SELECT duration, count(*) AS tasks, avg(s) AS mean_s, median(s) AS median_s, min(s) AS min_s, max(s) AS max_s
+FROM lat GROUP BY duration"""

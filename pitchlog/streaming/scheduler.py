@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pitchlog.functions.time import seconds_between
 from pitchlog.session import run_dir
 from pitchlog.sources.config import flatten_worker_config
-from pitchlog.sources.logs import EVENT_COLUMNS, log_events, tag_lines, typed_events
+from pitchlog.sources.logs import EVENT_COLUMNS, log_events, spread, tag_lines, typed_events
 from pitchlog.sources.tables import read_table, read_table_stream
 from pitchlog.streaming import sinks as K
 from pitchlog.streaming.football import _start
@@ -30,7 +30,7 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        tagged = tag_lines(batch).persist()
+        tagged = tag_lines(spread(batch)).persist()
         K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
         K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
         tagged.unpersist()
