@@ -558,3 +558,95 @@ RATING_HISTORY_SQL = (
 SELECT o.playerId, o.matchId, CAST(o.rn AS INTEGER) AS seq, o.first_event_time, o.performance, fold.rating
 FROM o JOIN fold ON fold.playerId = o.playerId AND fold.rn = o.rn"""
 )
+
+DEDUPE_MATCH_EVENTS_SQL = "SELECT DISTINCT * FROM match_events"
+
+LOAD_PLAYER_PROFILES_SQL = """
+SELECT *, 0.0::DOUBLE AS contribution, 0.0::DOUBLE AS performance, 0.5::DOUBLE AS rating, 0.5::DOUBLE AS chemistry
+FROM players"""
+
+VALIDATE_MATCH_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+r AS (
+  SELECT id, matchId, playerId, list_sort(list_distinct(list_filter([
+      CASE WHEN eventId IS NULL THEN 'null_event' END,
+      CASE WHEN eventId NOT BETWEEN 1 AND 10 THEN 'unknown_event' END,
+      CASE WHEN matchPeriod IS NULL OR matchPeriod NOT IN ('1H', '2H', 'E1', 'E2') THEN 'bad_period' END,
+      CASE WHEN playerId <> 0 AND playerId NOT IN (SELECT Id FROM players) THEN 'unknown_player' END,
+      CASE WHEN teamId NOT IN (SELECT teamId FROM teams) THEN 'unknown_team' END,
+      CASE WHEN len(list_transform(tags, lambda t: t.id)) <> len(list_distinct(list_transform(tags, lambda t: t.id)))
+           THEN 'repeated_tag' END,
+      CASE WHEN epoch_us(received_at) - epoch_us(event_time) > 600000000 THEN 'late' END
+    ], lambda x: x IS NOT NULL))) AS reasons
+  FROM d
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+PLAYER_SEASON_METRICS_SQL = (
+    _DISTINCT_TAGGED
+    + """,
+c AS (SELECT playerId, count(DISTINCT matchId) AS matches, """
+    + _COUNTERS
+    + """ FROM f GROUP BY playerId),
+r AS (SELECT *, """
+    + _RATIOS
+    + """ FROM c),
+m AS (SELECT *, """
+    + _CONTRIB
+    + """ AS contribution FROM r)
+SELECT playerId, matches, events, pass_accuracy, duel_effectiveness, free_kick_effectiveness, shot_effectiveness,
+  fouls, own_goals, contribution, """
+    + _PERF
+    + """ AS performance FROM m"""
+)
+
+COMPETITION_LEADERBOARD_SQL = (
+    _PER_MATCH
+    + """,
+comp AS (SELECT wyId AS matchId, min(competitionId) AS competitionId FROM match_headers
+         WHERE competitionId IS NOT NULL GROUP BY wyId HAVING min(competitionId) = max(competitionId)),
+agg AS (SELECT comp.competitionId, pm.playerId, count(*) AS matches, avg(pm.performance) AS avg_performance
+        FROM pm JOIN comp USING (matchId) WHERE pm.playerId <> 0 GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY competitionId ORDER BY avg_performance DESC, playerId) AS rank FROM agg)
+SELECT competitionId, CAST(rank AS INTEGER) AS rank, playerId, matches, avg_performance FROM ranked WHERE rank <= 10"""
+)
+
+PLAYER_PAIR_CHEMISTRY_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + """,
+present AS (SELECT DISTINCT matchId, playerId FROM match_events WHERE playerId <> 0)
+SELECT a.matchId, a.playerId AS player_a, b.playerId AS player_b, ra.rating AS rating_a, rb.rating AS rating_b,
+  0.5::DOUBLE AS chemistry
+FROM present a JOIN present b ON a.matchId = b.matchId AND a.playerId < b.playerId
+LEFT JOIN fin ra ON ra.playerId = a.playerId LEFT JOIN fin rb ON rb.playerId = b.playerId"""
+)
+
+REFRESH_PLAYER_PROFILES_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + """,
+last AS (SELECT playerId, arg_max(struct_pack(contribution := contribution, performance := performance),
+                                  struct_pack(t := first_event_time, m := matchId)) AS v FROM pm GROUP BY playerId)
+SELECT pl.Id, pl.shortName, coalesce(last.v.contribution, 0.0) AS contribution,
+  coalesce(last.v.performance, 0.0) AS performance,
+  coalesce(fin.rating, pr.rating, 0.5::DOUBLE) AS rating, 0.5::DOUBLE AS chemistry
+FROM players pl LEFT JOIN last ON last.playerId = pl.Id LEFT JOIN fin ON fin.playerId = pl.Id
+LEFT JOIN prior_ratings pr ON pr.playerId = pl.Id"""
+)
+
+LATEST_MATCH_HEADERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_headers),
+r AS (SELECT *, count(*) OVER (PARTITION BY wyId) AS versions,
+        row_number() OVER (PARTITION BY wyId ORDER BY received_at DESC, competitionId NULLS LAST, seasonId NULLS LAST,
+          gameweek NULLS LAST, dateutc NULLS LAST, label NULLS LAST, homeTeamId NULLS LAST, awayTeamId NULLS LAST,
+          venue NULLS LAST, status NULLS LAST) AS k
+      FROM d)
+SELECT wyId, competitionId, seasonId, gameweek, dateutc, label, homeTeamId, awayTeamId, venue, status, received_at, versions
+FROM r WHERE k = 1"""
+
+EVENTS_WITH_MATCH_HEADER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+h AS (SELECT *, row_number() OVER (PARTITION BY wyId ORDER BY received_at, venue NULLS LAST,
+        competitionId NULLS LAST, status NULLS LAST) AS k FROM match_headers)
+SELECT d.id, d.matchId, d.playerId, d.eventId, d.event_time, h.wyId IS NOT NULL AS has_header,
+  h.competitionId, h.seasonId, h.venue, h.status, h.dateutc
+FROM d LEFT JOIN h ON h.wyId = d.matchId AND h.k = 1"""

@@ -215,6 +215,8 @@ ev AS (
     nullif(regexp_extract(body, '(?:^|, )task_id:([^,\\]]*)', 1), '') AS task_id,
     TRY_CAST(nullif(regexp_extract(body, '(?:^|, )job_id:([^,\\]]*)', 1), '') AS BIGINT) AS job_id,
     TRY_CAST(nullif(regexp_extract(body, '(?:^|, )duration:([^,\\]]*)', 1), '') AS INTEGER) AS duration,
+    TRY_CAST(nullif(regexp_extract(body, '(?:^|, )slots:([^,\\]]*)', 1), '') AS INTEGER) AS slots,
+    TRY_CAST(nullif(regexp_extract(body, '(?:^|, )port:([^,\\]]*)', 1), '') AS INTEGER) AS port,
     regexp_extract_all(regexp_extract(body, 'map_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS map_ids,
     regexp_extract_all(regexp_extract(body, 'reduce_tasks_ids:\\[([^\\]]*)\\]', 1), '''([^'']*)''', 1) AS reduce_ids
   FROM h
@@ -389,3 +391,96 @@ lat AS (SELECT r.duration, (epoch_us(tl.finished) - epoch_us(tl.received)) / 1e6
         WHERE tl.finished >= tl.received)
 SELECT duration, count(*) AS tasks, avg(s) AS mean_s, median(s) AS median_s, min(s) AS min_s, max(s) AS max_s
 FROM lat GROUP BY duration"""
+
+FLATTEN_WORKER_CONFIG_SQL = """
+SELECT run_id, w.worker_id AS worker_id, w.slots AS slots, w.port AS port
+FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs)"""
+
+EXPLODE_JOB_REQUESTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM job_requests),
+j AS (SELECT *, CASE WHEN regexp_full_match(job_id, '-?\\d+') THEN TRY_CAST(job_id AS BIGINT) END AS jid FROM d)
+SELECT run_id, jid AS job_id, 'map' AS stage, CAST(generate_subscripts(map_tasks, 1) - 1 AS INTEGER) AS pos,
+  unnest(map_tasks).task_id AS task_id, unnest(map_tasks).duration AS duration FROM j
+UNION ALL
+SELECT run_id, jid, 'reduce', CAST(generate_subscripts(reduce_tasks, 1) - 1 AS INTEGER),
+  unnest(reduce_tasks).task_id, unnest(reduce_tasks).duration FROM j"""
+
+JOB_TASK_COUNTS_SQL = """
+WITH j AS (SELECT *, CASE WHEN regexp_full_match(job_id, '-?\\d+') THEN TRY_CAST(job_id AS BIGINT) END AS jid FROM job_requests),
+t AS (SELECT run_id, jid, 'map' AS stage, unnest(map_tasks).task_id AS task_id FROM j
+      UNION ALL SELECT run_id, jid, 'reduce', unnest(reduce_tasks).task_id FROM j),
+c AS (SELECT run_id, jid, count(DISTINCT task_id) FILTER (WHERE stage = 'map') AS m,
+        count(DISTINCT task_id) FILTER (WHERE stage = 'reduce') AS r FROM t GROUP BY ALL),
+k AS (SELECT DISTINCT run_id, jid FROM j)
+SELECT k.run_id, k.jid AS job_id, coalesce(c.m, 0) AS map_tasks, coalesce(c.r, 0) AS reduce_tasks,
+  coalesce(c.m, 0) + coalesce(c.r, 0) AS total_tasks
+FROM k LEFT JOIN c ON c.run_id = k.run_id AND c.jid IS NOT DISTINCT FROM k.jid"""
+
+TASK_EVENT_TIMES_SQL = LOG_EVENTS_CTE + """
+SELECT run_id, worker_id, line_no, ts, regexp_extract(kind, '^TASK (\\w+)$', 1) AS event, job_id, task_id,
+  CASE WHEN kind = 'TASK RECEIVED' THEN duration END AS duration
+FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK STARTED', 'TASK FINISHED')"""
+
+TASK_DISPATCH_DELAY_SQL = LOG_EVENTS_CTE + """,
+s AS (SELECT *, row_number() OVER (PARTITION BY run_id, task_id ORDER BY ts, path, line_no) AS k
+      FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO'),
+r AS (SELECT run_id, worker_id, task_id, min(ts) AS received_at FROM ev
+      WHERE source = 'worker' AND kind = 'TASK RECEIVED' GROUP BY ALL)
+SELECT s.run_id, s.task_id, s.worker_id, s.ts AS sent_at, r.received_at,
+  (epoch_us(r.received_at) - epoch_us(s.ts)) / 1e6 AS delay_s
+FROM s JOIN r ON r.run_id = s.run_id AND r.worker_id = s.worker_id AND r.task_id = s.task_id WHERE s.k = 1"""
+
+TASK_RUN_TIME_SQL = LOG_EVENTS_CTE + """,
+g AS (SELECT run_id, worker_id, task_id,
+        max(ts) FILTER (WHERE kind = 'TASK STARTED') AS started,
+        max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished,
+        arg_max(duration, struct_pack(t := ts, l := line_no)) FILTER (WHERE kind = 'TASK RECEIVED') AS duration,
+        count(*) FILTER (WHERE kind <> 'TASK RECEIVED') AS sf
+      FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK STARTED', 'TASK FINISHED') GROUP BY ALL),
+x AS (SELECT *, CASE WHEN finished >= started THEN (epoch_us(finished) - epoch_us(started)) / 1e6 END AS run_s
+      FROM g WHERE sf > 0)
+SELECT run_id, worker_id, task_id, duration, started, finished, run_s,
+  CASE WHEN duration <> 0 THEN run_s / duration END AS ratio FROM x"""
+
+CONFIG_MISMATCH_SQL = LOG_EVENTS_CTE + """,
+w AS (SELECT run_id, worker_id, slots AS logged_slots, port AS logged_port,
+        row_number() OVER (PARTITION BY run_id, worker_id ORDER BY ts, path, line_no) AS k
+      FROM ev WHERE source = 'worker' AND kind = 'WORKER HAS STARTED'),
+conf AS (SELECT run_id, c.worker_id AS worker_id, c.slots AS config_slots, c.port AS config_port
+         FROM (SELECT run_id, unnest(workers) AS c FROM worker_configs)),
+j AS (SELECT coalesce(conf.run_id, w.run_id) AS run_id, coalesce(conf.worker_id, w.worker_id) AS worker_id,
+        conf.run_id IS NOT NULL AS in_conf, w.run_id IS NOT NULL AS in_log,
+        config_slots, config_port, logged_slots, logged_port
+      FROM conf FULL JOIN (SELECT * FROM w WHERE k = 1) w ON w.run_id = conf.run_id AND w.worker_id = conf.worker_id)
+SELECT run_id, worker_id,
+  CASE WHEN NOT in_log THEN 'not_started' WHEN NOT in_conf THEN 'not_configured' ELSE 'differs' END AS problem,
+  config_slots, config_port, logged_slots, logged_port
+FROM j
+WHERE NOT in_log OR NOT in_conf OR config_slots IS DISTINCT FROM logged_slots OR config_port IS DISTINCT FROM logged_port"""
+
+REPEATED_LOG_RECORDS_SQL = LOG_EVENTS_CTE + """,
+runs AS (SELECT DISTINCT run_id FROM ev),
+w AS (SELECT run_id, worker_id, task_id, count(*) FILTER (WHERE kind = 'TASK RECEIVED') AS r,
+        count(*) FILTER (WHERE kind = 'TASK FINISHED') AS f
+      FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED') GROUP BY ALL),
+c AS (SELECT run_id, worker_id, task_id, count(*) AS n FROM ev
+      WHERE source = 'master' AND kind = 'TASK COMPLETED AT' GROUP BY ALL)
+SELECT runs.run_id,
+  (SELECT count(*) FROM w WHERE w.run_id = runs.run_id AND w.r > 1) AS repeat_receives,
+  (SELECT count(*) FROM c WHERE c.run_id = runs.run_id AND c.n > 1) AS repeat_completions,
+  (SELECT count(*) FROM w WHERE w.run_id = runs.run_id AND w.f > 0 AND w.r = 0) AS finish_without_receive
+FROM runs"""
+
+JOB_LATENCY_STATS_SQL = LOG_EVENTS_CTE + """,
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, job_id ORDER BY ts, path, line_no) AS k
+  FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST'
+),
+a AS (SELECT run_id, job_id, ts AS arrival, reduce_ids[-1] AS last_reduce FROM r WHERE k = 1 AND len(reduce_ids) > 0),
+fin AS (SELECT run_id, task_id, max(ts) AS fin FROM ev WHERE source = 'worker' AND kind = 'TASK FINISHED' GROUP BY ALL),
+lat AS (SELECT a.run_id, (epoch_us(fin.fin) - epoch_us(a.arrival)) / 1e6 AS s
+        FROM a JOIN fin ON fin.run_id = a.run_id AND fin.task_id = a.last_reduce),
+st AS (SELECT run_id, count(*) AS jobs, avg(s) AS mean_s, median(s) AS median_s FROM lat GROUP BY run_id),
+runs AS (SELECT DISTINCT run_id FROM worker_configs)
+SELECT runs.run_id, coalesce(st.jobs, 0) AS jobs, coalesce(st.mean_s, 0.0) AS mean_s, coalesce(st.median_s, 0.0) AS median_s
+FROM runs LEFT JOIN st USING (run_id)"""
