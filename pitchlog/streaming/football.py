@@ -240,6 +240,26 @@ def read_windowed_metrics(spark: SparkSession, out: str) -> DataFrame:
     return K.latest(K.read_log(spark, out), keys).select(*cols)
 
 
+def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Typed feed events to ``out/events``, headers to ``out/headers`` and unparseable lines to ``out/quarantine``.
+
+    Each micro-batch goes to its own partition of each table, so a batch
+    replayed after a stop is rewritten rather than added twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        parsed = batch.persist()
+        events, headers, bad = FD.split_feed(parsed)
+        K.write_batch(events, f"{out}/events", batch_id)
+        K.write_batch(headers, f"{out}/headers", batch_id)
+        K.write_batch(bad, f"{out}/quarantine", batch_id)
+        parsed.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
+
+
 # -- registered runs over the stored tables -------------------------------------------------
 
 
