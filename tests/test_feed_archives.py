@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from pitchlog.plans.feed import replay_feed
 from pitchlog.sources import archives as A
