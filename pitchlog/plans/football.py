@@ -236,8 +236,13 @@ def frequent_event_players(spark: SparkSession, base: str, n: int = 20) -> DataF
     return top.select(rank.cast("int").alias("rank"), "playerId", "events")
 
 
-def approx_active_players(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct players (other than 0) per UTC day, by HyperLogLog++."""
+def approx_active_players(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct players (other than 0) per UTC day, by HyperLogLog++.
+
+    A relative standard deviation of 1% keeps estimates within 5% of the exact
+    count with five standard errors to spare; each day's sketch is a fixed
+    16 KB, merged map-side before the shuffle.
+    """
     ev = _events(spark, base).withColumn("day", F.to_date("event_time"))
     return ev.groupBy("day").agg(
         F.approx_count_distinct(F.when(F.col("playerId") != 0, F.col("playerId")), rsd)
