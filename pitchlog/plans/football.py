@@ -655,3 +655,26 @@ h AS (SELECT *, row_number() OVER (PARTITION BY wyId ORDER BY received_at, venue
 SELECT d.id, d.matchId, d.playerId, d.eventId, d.event_time, h.wyId IS NOT NULL AS has_header,
   h.competitionId, h.seasonId, h.venue, h.status, h.dateutc
 FROM d LEFT JOIN h ON h.wyId = d.matchId AND h.k = 1"""
+
+STREAM_PLAYER_RATING_SQL = (
+    _RATING_FOLD.format(start="coalesce(p.rating, 0.5::DOUBLE)", prior_join=_PRIOR_JOIN)
+    + "\nSELECT playerId, matches, rating FROM fin"
+)
+
+_ON_TIME = """
+WITH d AS (SELECT DISTINCT * FROM match_events WHERE epoch_us(received_at) - epoch_us(event_time) <= 600000000),
+b AS (SELECT playerId, epoch_us(event_time) // 5000000 * 5000000 AS s FROM d)"""
+
+PLAYER_ACTIVITY_SQL = _ON_TIME + """
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, playerId, count(*) AS events
+FROM b GROUP BY s, playerId"""
+
+PLAYER_ACTIVITY_SLIDING_SQL = _ON_TIME + """,
+w AS (SELECT playerId, s AS ws FROM b UNION ALL SELECT playerId, s - 5000000 FROM b)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, playerId, count(*) AS events
+FROM w GROUP BY ws, playerId"""
+
+ACTIVE_PLAYERS_SQL = _ON_TIME + """
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end,
+  count(DISTINCT playerId) FILTER (WHERE playerId <> 0) AS active_players
+FROM b GROUP BY s"""

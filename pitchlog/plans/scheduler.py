@@ -484,3 +484,37 @@ st AS (SELECT run_id, count(*) AS jobs, avg(s) AS mean_s, median(s) AS median_s
 runs AS (SELECT DISTINCT run_id FROM worker_configs)
 SELECT runs.run_id, coalesce(st.jobs, 0) AS jobs, coalesce(st.mean_s, 0.0) AS mean_s, coalesce(st.median_s, 0.0) AS median_s
 FROM runs LEFT JOIN st USING (run_id)"""
+
+INGEST_SCHEDULER_LOGS_SQL = LOG_EVENTS_CTE + """
+SELECT path, line_no, run_id, source, ts, kind, worker_id,
+  CASE WHEN kind = 'TASK COMPLETED AT' THEN TRY_CAST(split_part(task_id, '_', 1) AS BIGINT) ELSE job_id END AS job_id,
+  task_id, duration,
+  CASE WHEN kind = 'RECEIVED JOB REQUEST' THEN map_ids END AS map_task_ids,
+  CASE WHEN kind = 'RECEIVED JOB REQUEST' THEN reduce_ids END AS reduce_task_ids,
+  nullif(regexp_extract(body, '(?:^|, )host:([^,\\]]*)', 1), '') AS host, port, slots
+FROM (SELECT ev.*, h.body FROM ev JOIN h USING (path, line_no))"""
+
+STREAM_TASK_LATENCY_SQL = LOG_EVENTS_CTE + """,
+tl AS (
+  SELECT run_id, worker_id, task_id,
+    max(ts) FILTER (WHERE kind = 'TASK RECEIVED') AS received,
+    max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+  FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED')
+  GROUP BY run_id, worker_id, task_id
+)
+SELECT run_id, worker_id, task_id, received, finished, (epoch_us(finished) - epoch_us(received)) / 1e6 AS latency_s
+FROM tl WHERE finished >= received"""
+
+CURRENT_FREE_SLOTS_SQL = LOG_EVENTS_CTE + """,
+d AS (SELECT run_id, worker_id, count(*) AS n FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO' GROUP BY ALL),
+c AS (SELECT run_id, worker_id, count(DISTINCT task_id) AS n FROM ev
+      WHERE source = 'master' AND kind = 'TASK COMPLETED AT' GROUP BY ALL),
+conf AS (SELECT run_id, w.worker_id AS worker_id, w.slots AS slots FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs))
+SELECT conf.run_id, conf.worker_id, conf.slots, coalesce(d.n, 0) AS dispatched, coalesce(c.n, 0) AS completed,
+  conf.slots - coalesce(d.n, 0) + coalesce(c.n, 0) AS free_slots
+FROM conf LEFT JOIN d USING (run_id, worker_id) LEFT JOIN c USING (run_id, worker_id)"""
+
+STREAM_JOB_COMPLETION_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
+g AS (SELECT l.run_id, l.job_id, count(*) AS tasks, count(comp.completed_at) AS done, max(comp.completed_at) AS completed_at
+      FROM listed l LEFT JOIN comp USING (run_id, task_id) GROUP BY ALL)
+SELECT run_id, job_id, tasks, completed_at FROM g WHERE tasks = done"""
