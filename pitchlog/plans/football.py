@@ -678,3 +678,21 @@ ACTIVE_PLAYERS_SQL = _ON_TIME + """
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end,
   count(DISTINCT playerId) FILTER (WHERE playerId <> 0) AS active_players
 FROM b GROUP BY s"""
+
+MATCH_PLAYER_METRICS_CORRECTED_SQL = (
+    _DISTINCT_TAGGED
+    + """,
+c AS (SELECT matchId, playerId, """
+    + _COUNTERS
+    + """, count(*) FILTER (WHERE is_pass AND t302) AS Q FROM f GROUP BY matchId, playerId),
+r AS (SELECT *,
+  CASE WHEN P > 0 THEN (A + 2 * K)::DOUBLE / (P + 2 * Q)::DOUBLE END AS pass_accuracy,
+  CASE WHEN D > 0 THEN (DW::DOUBLE + 0.5::DOUBLE * DN) / D::DOUBLE END AS duel_effectiveness,
+  CASE WHEN F > 0 THEN (FA + FP)::DOUBLE / F::DOUBLE END AS free_kick_effectiveness,
+  CASE WHEN S > 0 THEN (SG + SO)::DOUBLE / S::DOUBLE END AS shot_effectiveness FROM c),
+m AS (SELECT *, (coalesce(pass_accuracy, 0.0::DOUBLE) + coalesce(free_kick_effectiveness, 0.0::DOUBLE)
+     + coalesce(shot_effectiveness, 0.0::DOUBLE) + coalesce(duel_effectiveness, 0.0::DOUBLE)) / 4.0::DOUBLE AS contribution FROM r)
+SELECT matchId, playerId, pass_accuracy, duel_effectiveness, free_kick_effectiveness, shot_effectiveness, contribution, """
+    + _PERF
+    + """ AS performance FROM m"""
+)

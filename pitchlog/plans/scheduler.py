@@ -518,3 +518,66 @@ STREAM_JOB_COMPLETION_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
 g AS (SELECT l.run_id, l.job_id, count(*) AS tasks, count(comp.completed_at) AS done, max(comp.completed_at) AS completed_at
       FROM listed l LEFT JOIN comp USING (run_id, task_id) GROUP BY ALL)
 SELECT run_id, job_id, tasks, completed_at FROM g WHERE tasks = done"""
+
+REDUCE_RELEASE_DELAY_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
+maps AS (SELECT l.run_id, l.job_id, count(*) AS n, count(comp.completed_at) AS done, max(comp.completed_at) AS maps_done_at
+         FROM listed l LEFT JOIN comp USING (run_id, task_id) WHERE regexp_matches(l.task_id, '_M\\d+$') GROUP BY ALL),
+red AS (SELECT DISTINCT run_id, job_id, unnest(reduce_ids) AS task_id FROM a),
+sent AS (SELECT run_id, task_id, min(ts) AS s FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO' GROUP BY ALL),
+fr AS (SELECT red.run_id, red.job_id, min(sent.s) AS first_reduce_sent FROM red JOIN sent USING (run_id, task_id) GROUP BY ALL)
+SELECT maps.run_id, maps.job_id, maps.maps_done_at, fr.first_reduce_sent,
+  (epoch_us(fr.first_reduce_sent) - epoch_us(maps.maps_done_at)) / 1e6 AS delay_s
+FROM maps JOIN fr USING (run_id, job_id) WHERE maps.n = maps.done"""
+
+PEAK_SLOT_USE_SQL = LOG_EVENTS_CTE + """,
+d AS (SELECT run_id, worker_id, ts, task_id, -1 AS delta FROM ev WHERE source = 'master' AND kind = 'TASK SENT TO'
+      UNION ALL
+      SELECT run_id, worker_id, min(ts), task_id, 1 FROM ev WHERE source = 'master' AND kind = 'TASK COMPLETED AT'
+      GROUP BY run_id, worker_id, task_id),
+r AS (SELECT run_id, worker_id, delta, -sum(delta) OVER (PARTITION BY run_id, worker_id ORDER BY ts, delta, task_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS in_use FROM d),
+g AS (SELECT run_id, worker_id, max(in_use) AS peak, count(*) FILTER (WHERE delta = -1) AS dispatched FROM r GROUP BY ALL),
+conf AS (SELECT run_id, w.worker_id AS worker_id, w.slots AS slots FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs))
+SELECT conf.run_id, conf.worker_id, conf.slots, coalesce(g.dispatched, 0) AS dispatched,
+  CAST(coalesce(g.peak, 0) AS INTEGER) AS peak_in_use, CAST(conf.slots - coalesce(g.peak, 0) AS INTEGER) AS min_free,
+  coalesce(g.peak, 0) > conf.slots AS over_subscribed
+FROM conf LEFT JOIN g USING (run_id, worker_id)"""
+
+REQUEST_LOG_RECONCILIATION_SQL = LOG_EVENTS_CTE + _REQUESTS_CTE + """,
+j AS (SELECT *, CASE WHEN regexp_full_match(job_id, '-?\\d+') THEN TRY_CAST(job_id AS BIGINT) END AS jid FROM job_requests),
+t AS (SELECT run_id, jid, 'map' AS stage, unnest(map_tasks).task_id AS task_id FROM j
+      UNION ALL SELECT run_id, jid, 'reduce', unnest(reduce_tasks).task_id FROM j),
+rq AS (SELECT k.run_id, k.jid AS job_id,
+         list_sort(list_distinct(list(t.task_id) FILTER (WHERE t.stage = 'map' AND t.task_id IS NOT NULL))) AS rm,
+         list_sort(list_distinct(list(t.task_id) FILTER (WHERE t.stage = 'reduce' AND t.task_id IS NOT NULL))) AS rr,
+         count(DISTINCT t.task_id) AS requested_tasks
+       FROM (SELECT DISTINCT run_id, jid FROM j) k
+       LEFT JOIN t ON t.run_id = k.run_id AND t.jid IS NOT DISTINCT FROM k.jid GROUP BY ALL),
+lg AS (SELECT run_id, job_id, list_sort(list_distinct(map_ids)) AS lm, list_sort(list_distinct(reduce_ids)) AS lr,
+         len(list_distinct(list_concat(map_ids, reduce_ids))) AS logged_tasks FROM a)
+SELECT coalesce(rq.run_id, lg.run_id) AS run_id, coalesce(rq.job_id, lg.job_id) AS job_id,
+  rq.run_id IS NOT NULL AS in_requests, lg.run_id IS NOT NULL AS in_log, rq.requested_tasks, lg.logged_tasks,
+  CASE WHEN rq.run_id IS NOT NULL AND lg.run_id IS NOT NULL
+       THEN coalesce(rq.rm, []) = coalesce(lg.lm, []) AND coalesce(rq.rr, []) = coalesce(lg.lr, []) END AS tasks_match
+FROM rq FULL JOIN lg ON lg.run_id = rq.run_id AND lg.job_id = rq.job_id"""
+
+LOG_LATENCY_REPORT_SQL = LOG_EVENTS_CTE + """,
+tl AS (SELECT run_id, worker_id, task_id,
+         max(ts) FILTER (WHERE kind = 'TASK RECEIVED') AS received, max(ts) FILTER (WHERE kind = 'TASK FINISHED') AS finished
+       FROM ev WHERE source = 'worker' AND kind IN ('TASK RECEIVED', 'TASK FINISHED') GROUP BY ALL),
+tlat AS (SELECT run_id, worker_id, (epoch_us(finished) - epoch_us(received)) / 1e6 AS s FROM tl WHERE finished >= received),
+tst AS (SELECT run_id, worker_id, count(*) AS n, avg(s) AS mean_s, median(s) AS median_s FROM tlat GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, job_id ORDER BY ts, path, line_no) AS k
+      FROM ev WHERE source = 'master' AND kind = 'RECEIVED JOB REQUEST'),
+a AS (SELECT run_id, job_id, ts AS arrival, reduce_ids[-1] AS last_reduce FROM r WHERE k = 1 AND len(reduce_ids) > 0),
+fin AS (SELECT run_id, task_id, max(ts) AS fin FROM ev WHERE source = 'worker' AND kind = 'TASK FINISHED' GROUP BY ALL),
+jlat AS (SELECT a.run_id, (epoch_us(fin.fin) - epoch_us(a.arrival)) / 1e6 AS s
+         FROM a JOIN fin ON fin.run_id = a.run_id AND fin.task_id = a.last_reduce),
+jst AS (SELECT run_id, count(*) AS n, avg(s) AS mean_s, median(s) AS median_s FROM jlat GROUP BY run_id),
+conf AS (SELECT run_id, w.worker_id AS worker_id FROM (SELECT run_id, unnest(workers) AS w FROM worker_configs))
+SELECT conf.run_id, 'task' AS measure, conf.worker_id, coalesce(tst.n, 0) AS n, coalesce(tst.mean_s, 0.0) AS mean_s,
+  coalesce(tst.median_s, 0.0) AS median_s
+FROM conf LEFT JOIN tst USING (run_id, worker_id)
+UNION ALL
+SELECT runs.run_id, 'job', CAST(NULL AS INTEGER), coalesce(jst.n, 0), coalesce(jst.mean_s, 0.0), coalesce(jst.median_s, 0.0)
+FROM (SELECT DISTINCT run_id FROM worker_configs) runs LEFT JOIN jst USING (run_id)"""
