@@ -87,3 +87,91 @@ def replay_feed(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
 def replay_archives_to_feed(spark: SparkSession, base: str) -> DataFrame:
     feed, _ = replay_feed(read_table(spark, base, "event_archives"))
     return feed.select("round", F.col("seq").cast("long").alias("seq"), "kind", "matchId", "event_id", "gameweek")
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----------
+
+
+def _int_field(name: str, t: str = "BIGINT") -> str:
+    return (
+        f"CASE WHEN regexp_full_match(j->>'$.{name}', '-?\\d+') "
+        f"THEN TRY_CAST(j->>'$.{name}' AS {t}) END"
+    )
+
+
+_FEED_EVENT_FIELDS = f"""
+  {_int_field('id')} AS id, {_int_field('matchId')} AS matchId, {_int_field('playerId')} AS playerId,
+  {_int_field('teamId')} AS teamId, {_int_field('eventId', 'INTEGER')} AS eventId,
+  {_int_field('subEventId', 'INTEGER')} AS subEventId, j->>'$.matchPeriod' AS matchPeriod,
+  TRY_CAST(j->>'$.eventSec' AS DOUBLE) AS eventSec, j->>'$.eventName' AS eventName,
+  j->>'$.subEventName' AS subEventName,
+  coalesce(list_transform(CAST(json_extract(j, '$.tags[*].id') AS VARCHAR[]), lambda x: TRY_CAST(x AS INTEGER)),
+           []) AS tag_ids"""
+
+_FEED_RECORDS = """
+p AS (SELECT *, CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS j
+      FROM {source}),
+e AS (SELECT * FROM p WHERE j IS NOT NULL AND list_contains(json_keys(j), 'eventId'))"""
+
+INGEST_MATCH_FEED_SQL = (
+    "WITH "
+    + _FEED_RECORDS.format(source="feed_lines")
+    + "\nSELECT file, line_no, received_at, "
+    + _FEED_EVENT_FIELDS
+    + "\nFROM e"
+)
+
+_FEED_FLAGS = """,
+t AS (SELECT *, """ + _FEED_EVENT_FIELDS + """ FROM e),
+f AS (
+  SELECT *, coalesce(eventId = 8, false) AS is_pass, coalesce(eventId = 1, false) AS is_duel,
+    coalesce(eventId = 3, false) AS is_fk, coalesce(eventId = 10, false) AS is_shot,
+    coalesce(eventId = 2, false) AS is_foul, coalesce(subEventId = 35, false) AS is_pen,
+    list_contains(tag_ids, 1801) AS t1801, list_contains(tag_ids, 302) AS t302, list_contains(tag_ids, 702) AS t702,
+    list_contains(tag_ids, 703) AS t703, list_contains(tag_ids, 101) AS t101, list_contains(tag_ids, 102) AS t102,
+    epoch_us(received_at) // 5000000 * 5000000 AS ws
+  FROM t
+)"""
+
+
+def _feed_metrics_sql(source: str, keys: str, select: str) -> str:
+    from pitchlog.plans.football import _CONTRIB, _COUNTERS, _PERF, _RATIOS
+
+    return (
+        "WITH "
+        + _FEED_RECORDS.format(source=source)
+        + _FEED_FLAGS
+        + f""",
+c AS (SELECT {keys}, """
+        + _COUNTERS
+        + f""" FROM f GROUP BY {keys}),
+r AS (SELECT *, """
+        + _RATIOS
+        + """ FROM c),
+m AS (SELECT *, """
+        + _CONTRIB
+        + """ AS contribution FROM r),
+pm AS (SELECT *, """
+        + _PERF
+        + f""" AS performance FROM m)
+SELECT {select} FROM pm"""
+    )
+
+
+FEED_MATCH_METRICS_SQL = _feed_metrics_sql(
+    "(SELECT DISTINCT value, NULL::TIMESTAMP AS received_at FROM feed_lines)",
+    "matchId, playerId",
+    "matchId, playerId, events, pass_accuracy, duel_effectiveness, free_kick_effectiveness, shot_effectiveness, "
+    "fouls, own_goals, contribution, performance",
+)
+LIVE_FEED_CONTRIBUTION_SQL = _feed_metrics_sql(
+    "feed_lines",
+    "ws",
+    "make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, events, contribution",
+)
+WINDOWED_MATCH_METRICS_SQL = _feed_metrics_sql(
+    "feed_lines",
+    "ws, matchId, playerId",
+    "make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, matchId, playerId, events, "
+    "pass_accuracy, free_kick_effectiveness, shot_effectiveness, fouls, own_goals, contribution, performance",
+)
