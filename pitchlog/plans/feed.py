@@ -175,3 +175,30 @@ WINDOWED_MATCH_METRICS_SQL = _feed_metrics_sql(
     "make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, matchId, playerId, events, "
     "pass_accuracy, free_kick_effectiveness, shot_effectiveness, fouls, own_goals, contribution, performance",
 )
+
+_ARCHIVE_ELEMENTS = """
+a AS (SELECT name, kind, regexp_extract(name, '^(.*)/[^/]*$', 1) AS round,
+        CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN body END END AS arr
+      FROM event_archives),
+el AS (SELECT name, kind, round, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS j
+       FROM (SELECT *, CAST(json_extract(arr, '$[*]') AS JSON[]) AS items FROM a WHERE arr IS NOT NULL))"""
+
+READ_JSON_ARCHIVES_SQL = "WITH " + _ARCHIVE_ELEMENTS + """
+SELECT name AS archive, kind, pos, CAST(j AS VARCHAR) AS value FROM el"""
+
+REPLAY_ARCHIVES_TO_FEED_SQL = "WITH " + _ARCHIVE_ELEMENTS + f""",
+bad AS (SELECT DISTINCT round FROM a WHERE arr IS NULL),
+ev AS (SELECT round, pos, {_int_field('matchId')} AS matchId, {_int_field('id')} AS event_id
+       FROM el WHERE kind = 'events' AND round NOT IN (SELECT round FROM bad)),
+hd AS (SELECT round, matchId, arg_min(gameweek, pos) AS gameweek FROM (
+         SELECT round, pos, {_int_field('wyId')} AS matchId, {_int_field('gameweek', 'INTEGER')} AS gameweek
+         FROM el WHERE kind = 'matches' AND round NOT IN (SELECT round FROM bad)) GROUP BY ALL),
+s AS (SELECT ev.*, lag(matchId) OVER (PARTITION BY round ORDER BY pos) IS DISTINCT FROM matchId
+        OR row_number() OVER (PARTITION BY round ORDER BY pos) = 1 AS start FROM ev),
+m AS (SELECT s.*, hd.gameweek AS hgw, CAST(s.start AND hd.matchId IS NOT NULL AS INTEGER) AS emit
+      FROM s LEFT JOIN hd ON hd.round = s.round AND hd.matchId = s.matchId),
+c AS (SELECT *, sum(emit) OVER (PARTITION BY round ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hb
+      FROM m)
+SELECT round, CAST(pos + hb AS BIGINT) AS seq, 'event' AS kind, matchId, event_id, CAST(NULL AS INTEGER) AS gameweek FROM c
+UNION ALL
+SELECT round, CAST(pos + hb - 1 AS BIGINT), 'header', matchId, CAST(NULL AS BIGINT), hgw FROM c WHERE emit = 1"""
