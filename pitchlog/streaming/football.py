@@ -80,12 +80,12 @@ def active_players_job(
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        K.write_batch(batch, pairs_path, batch_id)
+        K.write_batch(batch, pairs_path, batch_id, bucket_by=["window_start"])
         touched = batch.select("window_start").distinct()
         spark = batch.sparkSession
-        all_pairs = K.read_log(spark, pairs_path).select("window_start", "window_end", "playerId").distinct()
+        pairs_seen = K.read_buckets(spark, pairs_path, touched, ["window_start"])
         counts = (
-            all_pairs.join(touched, "window_start", "left_semi")
+            pairs_seen.select("window_start", "window_end", "playerId").distinct()
             .groupBy("window_start", "window_end")
             .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
         )
@@ -140,10 +140,11 @@ def player_rating_job(
 ) -> StreamingQuery:
     """Player ratings kept current while events stream in.
 
-    Per-match performances are upserted into ``out/performance``. After each
-    micro-batch the players it touched are refolded from their stored
-    performances in match order, so a match arriving after a later one of the
-    same player still takes its place in the order. Ratings are upserted into
+    Per-match performances are upserted into ``out/performance``, a change
+    log bucketed by player. After each micro-batch the players it touched are
+    refolded from their stored performances in match order, reading only
+    their buckets, so a match arriving after a later one of the same player
+    still takes its place in the order. Ratings are upserted into
     ``out/ratings``.
     """
     perf_path, rating_path = f"{out}/performance", f"{out}/ratings"
@@ -152,13 +153,13 @@ def player_rating_job(
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance")
-        K.write_batch(perf, perf_path, batch_id)
+        perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance").persist()
+        K.write_batch(perf, perf_path, batch_id, bucket_by=["playerId"])
         spark = batch.sparkSession
-        touched = batch.select("playerId").distinct()
-        stored = K.latest(K.read_log(spark, perf_path), ["matchId", "playerId"])
-        mine = stored.join(touched, "playerId", "left_semi")
+        touched = perf.select("playerId").distinct()
+        mine = K.latest(K.read_buckets(spark, perf_path, touched, ["playerId"]), ["matchId", "playerId"])
         K.write_batch(R.final_ratings(mine, prior), rating_path, batch_id)
+        perf.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)

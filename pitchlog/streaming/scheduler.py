@@ -75,12 +75,13 @@ def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: s
             F.count(F.lit(1)).alias("n")
         )
         done = b.filter(F.col("kind") == "TASK COMPLETED AT").select("run_id", "worker_id", "task_id").distinct()
-        K.write_batch(sent, disp_path, batch_id)
-        K.write_batch(done, comp_path, batch_id)
-        touched = b.select("run_id", "worker_id").distinct()
-        d = K.read_log(spark, disp_path).groupBy("run_id", "worker_id").agg(F.sum("n").alias("dispatched"))
+        keys = ["run_id", "worker_id"]
+        K.write_batch(sent, disp_path, batch_id, bucket_by=keys)
+        K.write_batch(done, comp_path, batch_id, bucket_by=keys)
+        touched = b.select(*keys).distinct()
+        d = K.read_buckets(spark, disp_path, touched, keys).groupBy(*keys).agg(F.sum("n").alias("dispatched"))
         c = (
-            K.read_log(spark, comp_path).select("run_id", "worker_id", "task_id").distinct()
+            K.read_buckets(spark, comp_path, touched, keys).select("run_id", "worker_id", "task_id").distinct()
             .groupBy("run_id", "worker_id").agg(F.count(F.lit(1)).alias("completed"))
         )
         res = (

@@ -12,22 +12,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch into its own partition of ``path``, replacing a replayed attempt."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+BUCKET = "bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The hash bucket of a row's ``keys``, used to partition a change log."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, bucket_by: Sequence[str] = (), buckets: int = 64
+) -> None:
+    """Writes one micro-batch into its own partition of ``path``, replacing a replayed attempt.
+
+    With ``bucket_by`` the log is also partitioned by a hash bucket of those
+    columns, so a later micro-batch reads only the buckets of the keys it
+    touched (see :func:`read_buckets`).
+    """
+    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    parts = [BATCH]
+    if bucket_by:
+        out = out.withColumn(BUCKET, bucket_of(bucket_by, buckets))
+        parts = [BUCKET, BATCH]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str, touched: DataFrame, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Rows of a bucketed change log whose keys appear in ``touched``.
+
+    The buckets of the touched keys are computed first (a handful of
+    integers), so the Parquet scan is pruned to those partition folders before
+    the semi-join keeps the exact keys.
+    """
+    wanted = [r[0] for r in touched.select(bucket_of(keys, buckets)).distinct().collect()]
+    log = spark.read.parquet(path).filter(F.col(BUCKET).isin(wanted))
+    return log.join(touched.select(*keys).distinct(), list(keys), "left_semi").drop(BUCKET)
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -44,7 +70,7 @@ def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last change of every key: one hash aggregate of ``max_by`` over the batch id."""
-    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    values = [c for c in changes.columns if c not in keys and c not in (BATCH, BUCKET)]
     agg = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
