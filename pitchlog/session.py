@@ -12,8 +12,10 @@ def build_session(master: str | None = None, app_name: str = "pitchlog", **conf)
     """A session with the settings the library relies on.
 
     Times are compared and printed in UTC, adaptive query execution re-plans
-    joins and shuffle partition counts at run time, and skewed join partitions
-    are split.
+    joins and shuffle partition counts at run time, skewed join partitions are
+    split, and streaming state lives in RocksDB so that large de-duplication
+    and aggregation state spills to local disk instead of the JVM heap (it is
+    still checkpointed to the shared folder).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "pitchlog", **conf)
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for k, v in defaults.items():

@@ -78,18 +78,22 @@ def active_players_job(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        K.write_batch(batch, pairs_path, batch_id, bucket_by=["window_start"])
-        touched = batch.select("window_start").distinct()
-        spark = batch.sparkSession
-        pairs_seen = K.read_buckets(spark, pairs_path, touched, ["window_start"])
-        counts = (
-            pairs_seen.select("window_start", "window_end", "playerId").distinct()
-            .groupBy("window_start", "window_end")
-            .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
-        )
-        K.write_batch(counts, counts_path, batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            K.write_batch(batch, pairs_path, batch_id, bucket_by=["window_start"])
+            touched = batch.select("window_start").distinct()
+            spark = batch.sparkSession
+            pairs_seen = K.read_buckets(spark, pairs_path, touched, ["window_start"])
+            counts = (
+                pairs_seen.select("window_start", "window_end", "playerId").distinct()
+                .groupBy("window_start", "window_end")
+                .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
+            )
+            K.write_batch(counts, counts_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)
@@ -119,9 +123,13 @@ def match_metrics_job(events: DataFrame, out: str, checkpoint: str, once: bool =
     counters = _per_match_counters(events)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        K.write_batch(M.with_metrics(batch), out, batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            K.write_batch(M.with_metrics(batch), out, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)
@@ -151,15 +159,19 @@ def player_rating_job(
     counters = _per_match_counters(events)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance").persist()
-        K.write_batch(perf, perf_path, batch_id, bucket_by=["playerId"])
-        spark = batch.sparkSession
-        touched = perf.select("playerId").distinct()
-        mine = K.latest(K.read_buckets(spark, perf_path, touched, ["playerId"]), ["matchId", "playerId"])
-        K.write_batch(R.final_ratings(mine, prior), rating_path, batch_id)
-        perf.unpersist()
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance").persist()
+            K.write_batch(perf, perf_path, batch_id, bucket_by=["playerId"])
+            spark = batch.sparkSession
+            touched = perf.select("playerId").distinct()
+            mine = K.latest(K.read_buckets(spark, perf_path, touched, ["playerId"]), ["matchId", "playerId"])
+            K.write_batch(R.final_ratings(mine, prior), rating_path, batch_id)
+            perf.unpersist()
+        finally:
+            batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)
@@ -194,12 +206,16 @@ def live_contribution_job(
     counters = M.match_counters(ev, (F.window("received_at", window).alias("w"),), tag=_feed_tag)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        res = M.with_metrics(batch).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "contribution"
-        )
-        K.write_batch(res, out, batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            res = M.with_metrics(batch).select(
+                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "contribution"
+            )
+            K.write_batch(res, out, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)
@@ -219,14 +235,18 @@ def windowed_metrics_job(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        res = M.with_metrics(batch).select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "matchId", "playerId",
-            "events", "pass_accuracy", "free_kick_effectiveness", "shot_effectiveness", "fouls", "own_goals",
-            "contribution", "performance",
-        )
-        K.write_batch(res, out, batch_id)
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            res = M.with_metrics(batch).select(
+                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "matchId", "playerId",
+                "events", "pass_accuracy", "free_kick_effectiveness", "shot_effectiveness", "fouls", "own_goals",
+                "contribution", "performance",
+            )
+            K.write_batch(res, out, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
     return _start(writer, checkpoint, once)
@@ -249,14 +269,16 @@ def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fa
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        parsed = batch.persist()
-        events, headers, bad = FD.split_feed(parsed)
-        K.write_batch(events, f"{out}/events", batch_id)
-        K.write_batch(headers, f"{out}/headers", batch_id)
-        K.write_batch(bad, f"{out}/quarantine", batch_id)
-        parsed.unpersist()
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            events, headers, bad = FD.split_feed(batch)
+            K.write_batch(events, f"{out}/events", batch_id)
+            K.write_batch(headers, f"{out}/headers", batch_id)
+            K.write_batch(bad, f"{out}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
 

@@ -28,12 +28,16 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
     """Typed log events to ``out/events`` and invalid lines to ``out/quarantine``, each batch once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        tagged = tag_lines(spread(batch)).persist()
-        K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
-        K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
-        tagged.unpersist()
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            tagged = tag_lines(spread(batch)).persist()
+            K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
+            K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
+            tagged.unpersist()
+        finally:
+            batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
 
@@ -67,31 +71,34 @@ def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: s
     ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select("run_id", "worker_id", "task_id", "kind")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        b = batch.persist()
-        sent = b.filter(F.col("kind") == "TASK SENT TO").groupBy("run_id", "worker_id").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        done = b.filter(F.col("kind") == "TASK COMPLETED AT").select("run_id", "worker_id", "task_id").distinct()
-        keys = ["run_id", "worker_id"]
-        K.write_batch(sent, disp_path, batch_id, bucket_by=keys)
-        K.write_batch(done, comp_path, batch_id, bucket_by=keys)
-        touched = b.select(*keys).distinct()
-        d = K.read_buckets(spark, disp_path, touched, keys).groupBy(*keys).agg(F.sum("n").alias("dispatched"))
-        c = (
-            K.read_buckets(spark, comp_path, touched, keys).select("run_id", "worker_id", "task_id").distinct()
-            .groupBy("run_id", "worker_id").agg(F.count(F.lit(1)).alias("completed"))
-        )
-        res = (
-            workers.select("run_id", "worker_id", "slots")
-            .join(touched, ["run_id", "worker_id"], "left_semi")
-            .join(d, ["run_id", "worker_id"], "left")
-            .join(c, ["run_id", "worker_id"], "left")
-        )
-        K.write_batch(_free(res), slots_path, batch_id)
-        b.unpersist()
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            spark = batch.sparkSession
+            b = batch
+            sent = b.filter(F.col("kind") == "TASK SENT TO").groupBy("run_id", "worker_id").agg(
+                F.count(F.lit(1)).alias("n")
+            )
+            done = b.filter(F.col("kind") == "TASK COMPLETED AT").select("run_id", "worker_id", "task_id").distinct()
+            keys = ["run_id", "worker_id"]
+            K.write_batch(sent, disp_path, batch_id, bucket_by=keys)
+            K.write_batch(done, comp_path, batch_id, bucket_by=keys)
+            touched = b.select(*keys).distinct()
+            d = K.read_buckets(spark, disp_path, touched, keys).groupBy(*keys).agg(F.sum("n").alias("dispatched"))
+            c = (
+                K.read_buckets(spark, comp_path, touched, keys).select("run_id", "worker_id", "task_id").distinct()
+                .groupBy("run_id", "worker_id").agg(F.count(F.lit(1)).alias("completed"))
+            )
+            res = (
+                workers.select("run_id", "worker_id", "slots")
+                .join(touched, ["run_id", "worker_id"], "left_semi")
+                .join(d, ["run_id", "worker_id"], "left")
+                .join(c, ["run_id", "worker_id"], "left")
+            )
+            K.write_batch(_free(res), slots_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(ev.writeStream.foreachBatch(update), checkpoint, once)
 

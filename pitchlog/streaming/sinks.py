@@ -28,7 +28,7 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 
 
 def write_batch(
-    df: DataFrame, path: str, batch_id: int, bucket_by: Sequence[str] = (), buckets: int = 64
+    df: DataFrame, path: str, batch_id: int, bucket_by: Sequence[str] = (), buckets: int = 16
 ) -> None:
     """Writes one micro-batch into its own partition of ``path``, replacing a replayed attempt.
 
@@ -39,12 +39,13 @@ def write_batch(
     out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
     parts = [BATCH]
     if bucket_by:
-        out = out.withColumn(BUCKET, bucket_of(bucket_by, buckets))
+        # One file per bucket and batch: rows of a bucket are gathered before the write.
+        out = out.withColumn(BUCKET, bucket_of(bucket_by, buckets)).repartition(BUCKET)
         parts = [BUCKET, BATCH]
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def read_buckets(spark: SparkSession, path: str, touched: DataFrame, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+def read_buckets(spark: SparkSession, path: str, touched: DataFrame, keys: Sequence[str], buckets: int = 16) -> DataFrame:
     """Rows of a bucketed change log whose keys appear in ``touched``.
 
     The buckets of the touched keys are computed first (a handful of
