@@ -355,6 +355,41 @@ def player_pair_chemistry(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def player_form_trend(spark: SparkSession, base: str, last: int = 10, steady: float = 0.01) -> DataFrame:
+    """Each player's form: the least-squares slope of performance over their last ``last`` matches.
+
+    Matches are ordered by the player's first event time in the match, then
+    matchId; x numbers the kept matches 1..n from oldest to newest. The rank
+    filter lets Spark keep at most ``last`` rows per player in each partition
+    before the shuffle, so no player's history is gathered whole. trend is
+    'improving' when the slope is above ``steady``, 'declining' when below
+    -``steady``, 'steady' otherwise, and null with fewer than two matches.
+    playerId 0 (no player) is left out.
+    """
+    perf = match_performance(_events(spark, base)).filter(F.col("playerId") != 0)
+    newest = Window.partitionBy("playerId").orderBy(F.col(R.ORDER_TIME).desc(), F.col("matchId").desc())
+    kept = perf.withColumn("_back", F.row_number().over(newest)).filter(F.col("_back") <= last)
+    per = kept.groupBy("playerId").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.min(R.ORDER_TIME).alias("first_match_time"),
+        F.max(R.ORDER_TIME).alias("last_match_time"),
+        F.avg("performance").alias("mean_performance"),
+        # x = n + 1 - back numbers the kept matches from oldest to newest; the
+        # slope over x is minus the slope over back.
+        (-F.regr_slope("performance", F.col("_back").cast("double"))).alias("slope"),
+    )
+    slope = F.when(F.col("matches") >= 2, F.col("slope"))
+    trend = (
+        F.when(slope > steady, F.lit("improving"))
+        .when(slope < -steady, F.lit("declining"))
+        .when(slope.isNotNull(), F.lit("steady"))
+    )
+    return per.select(
+        "playerId", "matches", "first_match_time", "last_match_time", "mean_performance",
+        slope.alias("slope"), trend.alias("trend"),
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 _DISTINCT_TAGGED = """
@@ -696,3 +731,18 @@ SELECT matchId, playerId, pass_accuracy, duel_effectiveness, free_kick_effective
     + _PERF
     + """ AS performance FROM m"""
 )
+
+PLAYER_FORM_TREND_SQL = (
+    _PER_MATCH
+    + """,
+k AS (SELECT *, row_number() OVER (PARTITION BY playerId ORDER BY first_event_time DESC, matchId DESC) AS back
+      FROM pm WHERE playerId <> 0),
+g AS (SELECT playerId, count(*) AS matches, min(first_event_time) AS first_match_time,
+        max(first_event_time) AS last_match_time, avg(performance) AS mean_performance,
+        -regr_slope(performance, back::DOUBLE) AS s
+      FROM k WHERE back <= 10 GROUP BY playerId)
+SELECT playerId, matches, first_match_time, last_match_time, mean_performance,
+  CASE WHEN matches >= 2 THEN s END AS slope,
+  CASE WHEN matches < 2 THEN NULL WHEN s > 0.01 THEN 'improving' WHEN s < -0.01 THEN 'declining' ELSE 'steady' END AS trend
+FROM g"""
+)
