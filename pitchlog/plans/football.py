@@ -390,6 +390,38 @@ def player_form_trend(spark: SparkSession, base: str, last: int = 10, steady: fl
     )
 
 
+def team_possession_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive events by one team, per match and team, as a proxy for possession.
+
+    Distinct events of a match are ordered by period, eventSec, then id; a
+    chain is a maximal run of consecutive events with one teamId inside one
+    period. The ordering window is partitioned by match, so it holds one
+    match's events at most.
+    """
+    ev = _distinct_events(spark, base).select("matchId", "matchPeriod", "eventSec", "id", "teamId")
+    order = Window.partitionBy("matchId").orderBy("matchPeriod", "eventSec", "id")
+    starts = ev.withColumn(
+        "_start",
+        ~F.coalesce(
+            (F.lag("teamId").over(order) == F.col("teamId"))
+            & (F.lag("matchPeriod").over(order) == F.col("matchPeriod")),
+            F.lit(False),
+        ),
+    )
+    chain_no = F.sum(F.col("_start").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    chains = (
+        starts.withColumn("_chain", chain_no)
+        .groupBy("matchId", "teamId", "_chain")
+        .agg(F.count(F.lit(1)).alias("_len"))
+    )
+    return chains.groupBy("matchId", "teamId").agg(
+        F.count(F.lit(1)).alias("chains"),
+        F.sum("_len").alias("events"),
+        F.avg("_len").alias("mean_chain_length"),
+        F.max("_len").alias("longest_chain"),
+    )
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 _DISTINCT_TAGGED = """
@@ -746,3 +778,15 @@ SELECT playerId, matches, first_match_time, last_match_time, mean_performance,
   CASE WHEN matches < 2 THEN NULL WHEN s > 0.01 THEN 'improving' WHEN s < -0.01 THEN 'declining' ELSE 'steady' END AS trend
 FROM g"""
 )
+
+TEAM_POSSESSION_CHAINS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+o AS (SELECT matchId, teamId, matchPeriod,
+        lag(teamId) OVER w AS pt, lag(matchPeriod) OVER w AS pp,
+        row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY matchId ORDER BY matchPeriod, eventSec, id)),
+s AS (SELECT *, CASE WHEN pt = teamId AND pp = matchPeriod THEN 0 ELSE 1 END AS st FROM o),
+c AS (SELECT *, sum(st) OVER (PARTITION BY matchId ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ch FROM s),
+l AS (SELECT matchId, teamId, ch, count(*) AS len FROM c GROUP BY ALL)
+SELECT matchId, teamId, count(*) AS chains, sum(len)::BIGINT AS events, avg(len) AS mean_chain_length, max(len) AS longest_chain
+FROM l GROUP BY matchId, teamId"""

@@ -68,3 +68,15 @@ def test_running_sum_matches_brute_force(spark):
         for row in sorted((r for r in rows if r[0] == w), key=lambda r: (r[1], r[2], r[3])):
             total += row[2]
             assert got[(w, row[3])] == total
+
+
+def test_possession_chains_hand_case(spark, tmp_path):
+    """Teams 1,1,2,1 in the first half and 1 in the second: team 1 has three chains, team 2 one."""
+    from pitchlog.plans import football as FB
+
+    rows = []
+    for i, (period, team) in enumerate([("1H", 1), ("1H", 1), ("1H", 2), ("1H", 1), ("2H", 1)]):
+        rows.append((i, 9, period, float(i), 8, 80, "e", "s", 7, team, [], [], T0, T0))
+    spark.createDataFrame(rows, MATCH_EVENTS).write.parquet(str(tmp_path / "match_events.parquet"))
+    got = {r.teamId: (r.chains, r.events, r.longest_chain) for r in FB.team_possession_chains(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, 4, 2), 2: (1, 1, 1)}
