@@ -170,9 +170,14 @@ def stream_path(base: str, name: str) -> str:
 
 
 def read_table_stream(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = 1000
 ) -> DataFrame:
-    """Stream read of one stored table: every file under it is read once."""
+    """Stream read of one stored table: every file under it is read once.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so catching up on a large
+    table (an ``availableNow`` run, or a restart after a long stop) proceeds in
+    batches whose state updates and sink writes stay a bounded size.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
