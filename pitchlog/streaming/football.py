@@ -24,13 +24,6 @@ from pitchlog.sources.tables import read_table, read_table_stream
 from pitchlog.streaming import sinks as K
 
 LATE_AFTER_S = 600.0
-TRIGGER = "5 seconds"
-
-
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TRIGGER)
-    return writer.start()
 
 
 def _counted(events: DataFrame, watermark: str = "10 minutes") -> DataFrame:
@@ -52,7 +45,7 @@ def player_activity_job(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "playerId", "events"
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: K.write_batch(df, out, bid))
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_player_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -96,7 +89,7 @@ def active_players_job(
             batch.unpersist()
 
     writer = pairs.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_active_players(spark: SparkSession, out: str) -> DataFrame:
@@ -132,7 +125,7 @@ def match_metrics_job(events: DataFrame, out: str, checkpoint: str, once: bool =
             batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_match_metrics(spark: SparkSession, out: str) -> DataFrame:
@@ -174,7 +167,7 @@ def player_rating_job(
             batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_player_ratings(spark: SparkSession, out: str) -> DataFrame:
@@ -184,7 +177,7 @@ def read_player_ratings(spark: SparkSession, out: str) -> DataFrame:
 def dedupe_job(events: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Appends each distinct row once to a clean events table (exactly once via the file sink log)."""
     writer = events.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 # -- live feed --------------------------------------------------------------------
@@ -218,7 +211,7 @@ def live_contribution_job(
             batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
@@ -249,7 +242,7 @@ def windowed_metrics_job(
             batch.unpersist()
 
     writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_windowed_metrics(spark: SparkSession, out: str) -> DataFrame:
@@ -280,7 +273,7 @@ def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fa
         finally:
             batch.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
+    return K.start(lines.writeStream.foreachBatch(write), checkpoint, once)
 
 
 # -- registered runs over the stored tables -------------------------------------------------

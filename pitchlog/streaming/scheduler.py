@@ -21,7 +21,6 @@ from pitchlog.sources.config import flatten_worker_config
 from pitchlog.sources.logs import EVENT_COLUMNS, log_events, spread, tag_lines, typed_events
 from pitchlog.sources.tables import read_table, read_table_stream
 from pitchlog.streaming import sinks as K
-from pitchlog.streaming.football import _start
 
 
 def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -39,7 +38,7 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
         finally:
             batch.unpersist()
 
-    return _start(lines.writeStream.foreachBatch(write), checkpoint, once)
+    return K.start(lines.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def task_latency_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -50,7 +49,7 @@ def task_latency_job(lines: DataFrame, out: str, checkpoint: str, once: bool = F
         F.max(F.when(F.col("kind") == "TASK FINISHED", F.col("ts"))).alias("finished"),
     )
     writer = g.writeStream.outputMode("update").foreachBatch(lambda df, bid: K.write_batch(df, out, bid))
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def read_task_latency(spark: SparkSession, out: str) -> DataFrame:
@@ -100,7 +99,7 @@ def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: s
         finally:
             batch.unpersist()
 
-    return _start(ev.writeStream.foreachBatch(update), checkpoint, once)
+    return K.start(ev.writeStream.foreachBatch(update), checkpoint, once)
 
 
 def _free(df: DataFrame) -> DataFrame:
@@ -193,7 +192,7 @@ def job_completion_job(
         step, _JOB_OUT, _JOB_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = done.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return K.start(writer, checkpoint, once)
 
 
 def _run(spark: SparkSession, job: str, start) -> str:

@@ -76,6 +76,20 @@ def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+TRIGGER = "5 seconds"
+
+
+def start(writer, checkpoint: str, once: bool, trigger: str = TRIGGER) -> StreamingQuery:
+    """Starts a stream writer checkpointed at ``checkpoint``.
+
+    ``once`` processes everything available and stops (``availableNow``);
+    otherwise the query runs on a processing-time trigger.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def run_available(query: StreamingQuery) -> None:
     """Waits for a query started with ``trigger(availableNow=True)`` and re-raises its failure."""
     query.awaitTermination()
