@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlog.functions import codes as C
+from pitchlog.functions.time import utc_day
 
 ORDER_TIME = "first_event_time"
 
@@ -40,7 +41,7 @@ def _day_composites(performance: DataFrame) -> DataFrame:
         F.collect_list(F.struct(F.col(ORDER_TIME), F.col("matchId"), F.col("performance")))
     )
     return (
-        performance.withColumn("day", F.to_date(ORDER_TIME))
+        performance.withColumn("day", utc_day(ORDER_TIME))
         .groupBy("playerId", "day")
         .agg(F.aggregate(ordered, seed, step).alias("c"))
         .select("playerId", "day", F.col("c.n").alias("n"), F.col("c.b").alias("b"))
@@ -94,7 +95,7 @@ def _chunked(performance: DataFrame) -> DataFrame:
     day = Window.partitionBy("playerId", "day").orderBy(ORDER_TIME, "matchId")
     df = (
         performance.select("playerId", "matchId", ORDER_TIME, "performance")
-        .withColumn("day", F.to_date(ORDER_TIME))
+        .withColumn("day", utc_day(ORDER_TIME))
         .withColumn("_rn", F.row_number().over(day) - 1)
         .withColumn("sub", F.floor(F.col("_rn") / F.lit(_CHUNK)))
         .withColumn("k", (F.col("_rn") % F.lit(_CHUNK) + 1).cast("int"))

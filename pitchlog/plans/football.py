@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions import codes as C
 from pitchlog.functions.tags import has_tag
+from pitchlog.functions.time import utc_day
 from pitchlog.operators import events as E
 from pitchlog.operators import metrics as M
 from pitchlog.operators import ratings as R
@@ -243,7 +244,7 @@ def approx_active_players(spark: SparkSession, base: str, rsd: float = 0.01) ->
     count with five standard errors to spare; each day's sketch is a fixed
     16 KB, merged map-side before the shuffle.
     """
-    ev = _events(spark, base).withColumn("day", F.to_date("event_time"))
+    ev = _events(spark, base).withColumn("day", utc_day("event_time"))
     return ev.groupBy("day").agg(
         F.approx_count_distinct(F.when(F.col("playerId") != 0, F.col("playerId")), rsd)
         .cast("double")

@@ -40,14 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and tables written to cut lineage live below it, so
-    they survive the loss of any executor. When the setting is missing (a local
-    session in tests), a fresh folder is made and registered as the checkpoint
-    folder.
+    they survive the loss of any executor. Without the setting, a local session
+    gets a fresh folder. On a cluster that is an error: executors would each
+    write to their own disk.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="pitchlog-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -16,8 +16,15 @@ ELEMENTS = "array<string>"
 
 
 def archive_elements(archives: DataFrame, body: str = "body") -> Column:
-    """The elements of a JSON array body as JSON text; null when the body is not a JSON array."""
-    return F.from_json(F.col(body), ELEMENTS)
+    """The elements of a JSON array body as JSON text; null when the body is not one valid JSON array.
+
+    Wrapped in another array, a body with text after its end is invalid, where it would
+    otherwise pass. Elements are taken as variants, so strings keep their quotes.
+    """
+    alone = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ELEMENTS, {"allowSingleQuotes": "false"})
+    is_array = F.col(body).rlike(r"^\s*\[") & (F.size(alone) == 1)
+    elements = F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")
+    return F.when(is_array, F.transform(elements, lambda e: F.to_json(e)))
 
 
 def split_archives(archives: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:

@@ -1,13 +1,14 @@
 """Parsing of the live match feed: one JSON record per line.
 
-A line is a record when it parses as a JSON object. Records with the key
-``eventId`` are events (even if they also carry ``competitionId``), records
-with ``competitionId`` are match headers, and records with neither key
+A line is a record when it parses as one JSON object and nothing else. Records
+with the key ``eventId`` are events and records with ``competitionId`` are match
+headers; a record with both keys is both, and records with neither
 (heartbeats) are dropped. Lines that are not JSON objects, blank lines
 included, go to a quarantine.
 
 Every field is first read as text in one parse, so a value of an unexpected
-type nulls only its own field; numbers are then cast with ``try_cast``.
+type nulls only its own field; numbers are then cast with ``try_cast``. Numbers
+in quotes stay null, as they are text.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlog.functions.time import utc_timestamp
 from pitchlog.sources.tables import TAGS
 
 _TEXT_FIELDS = [
@@ -37,22 +39,35 @@ def _int(c: Column, t: str = "bigint") -> Column:
     return F.when(c.rlike(r"^-?\d+$"), c.try_cast(t))
 
 
+#: Fields that hold integers; in quotes they are text and do not count. The key ``id`` also occurs within tags.
+_NUMBERS = ("matchId", "playerId", "teamId", "eventId", "subEventId", "wyId", "competitionId", "seasonId", "gameweek")
+
+
 def parse_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``is_record``, ``is_event``, ``is_header`` and the text fields in ``_r``."""
-    keys = F.json_object_keys(F.col(value))
-    return lines.withColumns(
-        {
-            "_keys": keys,
-            "_r": F.from_json(F.col(value), RECORD_TEXT),
-        }
-    ).withColumns(
-        {
-            "is_record": F.col("_keys").isNotNull(),
-            "is_event": F.coalesce(F.array_contains("_keys", "eventId"), F.lit(False)),
-            "is_header": F.coalesce(
-                F.array_contains("_keys", "competitionId") & ~F.array_contains("_keys", "eventId"), F.lit(False)
-            ),
-        }
+    """Adds ``is_record``, ``is_event``, ``is_header`` and the text fields in ``_r``.
+
+    Spark's parser reads one object and ignores what follows it. As the only element of an
+    array, the same text is valid just when nothing does.
+    """
+    alone = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    keys = F.when(F.size(alone) == 1, F.json_object_keys(alone[0]))
+    text = F.from_json(F.col(value), RECORD_TEXT)
+    quoted = F.regexp_extract_all(F.col(value), F.lit(rf'"({"|".join(_NUMBERS)})"\s*:\s*"'), F.lit(1))
+    fields = [
+        (F.when(~F.array_contains("_quoted", f), F.col("_text")[f]) if f in _NUMBERS else F.col("_text")[f]).alias(f)
+        for f in _TEXT_FIELDS
+    ]
+    return (
+        lines.withColumns({"_keys": keys, "_text": text, "_quoted": quoted})
+        .withColumns(
+            {
+                "_r": F.struct(*fields),
+                "is_record": F.col("_keys").isNotNull(),
+                "is_event": F.coalesce(F.array_contains("_keys", "eventId"), F.lit(False)),
+                "is_header": F.coalesce(F.array_contains("_keys", "competitionId"), F.lit(False)),
+            }
+        )
+        .drop("_text", "_quoted")
     )
 
 
@@ -83,7 +98,7 @@ def header_fields() -> list[Column]:
         _int(r["competitionId"]).alias("competitionId"),
         _int(r["seasonId"]).alias("seasonId"),
         _int(r["gameweek"], "int").alias("gameweek"),
-        F.try_to_timestamp(r["dateutc"], F.lit("yyyy-MM-dd HH:mm:ss")).alias("dateutc"),
+        utc_timestamp(r["dateutc"], "yyyy-MM-dd HH:mm:ss").alias("dateutc"),
         r["label"].alias("label"),
         r["status"].alias("status"),
     ]

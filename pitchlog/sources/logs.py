@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlog.functions.time import utc_timestamp
+
 # Kinds written by the master, the workers, or both (connections).
 MASTER_KINDS = ("RECEIVED JOB REQUEST", "TASK SENT TO", "TASK COMPLETED AT", "FINISHED EXECUTING JOB")
 WORKER_KINDS = ("WORKER HAS STARTED", "TASK RECEIVED", "TASK STARTED", "TASK FINISHED", "UPDATE SENT TO MASTER")
@@ -93,20 +95,6 @@ def prefilter(lines: DataFrame, kinds: Sequence[str] | None = None, source: str
     return lines.filter(cond)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spreads input that arrives in fewer partitions than the session has cores.
-
-    Large inputs arrive in many file splits and are left alone; a small input
-    in one file would otherwise be parsed by a single task.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def tag_lines(lines: DataFrame) -> DataFrame:
     """Adds run_id, source, the file's worker id, and the split of each line.
 
@@ -147,7 +135,7 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     df = df.select(
         *[c for c in df.columns if c != "_s"],
         F.col("_s.head").alias("_head"),
-        F.try_to_timestamp(F.col("_s.ts_text"), F.lit(TIME_FORMAT)).alias("ts"),
+        utc_timestamp(F.col("_s.ts_text"), TIME_FORMAT).alias("ts"),
         F.col("_s.sep").alias("_sep"),
         F.col("_s.kind").alias("kind"),
         F.col("_s.body").alias("_body"),
@@ -200,14 +188,14 @@ def typed_events(tagged: DataFrame) -> DataFrame:
 
 def parse_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed events, quarantined invalid lines with path, line_no and line)."""
-    tagged = tag_lines(spread(lines))
+    tagged = tag_lines(lines)
     bad = tagged.filter(~F.col("valid")).select("path", "line_no", "line")
     return typed_events(tagged), bad
 
 
 def log_events(lines: DataFrame, kinds: Sequence[str] | None = None, source: str | None = None) -> DataFrame:
     """The typed event table of the valid lines, optionally only of ``kinds`` from ``source`` files."""
-    ev = typed_events(tag_lines(spread(prefilter(lines, kinds, source))))
+    ev = typed_events(tag_lines(prefilter(lines, kinds, source)))
     if kinds:
         ev = ev.filter(F.col("kind").isin(*kinds))
     if source:

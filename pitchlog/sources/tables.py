@@ -169,14 +169,11 @@ def stream_path(base: str, name: str) -> str:
     return p[:-1] + "[" + p[-1] + "]"
 
 
-def read_table_stream(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = 1000
-) -> DataFrame:
+def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream read of one stored table: every file under it is read once.
 
-    ``max_files_per_trigger`` bounds each micro-batch, so catching up on a large
-    table (an ``availableNow`` run, or a restart after a long stop) proceeds in
-    batches whose state updates and sink writes stay a bounded size.
+    ``max_files_per_trigger`` bounds each micro-batch when a stream catches up on a large
+    table. It changes how the input is cut into batches, never the result.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

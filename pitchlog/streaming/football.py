@@ -10,6 +10,8 @@ directory, and return the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,238 +22,137 @@ from pitchlog.operators import metrics as M
 from pitchlog.operators import ratings as R
 from pitchlog.session import run_dir
 from pitchlog.sources import feed as FD
-from pitchlog.sources.tables import read_table, read_table_stream
+from pitchlog.sources.tables import MATCH_EVENTS, read_table, read_table_stream
 from pitchlog.streaming import sinks as K
 
 LATE_AFTER_S = 600.0
 
 
-def _counted(events: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Rows at most 10 minutes late, each distinct row once."""
-    on_time = events.filter(seconds_between("received_at", "event_time") <= F.lit(LATE_AFTER_S))
-    return on_time.withWatermark("event_time", watermark).dropDuplicates()
-
+def store_events_job(events: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Keeps a clean table of match events, in which each distinct row is stored once.
 
-# -- windowed activity ----------------------------------------------------------
+    Every figure below is read from this table, so one stream serves them all.
+    """
+    return K.for_each_batch(events, lambda df, bid: K.store_new_rows(df, bid, out, "event_time"), checkpoint, once)
 
 
-def player_activity_job(
-    events: DataFrame, out: str, checkpoint: str, window: str = "5 seconds", slide: str | None = None, once: bool = False
-) -> StreamingQuery:
-    """Distinct on-time events per player per event-time window, kept current in a change log."""
-    w = F.window("event_time", window, slide) if slide else F.window("event_time", window)
-    counts = _counted(events).groupBy(w.alias("w"), "playerId").agg(F.count(F.lit(1)).alias("events"))
-    counts = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "playerId", "events"
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: K.write_batch(df, out, bid))
-    return K.start(writer, checkpoint, once)
+def read_events(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct events stored so far."""
+    return K.read_log(spark, out, MATCH_EVENTS).select(*MATCH_EVENTS.fieldNames())
 
 
-def read_player_activity(spark: SparkSession, out: str) -> DataFrame:
-    return K.latest(K.read_log(spark, out), ["window_start", "playerId"]).select(
-        "window_start", "window_end", "playerId", "events"
-    )
+# -- windowed activity ----------------------------------------------------------
 
 
-def active_players_job(
-    events: DataFrame, out: str, checkpoint: str, window: str = "5 seconds", once: bool = False
-) -> StreamingQuery:
-    """Distinct players (other than 0) per event-time window.
+def _on_time(events: DataFrame) -> DataFrame:
+    return events.filter(seconds_between("received_at", "event_time") <= F.lit(LATE_AFTER_S))
 
-    The stream keeps the (window, player) pairs; each micro-batch then
-    recounts only the windows it touched from the pairs table.
-    """
-    pairs_path, counts_path = f"{out}/pairs", f"{out}/counts"
-    pairs = (
-        _counted(events)
-        .groupBy(F.window("event_time", window).alias("w"), "playerId")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "playerId")
-    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            K.write_batch(batch, pairs_path, batch_id, bucket_by=["window_start"])
-            touched = batch.select("window_start").distinct()
-            spark = batch.sparkSession
-            pairs_seen = K.read_buckets(spark, pairs_path, touched, ["window_start"])
-            counts = (
-                pairs_seen.select("window_start", "window_end", "playerId").distinct()
-                .groupBy("window_start", "window_end")
-                .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
-            )
-            K.write_batch(counts, counts_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = pairs.writeStream.outputMode("update").foreachBatch(update)
-    return K.start(writer, checkpoint, once)
-
-
-def read_active_players(spark: SparkSession, out: str) -> DataFrame:
-    return K.latest(K.read_log(spark, f"{out}/counts"), ["window_start"]).select(
-        "window_start", "window_end", "active_players"
-    )
-
-
-# -- per-match metrics and ratings --------------------------------------------------
+def player_activity(events: DataFrame, window: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """Events per player and window of play time, without those that arrived over 10 minutes late."""
+    w = F.window("event_time", window, slide) if slide else F.window("event_time", window)
+    counts = _on_time(events).groupBy(w.alias("w"), "playerId").agg(F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "playerId", "events")
 
 
-def _per_match_counters(events: DataFrame) -> DataFrame:
-    return M.match_counters(
-        events.dropDuplicates(), ("matchId", "playerId"), extra=[F.min("event_time").alias(R.ORDER_TIME)]
+def active_players(events: DataFrame, window: str = "5 seconds") -> DataFrame:
+    """Distinct players (other than 0) per window of play time, without late events."""
+    return (
+        _on_time(events)
+        .groupBy(F.window("event_time", window).alias("w"))
+        .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_players")
     )
 
 
-def match_metrics_job(events: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Per-(matchId, playerId) literal metrics over distinct rows, upserted each micro-batch.
-
-    No row is dropped as late: the distinct and the counters keep state per
-    key in the state store.
-    """
-    counters = _per_match_counters(events)
+# -- per-match metrics and ratings --------------------------------------------------
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            K.write_batch(M.with_metrics(batch), out, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return K.start(writer, checkpoint, once)
+def _per_match(events: DataFrame) -> DataFrame:
+    return M.match_metrics(events, extra=[F.min("event_time").alias(R.ORDER_TIME)])
 
 
-def read_match_metrics(spark: SparkSession, out: str) -> DataFrame:
-    cols = [
+def match_metrics(events: DataFrame) -> DataFrame:
+    """Literal metrics per match and player."""
+    return _per_match(events).select(
         "matchId", "playerId", "events", "pass_accuracy", "duel_effectiveness", "free_kick_effectiveness",
         "shot_effectiveness", "fouls", "own_goals", "contribution", "performance",
-    ]
-    return K.latest(K.read_log(spark, out), ["matchId", "playerId"]).select(*cols)
+    )
 
 
-def player_rating_job(
-    events: DataFrame, prior: DataFrame, out: str, checkpoint: str, once: bool = False
-) -> StreamingQuery:
-    """Player ratings kept current while events stream in.
+def player_ratings(events: DataFrame, prior: DataFrame) -> DataFrame:
+    """Each player's rating after all matches so far, in match order whatever order they arrived in."""
+    return R.final_ratings(_per_match(events), prior).select("playerId", "matches", "rating")
 
-    Per-match performances are upserted into ``out/performance``, a change
-    log bucketed by player. After each micro-batch the players it touched are
-    refolded from their stored performances in match order, reading only
-    their buckets, so a match arriving after a later one of the same player
-    still takes its place in the order. Ratings are upserted into
-    ``out/ratings``.
-    """
-    perf_path, rating_path = f"{out}/performance", f"{out}/ratings"
-    counters = _per_match_counters(events)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            perf = M.with_metrics(batch).select("matchId", "playerId", R.ORDER_TIME, "performance").persist()
-            K.write_batch(perf, perf_path, batch_id, bucket_by=["playerId"])
-            spark = batch.sparkSession
-            touched = perf.select("playerId").distinct()
-            mine = K.latest(K.read_buckets(spark, perf_path, touched, ["playerId"]), ["matchId", "playerId"])
-            K.write_batch(R.final_ratings(mine, prior), rating_path, batch_id)
-            perf.unpersist()
-        finally:
-            batch.unpersist()
+# -- live feed --------------------------------------------------------------------
 
-    writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return K.start(writer, checkpoint, once)
 
+def _feed_events(lines: DataFrame) -> DataFrame:
+    return FD.feed_events(lines, keep=("received_at",))
 
-def read_player_ratings(spark: SparkSession, out: str) -> DataFrame:
-    return K.latest(K.read_log(spark, f"{out}/ratings"), ["playerId"]).select("playerId", "matches", "rating")
 
+def _feed_tag(t: int):
+    return has_tag_id(t, "tag_ids")
 
-def dedupe_job(events: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Appends each distinct row once to a clean events table (exactly once via the file sink log)."""
-    writer = events.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append")
-    return K.start(writer, checkpoint, once)
 
+def _count_feed_job(lines: DataFrame, keys: tuple, out: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Appends each micro-batch's counters per group; ``keys`` may use ``w``, the arrival window."""
 
-# -- live feed --------------------------------------------------------------------
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = _feed_events(batch).withColumn("w", F.window("received_at", "5 seconds"))
+        counters = M.match_counters(events, ("w", *keys), tag=_feed_tag)
+        named = counters.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counters.columns[1:])
+        K.write_batch(named, out, batch_id)
 
+    return K.for_each_batch(lines, write, checkpoint, once)
 
-def _feed_events(lines: DataFrame) -> DataFrame:
-    return FD.feed_events(lines, keep=("received_at",))
 
+def _feed_metrics(spark: SparkSession, out: str, keys: tuple) -> DataFrame:
+    """Metrics from the counters that all micro-batches added to a group."""
+    group = ("window_start", "window_end", *keys)
+    counts = K.read_log(spark, out).groupBy(*group).agg(*(F.sum(c).alias(c) for c in M.COUNTER_COLUMNS))
+    return M.with_metrics(counts)
 
-def _feed_tag(t: int):
-    return has_tag_id(t, "tag_ids")
 
+def live_contribution_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Counts all feed events per 5-second arrival window, for the live figure of the feed."""
+    return _count_feed_job(lines, (), out, checkpoint, once)
 
-def live_contribution_job(
-    lines: DataFrame, out: str, checkpoint: str, window: str = "5 seconds", watermark: str = "1 hour", once: bool = False
-) -> StreamingQuery:
-    """Contribution of all feed events per arrival-time window: the live figure of the feed."""
-    ev = _feed_events(lines).withWatermark("received_at", watermark)
-    counters = M.match_counters(ev, (F.window("received_at", window).alias("w"),), tag=_feed_tag)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            res = M.with_metrics(batch).select(
-                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "contribution"
-            )
-            K.write_batch(res, out, batch_id)
-        finally:
-            batch.unpersist()
+def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
+    """Contribution of all feed events per arrival window."""
+    return _feed_metrics(spark, out, ()).select("window_start", "window_end", "events", "contribution")
 
-    writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return K.start(writer, checkpoint, once)
 
+WINDOW_KEYS = ("matchId", "playerId")
+WINDOW_METRICS = (
+    "window_start", "window_end", "matchId", "playerId", "events", "pass_accuracy", "free_kick_effectiveness",
+    "shot_effectiveness", "fouls", "own_goals", "contribution", "performance",
+)
 
-def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
-    return K.latest(K.read_log(spark, out), ["window_start"]).select("window_start", "window_end", "events", "contribution")
 
+def windowed_metrics_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Counts feed events per arrival window, match and player in ``out/counts``."""
+    return _count_feed_job(lines, WINDOW_KEYS, f"{out}/counts", checkpoint, once)
 
-def windowed_metrics_job(
-    lines: DataFrame, out: str, checkpoint: str, window: str = "5 seconds", watermark: str = "1 hour", once: bool = False
-) -> StreamingQuery:
-    """Literal metrics per (arrival window, matchId, playerId) of the live feed."""
-    ev = _feed_events(lines).withWatermark("received_at", watermark)
-    counters = M.match_counters(
-        ev, (F.window("received_at", window).alias("w"), "matchId", "playerId"), tag=_feed_tag
-    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            res = M.with_metrics(batch).select(
-                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "matchId", "playerId",
-                "events", "pass_accuracy", "free_kick_effectiveness", "shot_effectiveness", "fouls", "own_goals",
-                "contribution", "performance",
-            )
-            K.write_batch(res, out, batch_id)
-        finally:
-            batch.unpersist()
+def close_windows(spark: SparkSession, out: str, ended_by: dt.datetime | None = None) -> None:
+    """Appends the metrics of windows that are final to ``out/final``, each window once.
 
-    writer = counters.writeStream.outputMode("update").foreachBatch(update)
-    return K.start(writer, checkpoint, once)
+    Windows that ended by ``ended_by`` are final; without it, all are, as at the end of the
+    input. Rows that arrive for a window after it was closed no longer change it.
+    """
+    metrics = _feed_metrics(spark, f"{out}/counts", WINDOW_KEYS).select(*WINDOW_METRICS)
+    if ended_by is not None:
+        metrics = metrics.where(F.col("window_end") <= F.lit(ended_by))
+    closed = K.read_log(spark, f"{out}/final", metrics.schema).select("window_start").distinct()
+    metrics.join(closed, "window_start", "left_anti").select(*WINDOW_METRICS).write.mode("append").parquet(f"{out}/final")
 
 
 def read_windowed_metrics(spark: SparkSession, out: str) -> DataFrame:
-    keys = ["window_start", "matchId", "playerId"]
-    cols = [
-        "window_start", "window_end", "matchId", "playerId", "events", "pass_accuracy",
-        "free_kick_effectiveness", "shot_effectiveness", "fouls", "own_goals", "contribution", "performance",
-    ]
-    return K.latest(K.read_log(spark, out), keys).select(*cols)
+    """Literal metrics per (arrival window, match, player) of the closed windows."""
+    return spark.read.parquet(f"{out}/final")
 
 
 def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -262,18 +163,12 @@ def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fa
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            events, headers, bad = FD.split_feed(batch)
-            K.write_batch(events, f"{out}/events", batch_id)
-            K.write_batch(headers, f"{out}/headers", batch_id)
-            K.write_batch(bad, f"{out}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        events, headers, bad = FD.split_feed(batch)
+        K.write_batch(events, f"{out}/events", batch_id)
+        K.write_batch(headers, f"{out}/headers", batch_id)
+        K.write_batch(bad, f"{out}/quarantine", batch_id)
 
-    return K.start(lines.writeStream.foreachBatch(write), checkpoint, once)
+    return K.for_each_batch(lines, write, checkpoint, once)
 
 
 # -- registered runs over the stored tables -------------------------------------------------
@@ -285,44 +180,33 @@ def _run(spark: SparkSession, job: str, start) -> str:
     return f"{d}/out"
 
 
+def _stored_events(spark: SparkSession, base: str, job: str) -> DataFrame:
+    events = read_table_stream(spark, base, "match_events")
+    return read_events(spark, _run(spark, job, lambda o, c: store_events_job(events, o, c, once=True)))
+
+
 def player_activity_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    out = _run(spark, "player_activity", lambda o, c: player_activity_job(ev, o, c, once=True))
-    return read_player_activity(spark, out)
+    return player_activity(_stored_events(spark, base, "player_activity"))
 
 
 def player_activity_sliding_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    out = _run(
-        spark, "player_activity_sliding",
-        lambda o, c: player_activity_job(ev, o, c, window="10 seconds", slide="5 seconds", once=True),
-    )
-    return read_player_activity(spark, out)
+    return player_activity(_stored_events(spark, base, "player_activity_sliding"), "10 seconds", "5 seconds")
 
 
 def active_players_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    out = _run(spark, "active_players", lambda o, c: active_players_job(ev, o, c, once=True))
-    return read_active_players(spark, out)
+    return active_players(_stored_events(spark, base, "active_players"))
 
 
 def stream_match_metrics_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    out = _run(spark, "stream_match_metrics", lambda o, c: match_metrics_job(ev, o, c, once=True))
-    return read_match_metrics(spark, out)
+    return match_metrics(_stored_events(spark, base, "stream_match_metrics"))
 
 
 def stream_player_rating_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    prior = read_table(spark, base, "prior_ratings")
-    out = _run(spark, "stream_player_rating", lambda o, c: player_rating_job(ev, prior, o, c, once=True))
-    return read_player_ratings(spark, out)
+    return player_ratings(_stored_events(spark, base, "stream_player_rating"), read_table(spark, base, "prior_ratings"))
 
 
 def stream_dedupe_query(spark: SparkSession, base: str) -> DataFrame:
-    ev = read_table_stream(spark, base, "match_events")
-    out = _run(spark, "stream_dedupe_match_events", lambda o, c: dedupe_job(ev, o, c, once=True))
-    return spark.read.parquet(out)
+    return _stored_events(spark, base, "stream_dedupe_match_events")
 
 
 def live_feed_contribution_query(spark: SparkSession, base: str) -> DataFrame:
@@ -334,4 +218,5 @@ def live_feed_contribution_query(spark: SparkSession, base: str) -> DataFrame:
 def windowed_match_metrics_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "feed_lines")
     out = _run(spark, "windowed_match_metrics", lambda o, c: windowed_metrics_job(lines, o, c, once=True))
+    close_windows(spark, out)
     return read_windowed_metrics(spark, out)

@@ -6,19 +6,14 @@ Log lines are parsed by the same column expressions as the batch table
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitchlog.functions.time import seconds_between
 from pitchlog.session import run_dir
 from pitchlog.sources.config import flatten_worker_config
-from pitchlog.sources.logs import EVENT_COLUMNS, log_events, spread, tag_lines, typed_events
+from pitchlog.sources.logs import EVENT_COLUMNS, log_events, tag_lines, typed_events
 from pitchlog.sources.tables import read_table, read_table_stream
 from pitchlog.streaming import sinks as K
 
@@ -27,172 +22,117 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
     """Typed log events to ``out/events`` and invalid lines to ``out/quarantine``, each batch once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            tagged = tag_lines(spread(batch)).persist()
-            K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
-            K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
-            tagged.unpersist()
-        finally:
-            batch.unpersist()
+        tagged = tag_lines(batch).persist()
+        K.write_batch(typed_events(tagged).select(*EVENT_COLUMNS), f"{out}/events", batch_id)
+        K.write_batch(tagged.filter(~F.col("valid")).select("path", "line_no", "line"), f"{out}/quarantine", batch_id)
+        tagged.unpersist()
+
+    return K.for_each_batch(lines, write, checkpoint, once)
 
-    return K.start(lines.writeStream.foreachBatch(write), checkpoint, once)
+
+_TASK = ("run_id", "worker_id", "task_id")
 
 
 def task_latency_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Latest receive and finish per (run, worker, task), upserted as worker logs stream in."""
+    """Appends each micro-batch's latest receive and finish per (run, worker, task)."""
     ev = log_events(lines, ["TASK RECEIVED", "TASK FINISHED"], "worker")
-    g = ev.groupBy("run_id", "worker_id", "task_id").agg(
-        F.max(F.when(F.col("kind") == "TASK RECEIVED", F.col("ts"))).alias("received"),
-        F.max(F.when(F.col("kind") == "TASK FINISHED", F.col("ts"))).alias("finished"),
-    )
-    writer = g.writeStream.outputMode("update").foreachBatch(lambda df, bid: K.write_batch(df, out, bid))
-    return K.start(writer, checkpoint, once)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        times = batch.groupBy(*_TASK).agg(
+            F.max(F.when(F.col("kind") == "TASK RECEIVED", F.col("ts"))).alias("received"),
+            F.max(F.when(F.col("kind") == "TASK FINISHED", F.col("ts"))).alias("finished"),
+        )
+        K.write_batch(times, out, batch_id)
+
+    return K.for_each_batch(ev, write, checkpoint, once)
 
 
 def read_task_latency(spark: SparkSession, out: str) -> DataFrame:
-    t = K.latest(K.read_log(spark, out), ["run_id", "worker_id", "task_id"])
+    """Latency of every task whose last receive and last finish have both been seen, in that order."""
+    t = K.read_log(spark, out).groupBy(*_TASK).agg(F.max("received").alias("received"), F.max("finished").alias("finished"))
     return t.filter(F.col("finished") >= F.col("received")).select(
-        "run_id", "worker_id", "task_id", "received", "finished",
-        seconds_between("finished", "received").alias("latency_s"),
+        *_TASK, "received", "finished", seconds_between("finished", "received").alias("latency_s")
     )
 
 
-def free_slots_job(lines: DataFrame, workers: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Free slots per configured worker, recomputed for the workers each micro-batch touches.
+def free_slots_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Appends each micro-batch's dispatches and completions per (run, worker, task).
 
-    Dispatch counts are additive and stored per batch; completions are stored
-    as (run, worker, task) pairs so a repeated completion counts once.
+    Dispatches add up; a task counts as completed once, however often that is logged.
     """
-    disp_path, comp_path, slots_path = f"{out}/dispatches", f"{out}/completions", f"{out}/slots"
-    ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select("run_id", "worker_id", "task_id", "kind")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            spark = batch.sparkSession
-            b = batch
-            sent = b.filter(F.col("kind") == "TASK SENT TO").groupBy("run_id", "worker_id").agg(
-                F.count(F.lit(1)).alias("n")
-            )
-            done = b.filter(F.col("kind") == "TASK COMPLETED AT").select("run_id", "worker_id", "task_id").distinct()
-            keys = ["run_id", "worker_id"]
-            K.write_batch(sent, disp_path, batch_id, bucket_by=keys)
-            K.write_batch(done, comp_path, batch_id, bucket_by=keys)
-            touched = b.select(*keys).distinct()
-            d = K.read_buckets(spark, disp_path, touched, keys).groupBy(*keys).agg(F.sum("n").alias("dispatched"))
-            c = (
-                K.read_buckets(spark, comp_path, touched, keys).select("run_id", "worker_id", "task_id").distinct()
-                .groupBy("run_id", "worker_id").agg(F.count(F.lit(1)).alias("completed"))
-            )
-            res = (
-                workers.select("run_id", "worker_id", "slots")
-                .join(touched, ["run_id", "worker_id"], "left_semi")
-                .join(d, ["run_id", "worker_id"], "left")
-                .join(c, ["run_id", "worker_id"], "left")
-            )
-            K.write_batch(_free(res), slots_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    return K.start(ev.writeStream.foreachBatch(update), checkpoint, once)
-
-
-def _free(df: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    d = F.coalesce(F.col("dispatched"), zero)
-    c = F.coalesce(F.col("completed"), zero)
-    return df.select("run_id", "worker_id", "slots", d.alias("dispatched"), c.alias("completed"),
-                     (F.col("slots") - d + c).alias("free_slots"))
+    ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select(*_TASK, "kind")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        K.write_batch(
+            batch.groupBy(*_TASK).agg(
+                F.count_if(F.col("kind") == "TASK SENT TO").alias("dispatched"),
+                F.max((F.col("kind") == "TASK COMPLETED AT").cast("long")).alias("completed"),
+            ),
+            out,
+            batch_id,
+        )
+
+    return K.for_each_batch(ev, write, checkpoint, once)
 
 
 def read_free_slots(spark: SparkSession, out: str, workers: DataFrame) -> DataFrame:
-    """Every configured worker: its latest state, or its full capacity when no line named it."""
-    schema = "run_id string, worker_id int, slots int, dispatched long, completed long, free_slots long, batch_id long"
-    cur = K.latest(K.read_log(spark, f"{out}/slots", schema), ["run_id", "worker_id"]).select(
-        "run_id", "worker_id", "dispatched", "completed"
+    """Every configured worker's free slots, its full capacity when no line named it."""
+    schema = "run_id string, worker_id int, task_id string, dispatched long, completed long, batch_id long"
+    tasks = K.read_log(spark, out, schema).groupBy(*_TASK).agg(
+        F.sum("dispatched").alias("dispatched"), F.max("completed").alias("completed")
     )
-    return _free(workers.select("run_id", "worker_id", "slots").join(cur, ["run_id", "worker_id"], "left"))
-
-
-_JOB_OUT = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("job_id", T.LongType()),
-        T.StructField("tasks", T.LongType()),
-        T.StructField("completed_at", T.TimestampType()),
-    ]
-)
-_JOB_STATE = T.StructType(
-    [
-        T.StructField("request", T.StringType()),
-        T.StructField("completions", T.StringType()),
-        T.StructField("emitted", T.BooleanType()),
-    ]
-)
-
-
-def job_completion_job(
-    lines: DataFrame, out: str, checkpoint: str, watermark: str = "1 hour", timeout_ms: int = 6 * 3600 * 1000,
-    once: bool = False,
-) -> StreamingQuery:
-    """Emits each job once, when its distinct completed tasks cover every listed task.
-
-    State per (run_id, job_id) holds the earliest request line seen (time and
-    listed ids) and the earliest completion time of each task, so completions
-    that arrive before the request are kept until it comes. A job that never
-    completes is dropped when no line for it has been seen for ``timeout_ms``
-    of event time past the watermark.
+    used = tasks.groupBy("run_id", "worker_id").agg(F.sum("dispatched").alias("d"), F.sum("completed").alias("c"))
+    d, c = F.coalesce("d", F.lit(0).cast("long")), F.coalesce("c", F.lit(0).cast("long"))
+    return workers.join(used, ["run_id", "worker_id"], "left").select(
+        "run_id", "worker_id", "slots", d.alias("dispatched"), c.alias("completed"), (F.col("slots") - d + c).alias("free_slots")
+    )
+
+
+_JOB = ("run_id", "job_id")
+_JOB_OUT = "run_id string, job_id bigint, tasks bigint, completed_at timestamp"
+
+
+def job_completion_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Appends each micro-batch's job requests and task completions to ``out/seen``.
+
+    Requests and completions wait there for each other, in whatever order the
+    logs are read. Jobs that never complete cost disk, not memory.
     """
     ev = log_events(lines, ["RECEIVED JOB REQUEST", "TASK COMPLETED AT"], "master").select(
-        "run_id", "job_id", "kind", "ts", "task_id",
-        F.array_distinct(F.concat("map_task_ids", "reduce_task_ids")).alias("listed"),
-    ).withWatermark("ts", watermark)
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            req_s, comp_s, emitted = state.get
-            request = json.loads(req_s) if req_s else None
-            comps = json.loads(comp_s)
-        else:
-            request, comps, emitted = None, {}, False
-        latest_ts = 0
-        for pdf in batches:
-            for kind, ts, task, listed in zip(pdf["kind"], pdf["ts"], pdf["task_id"], pdf["listed"]):
-                t = int(pd.Timestamp(ts).value // 1000)
-                latest_ts = max(latest_ts, t)
-                if kind == "RECEIVED JOB REQUEST":
-                    if request is None or t < request[0]:
-                        request = [t, sorted(set(listed))]
-                elif task is not None:
-                    prev = comps.get(task)
-                    comps[task] = t if prev is None else min(prev, t)
-        if not emitted and request is not None and request[1] and all(x in comps for x in request[1]):
-            done = max(comps[x] for x in request[1])
-            emitted = True
-            yield pd.DataFrame(
-                {
-                    "run_id": [key[0]],
-                    "job_id": [key[1]],
-                    "tasks": [len(request[1])],
-                    "completed_at": [pd.Timestamp(done, unit="us")],
-                }
-            )
-        state.update((json.dumps(request) if request else None, json.dumps(comps), emitted))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), latest_ts // 1000) + timeout_ms)
-
-    done = ev.groupBy("run_id", "job_id").applyInPandasWithState(
-        step, _JOB_OUT, _JOB_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        *_JOB, "kind", "ts", "task_id", F.array_distinct(F.concat("map_task_ids", "reduce_task_ids")).alias("listed")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        asked = F.col("kind") == "RECEIVED JOB REQUEST"
+        seen = batch.groupBy(*_JOB, F.when(~asked, F.col("task_id")).alias("task_id")).agg(
+            F.min(F.when(asked, F.struct("ts", "listed"))).alias("request"), F.min(F.when(~asked, F.col("ts"))).alias("completed")
+        )
+        K.write_batch(seen, f"{out}/seen", batch_id)
+
+    return K.for_each_batch(ev, write, checkpoint, once)
+
+
+def emit_completed_jobs(spark: SparkSession, out: str) -> None:
+    """Appends to ``out/jobs`` every job whose listed tasks are all complete, each job once."""
+    seen = K.read_log(spark, f"{out}/seen")
+    listed = (
+        seen.filter("request is not null").groupBy(*_JOB).agg(F.min("request").alias("request"))
+        .select(*_JOB, F.explode("request.listed").alias("task_id"))
     )
-    writer = done.writeStream.format("parquet").option("path", out).outputMode("append")
-    return K.start(writer, checkpoint, once)
+    done = seen.filter("completed is not null").groupBy(*_JOB, "task_id").agg(F.min("completed").alias("completed"))
+    jobs = (
+        listed.join(done, [*_JOB, "task_id"], "left").groupBy(*_JOB)
+        .agg(F.count("*").alias("tasks"), F.count("completed").alias("complete"), F.max("completed").alias("completed_at"))
+        .filter("tasks = complete")
+        .drop("complete")
+    )
+    emitted = K.read_log(spark, f"{out}/jobs", _JOB_OUT)
+    jobs.join(emitted.select(*_JOB), [*_JOB], "left_anti").write.mode("append").parquet(f"{out}/jobs")
+
+
+def read_completed_jobs(spark: SparkSession, out: str) -> DataFrame:
+    """Jobs emitted so far, with their number of tasks and the time of the last one."""
+    return spark.read.schema(_JOB_OUT).parquet(f"{out}/jobs")
 
 
 def _run(spark: SparkSession, job: str, start) -> str:
@@ -216,11 +156,12 @@ def stream_task_latency_query(spark: SparkSession, base: str) -> DataFrame:
 def current_free_slots_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "log_lines")
     workers = flatten_worker_config(read_table(spark, base, "worker_configs"))
-    out = _run(spark, "current_free_slots", lambda o, c: free_slots_job(lines, workers, o, c, once=True))
+    out = _run(spark, "current_free_slots", lambda o, c: free_slots_job(lines, o, c, once=True))
     return read_free_slots(spark, out, workers)
 
 
 def stream_job_completion_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "log_lines")
     out = _run(spark, "stream_job_completion", lambda o, c: job_completion_job(lines, o, c, once=True))
-    return spark.read.schema(_JOB_OUT).parquet(out)
+    emit_completed_jobs(spark, out)
+    return read_completed_jobs(spark, out)

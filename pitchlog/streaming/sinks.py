@@ -1,60 +1,61 @@
 """Durable micro-batch sinks on shared storage.
 
-An upserted table is kept as an append-only change log: every micro-batch
-writes the new values of the keys it changed into its own ``batch_id``
-partition, overwriting that partition only, so a batch replayed after a
-failure rewrites the same rows instead of adding them twice. The current table
-is the latest change per key.
+A stream appends each micro-batch to its own ``batch_id`` partition of a table and
+overwrites that partition only, so a batch replayed after a failure rewrites the same rows
+instead of adding them twice. What a batch appends can be added up in any order: distinct rows,
+counts, or extremes. The current result is an aggregate over the table, so no state is
+kept between batches, and no row is too late or too early to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
+DAY = "event_day"
+ROW_KEY = ("row_key1", "row_key2")
 
 
-BUCKET = "bucket"
-
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Writes one micro-batch into its own partition of ``path``, replacing a replayed attempt."""
+    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path)
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """The hash bucket of a row's ``keys``, used to partition a change log."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
+    """Starts a stream that hands every micro-batch with rows to ``write``, computed once."""
 
-def write_batch(
-    df: DataFrame, path: str, batch_id: int, bucket_by: Sequence[str] = (), buckets: int = 16
-) -> None:
-    """Writes one micro-batch into its own partition of ``path``, replacing a replayed attempt.
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-    With ``bucket_by`` the log is also partitioned by a hash bucket of those
-    columns, so a later micro-batch reads only the buckets of the keys it
-    touched (see :func:`read_buckets`).
-    """
-    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    parts = [BATCH]
-    if bucket_by:
-        # One file per bucket and batch: rows of a bucket are gathered before the write.
-        out = out.withColumn(BUCKET, bucket_of(bucket_by, buckets)).repartition(BUCKET)
-        parts = [BUCKET, BATCH]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    return start(stream.writeStream.foreachBatch(run), checkpoint, once)
 
 
-def read_buckets(spark: SparkSession, path: str, touched: DataFrame, keys: Sequence[str], buckets: int = 16) -> DataFrame:
-    """Rows of a bucketed change log whose keys appear in ``touched``.
+def store_new_rows(batch: DataFrame, batch_id: int, path: str, time: str) -> None:
+    """Appends the rows of a micro-batch that the table does not hold yet, each once.
 
-    The buckets of the touched keys are computed first (a handful of
-    integers), so the Parquet scan is pruned to those partition folders before
-    the semi-join keeps the exact keys.
+    The table is partitioned by the UTC day of ``time``. A batch is compared only with the days
+    that it touches, through two hashes of each row's JSON text, in which nulls and repeated
+    array elements keep their place.
     """
-    wanted = [r[0] for r in touched.select(bucket_of(keys, buckets)).distinct().collect()]
-    log = spark.read.parquet(path).filter(F.col(BUCKET).isin(wanted))
-    return log.join(touched.select(*keys).distinct(), list(keys), "left_semi").drop(BUCKET)
+    text = F.to_json(F.struct("*"))
+    day = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    rows = batch.withColumns({ROW_KEY[0]: F.xxhash64(text), ROW_KEY[1]: F.xxhash64(F.lit(1), text), DAY: day})
+    rows = rows.dropDuplicates([*ROW_KEY])
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]  # bounded by the calendar
+    schema = rows.withColumn(BATCH, F.lit(0).cast("long")).schema
+    stored = read_log(batch.sparkSession, path, schema).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch_id))
+    write_batch(rows.join(stored.select(*ROW_KEY), [*ROW_KEY], "left_anti"), path, batch_id, [DAY])
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -69,13 +70,6 @@ def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last change of every key: one hash aggregate of ``max_by`` over the batch id."""
-    values = [c for c in changes.columns if c not in keys and c not in (BATCH, BUCKET)]
-    agg = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 TRIGGER = "5 seconds"
 
 

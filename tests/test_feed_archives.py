@@ -26,16 +26,19 @@ def test_feed_routing_and_typing(spark):
         '{"id": 4, "matchId": 5, "eventId": 8, "tags"',
         "",
         "[1, 2]",
+        '{"id": 5, "eventId": 8} trailing',
+        '{"id": 6, "eventId": "8", "subEventId": 85}',
     ]
     events, headers, bad = FD.split_feed(_lines(spark, values))
     ev = {r.id: r for r in events.collect()}
-    assert sorted(ev) == [1, 2, 3]
+    assert sorted(ev) == [1, 2, 3, 6]
     assert ev[1].tag_ids == [1801, 1801] and ev[1].subEventId == 85
     assert ev[2].subEventId is None and ev[2].tag_ids == []
     assert ev[3].eventId is None
-    h = headers.collect()
-    assert len(h) == 1 and h[0].wyId == 5 and h[0].gameweek == 3 and h[0].dateutc == T0
-    assert sorted(r.line_no for r in bad.collect()) == [5, 6, 7]
+    assert ev[6].eventId is None and ev[6].subEventId == 85
+    h = headers.orderBy("line_no").collect()
+    assert [r.line_no for r in h] == [2, 3] and h[1].wyId == 5 and h[1].gameweek == 3 and h[1].dateutc == T0
+    assert sorted(r.line_no for r in bad.collect()) == [5, 6, 7, 8]
 
 
 def _archive_rows(spark, rounds):
