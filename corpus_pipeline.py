@@ -22,13 +22,11 @@ from pitchlog.llm.tables import stored
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject.
 
-    It learns from all of ``labels``. Texts are scored where they are read, so nothing but
-    the labelled documents' statistics is shuffled.
+    It learns from all of ``labels``. Texts are reduced to their statistics where they are
+    read, for fitting and again for scoring, so no text is shuffled.
     """
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    known = labels.where("quality is not null and doc_id is not null").select("doc_id").distinct()
-    stats = docs.select("doc_id", "text").join(known, "doc_id", "left_semi").select("doc_id", text_statistics(F.col("text")).alias("stats"))
-    model = fit_quality(stats, labels)
+    stats = docs.select("doc_id", text_statistics(F.col("text")).alias("stats"))
+    model = fit_quality(stats, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality(model, text_statistics(F.col("text"))) >= GOOD_FROM)
 
 
