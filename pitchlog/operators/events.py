@@ -17,10 +17,10 @@ LATE_AFTER_S = 600.0
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per distinct row; rows sharing an id but differing elsewhere all stay.
 
-    The distinct runs as a hash aggregate on every column with a map-side
-    partial step, so repeats are dropped before the shuffle.
+    Rows are dealt out by match first. Equal rows then lie together, and what is grouped by
+    match and player afterwards needs no second shuffle.
     """
-    return events.dropDuplicates()
+    return events.repartition("matchId").dropDuplicates()
 
 
 def filter_events(

@@ -1,26 +1,17 @@
 """Running player ratings: after each match, rating = (performance + rating) / 2.
 
-The update is an affine map r -> r/2 + p/2, and affine maps compose
-associatively, so the fold is split in two levels instead of sorting every
-match of a player in one task:
-
-1. per (player, day of the match) the day's matches are folded from 0, giving
-   the day's composite map r -> r * 0.5**n + b;
-2. per player the day composites, one per calendar day at most, are applied
-   in day order to the start rating.
-
-No group grows with the number of matches a player has: a hot key such as
-playerId 0, which takes part in every match, is spread over its days. When a
-player plays at most one match a day the result is bit-identical to the plain
+The update is an affine map r -> r/2 + p/2. Affine maps compose associatively, so a
+player's matches are never folded in one task. They are composed by the minute in which they
+began, the minutes by day, and the days are applied to the start rating. Every list is as long
+as the calendar allows, also for a hot key such as playerId 0, which takes part in every match.
+For a player with at most one match a day the result is bit-identical to the plain
 sequential fold.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchlog.functions import codes as C
 from pitchlog.functions.time import utc_day
@@ -28,33 +19,64 @@ from pitchlog.functions.time import utc_day
 ORDER_TIME = "first_event_time"
 
 
-def _day_composites(performance: DataFrame) -> DataFrame:
-    """Per (playerId, day): matches n and b, the day's matches folded from 0."""
-    def step(acc, x):
-        return F.struct(
-            (acc["n"] + F.lit(1)).alias("n"),
-            ((x["performance"] + acc["b"]) / F.lit(2.0)).alias("b"),
-        )
+def _minute() -> Column:
+    return F.floor(F.unix_micros(ORDER_TIME) / F.lit(60_000_000))
+
+
+def _applied(rating: Column, n: Column, b: Column) -> Column:
+    """The rating after n matches that fold from 0 to b."""
+    return F.pow(F.lit(0.5), n) * rating + b
+
+
+def _in_order(order: list[str]) -> Column:
+    return F.array_sort(F.collect_list(F.struct(*order, F.col("n").cast("long").alias("n"), "b")))
 
-    seed = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("b"))
-    ordered = F.array_sort(
-        F.collect_list(F.struct(F.col(ORDER_TIME), F.col("matchId"), F.col("performance")))
+
+def _composed(maps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Per group of ``by``: the composite n, b of its maps in ``order``."""
+    whole = F.aggregate(
+        _in_order(order),
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("b")),
+        lambda done, x: F.struct((done["n"] + x["n"]).alias("n"), _applied(done["b"], x["n"], x["b"]).alias("b")),
+    )
+    return maps.groupBy(*by).agg(whole.alias("c")).select(*by, "c.n", "c.b")
+
+
+def _before(maps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """``by``, ``order`` and, as n and b, the composite of the maps before each in its group."""
+    running = F.expr(
+        """aggregate(maps, struct(0L as n, 0D as b, cast(array() as array<struct<n:bigint, b:double>>) as seen),
+            (done, x) -> struct(done.n + x.n as n, power(0.5D, x.n) * done.b + x.b as b,
+                array_append(done.seen, struct(done.n as n, done.b as b)) as seen)).seen"""
     )
     return (
-        performance.withColumn("day", utc_day(ORDER_TIME))
-        .groupBy("playerId", "day")
-        .agg(F.aggregate(ordered, seed, step).alias("c"))
-        .select("playerId", "day", F.col("c.n").alias("n"), F.col("c.b").alias("b"))
+        maps.groupBy(*by)
+        .agg(_in_order(order).alias("maps"))
+        .withColumn("seen", running)
+        .select(*by, F.inline(F.arrays_zip("maps", "seen")))
+        .select(*by, *(F.col(f"maps.{c}").alias(c) for c in order), "seen.n", "seen.b")
     )
 
 
-def start_ratings(players: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """``players`` (a playerId column) with start_rating from ``prior``, 0.5 when absent or null."""
+def _day_composites(performance: DataFrame) -> DataFrame:
+    """Per (playerId, day): the number of matches n and b, the day's matches folded from 0."""
+    matches = performance.select(
+        "playerId", utc_day(ORDER_TIME).alias("day"), _minute().alias("minute"), ORDER_TIME, "matchId",
+        F.lit(1).alias("n"), (F.col("performance") / F.lit(2.0)).alias("b"),
+    )
+    minutes = _composed(matches, ["playerId", "day", "minute"], [ORDER_TIME, "matchId"])
+    return _composed(minutes, ["playerId", "day"], ["minute"])
+
+
+def with_start_ratings(players: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """``players`` with start_rating from ``prior``, 0.5 when absent or null."""
     if prior is None:
         return players.withColumn("start_rating", F.lit(C.RATING_SEED))
     p = prior.select("playerId", F.col("rating").alias("_prior"))
-    return players.join(p, "playerId", "left").select(
-        "playerId", F.coalesce("_prior", F.lit(C.RATING_SEED)).alias("start_rating")
+    return (
+        players.join(p, "playerId", "left")
+        .withColumn("start_rating", F.coalesce("_prior", F.lit(C.RATING_SEED)))
+        .drop("_prior")
     )
 
 
@@ -65,20 +87,14 @@ def final_ratings(performance: DataFrame, prior: DataFrame | None = None) -> Dat
     ``first_event_time`` (the match's place in the player's order) and
     ``performance``. Matches are folded by first_event_time, then matchId.
     """
-    days = _day_composites(performance)
-    per_player = days.groupBy("playerId").agg(
-        F.sum("n").alias("matches"),
-        F.array_sort(F.collect_list(F.struct("day", "n", "b"))).alias("days"),
+    per_player = _day_composites(performance).groupBy("playerId").agg(
+        F.sum("n").alias("matches"), _in_order(["day"]).alias("days")
     )
-    seeded = start_ratings(per_player.select("playerId"), prior)
-    def step(r, x):
-        return F.pow(F.lit(0.5), x["n"]) * r + x["b"]
-
-    return per_player.join(seeded, "playerId").select(
+    return with_start_ratings(per_player, prior).select(
         "playerId",
         "matches",
         "start_rating",
-        F.aggregate("days", F.col("start_rating"), step).alias("rating"),
+        F.aggregate("days", F.col("start_rating"), lambda r, x: _applied(r, x["n"], x["b"])).alias("rating"),
     )
 
 
@@ -86,76 +102,50 @@ _CHUNK = 512
 
 
 def _chunked(performance: DataFrame) -> DataFrame:
-    """Per match row: its chunk (day, sub) and k, its 1-based place in the chunk, with b_k.
+    """Per match row: its chunk (day, minute, sub) and k, its 1-based place in the chunk, with b_k.
 
-    A chunk is at most ``_CHUNK`` consecutive matches of one player's day, so
+    A chunk is at most ``_CHUNK`` consecutive matches of a player that began in one minute, so
     ``2**k`` stays finite. Within a chunk, the fold from 0 after k matches is
     b_k = 2**-(k+1) * sum_{j<=k} p_j * 2**j, a running window sum.
     """
-    day = Window.partitionBy("playerId", "day").orderBy(ORDER_TIME, "matchId")
+    minute = Window.partitionBy("playerId", "day", "minute")
     df = (
         performance.select("playerId", "matchId", ORDER_TIME, "performance")
-        .withColumn("day", utc_day(ORDER_TIME))
-        .withColumn("_rn", F.row_number().over(day) - 1)
+        .withColumns({"day": utc_day(ORDER_TIME), "minute": _minute()})
+        .withColumn("_rn", F.row_number().over(minute.orderBy(ORDER_TIME, "matchId")) - 1)
         .withColumn("sub", F.floor(F.col("_rn") / F.lit(_CHUNK)))
         .withColumn("k", (F.col("_rn") % F.lit(_CHUNK) + 1).cast("int"))
     )
-    chunk = Window.partitionBy("playerId", "day", "sub").orderBy("k").rowsBetween(
+    chunk = Window.partitionBy("playerId", "day", "minute", "sub").orderBy("k").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     scaled = F.sum(F.col("performance") * F.pow(F.lit(2.0), F.col("k"))).over(chunk)
     return df.withColumn("b", scaled * F.pow(F.lit(2.0), -(F.col("k") + 1))).drop("_rn")
 
 
-_CARRY = T.StructType(
-    [
-        T.StructField("playerId", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("sub", T.LongType()),
-        T.StructField("rating_in", T.DoubleType()),
-        T.StructField("matches_before", T.LongType()),
-    ]
-)
-
-
 def rating_history(performance: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """The rating after every match of every player, with seq numbering matches from 1.
 
-    Within a chunk of one player's day, the rating after the k-th match is
-    r_in * 2**-k + b_k, where r_in is the rating carried into the chunk. The
-    carried ratings come from the chunk composites (one row per chunk) folded
-    per player in order, in Arrow batches; no group holds more than one
-    player's list of chunks, whose length is bounded by the calendar.
+    Within a chunk, the rating after the k-th match is r_in * 2**-k + b_k, where r_in is
+    the rating carried into the chunk. It comes from the composites of the chunks before it on
+    the same day and of the days before.
     """
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Nested so that it travels to the Python workers by value.
-        pdf = pdf.sort_values(["day", "sub"])
-        r = float(pdf["start_rating"].iloc[0])
-        out, before, seen = [], [], 0
-        for n, b in zip(pdf["n"].tolist(), pdf["b"].tolist()):
-            out.append(r)
-            before.append(seen)
-            r = (0.5 ** n) * r + b
-            seen += n
-        return pd.DataFrame(
-            {
-                "playerId": pdf["playerId"].values,
-                "day": pdf["day"].values,
-                "sub": pdf["sub"].values,
-                "rating_in": out,
-                "matches_before": before,
-            }
-        )
-
     rows = _chunked(performance)
-    chunks = rows.groupBy("playerId", "day", "sub").agg(
-        F.max("k").alias("n"), F.max_by("b", "k").alias("b")
+    chunks = rows.groupBy("playerId", "day", "minute", "sub").agg(F.max("k").alias("n"), F.max_by("b", "k").alias("b"))
+    days = _composed(chunks, ["playerId", "day"], ["minute", "sub"])
+    day_starts = with_start_ratings(_before(days, ["playerId"], ["day"]), prior).select(
+        "playerId", "day", F.col("n").alias("day_n"), _applied(F.col("start_rating"), F.col("n"), F.col("b")).alias("day_in")
+    )
+    chunk_starts = (
+        _before(chunks, ["playerId", "day"], ["minute", "sub"])
+        .join(day_starts, ["playerId", "day"])
+        .select(
+            "playerId", "day", "minute", "sub",
+            (F.col("day_n") + F.col("n")).alias("matches_before"),
+            _applied(F.col("day_in"), F.col("n"), F.col("b")).alias("rating_in"),
+        )
     )
-    seeded = start_ratings(chunks.select("playerId").distinct(), prior)
-    carried = chunks.join(seeded, "playerId").groupBy("playerId").applyInPandas(carry, _CARRY)
-    out = rows.join(carried, ["playerId", "day", "sub"])
-    return out.select(
+    return rows.join(chunk_starts, ["playerId", "day", "minute", "sub"]).select(
         "playerId",
         "matchId",
         (F.col("matches_before") + F.col("k")).cast("int").alias("seq"),

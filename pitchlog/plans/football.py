@@ -289,7 +289,7 @@ def refresh_player_profiles(spark: SparkSession, base: str) -> DataFrame:
         ).alias("_last")
     )
     ratings = R.final_ratings(perf, prior).select("playerId", "rating")
-    start = R.start_ratings(players.select(F.col("Id").alias("playerId")), prior)
+    start = R.with_start_ratings(players.select(F.col("Id").alias("playerId")), prior)
     return (
         players.select("Id", "shortName")
         .join(start, F.col("Id") == start["playerId"], "left")
