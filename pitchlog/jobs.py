@@ -18,9 +18,10 @@ from pitchlog.operators import events as E
 from pitchlog.plans import feed as FEED
 from pitchlog.plans import football as FB
 from pitchlog.sources import archives as A
+from pitchlog.sources import files as FILES
 from pitchlog.sources.logs import EVENT_COLUMNS as LOG_COLUMNS
 from pitchlog.sources.logs import parse_logs
-from pitchlog.sources.tables import read_table
+from pitchlog.sources.tables import PLAYERS, TEAMS, read_table
 
 VERSION = "v"
 
@@ -164,3 +165,15 @@ def log_ingest_batch_job(spark: SparkSession, base: str, out: str, quarantine: s
     events, bad = parse_logs(read_table(spark, base, "log_lines"))
     write_table(events.select(*LOG_COLUMNS), out, partition_by=("run_id",))
     write_table(bad, quarantine)
+
+
+def run_folders_job(spark: SparkSession, root: str, lines: str, workers: str) -> None:
+    """Writes the log lines and the configured workers of all run folders below ``root``."""
+    write_table(FILES.read_run_logs(spark, root), lines)
+    write_table(FILES.read_run_configs(spark, root), workers)
+
+
+def squads_job(spark: SparkSession, players_csv: str, teams_csv: str, players: str, teams: str) -> None:
+    """Writes the player and team tables from their CSV files."""
+    write_table(FILES.read_csv(spark, players_csv, PLAYERS), players)
+    write_table(FILES.read_csv(spark, teams_csv, TEAMS), teams)

@@ -162,6 +162,29 @@ def worker_latency_stats(events: DataFrame, workers: DataFrame) -> DataFrame:
     )
 
 
+def worker_utilisation(tasks: DataFrame, master: DataFrame, workers: DataFrame) -> DataFrame:
+    """Share of each configured worker's slot time that its tasks used.
+
+    ``tasks`` is the result of :func:`task_latency`. A run lasts from the first to the last
+    line of its ``master`` log. A worker that was given more tasks than it has slots can exceed 1.
+    """
+    busy = tasks.groupBy("run_id", "worker_id").agg(F.sum("latency_s").alias("busy_s"))
+    runs = master.groupBy("run_id").agg(seconds_between(F.max("ts"), F.min("ts")).alias("_length"))
+    capacity = F.col("slots") * F.col("_length")
+    return (
+        workers.join(busy, ["run_id", "worker_id"], "left")
+        .join(runs, "run_id", "left")
+        .select(
+            "run_id",
+            "worker_id",
+            "slots",
+            F.coalesce("busy_s", F.lit(0.0)).alias("busy_s"),
+            capacity.alias("capacity_s"),
+            (F.coalesce("busy_s", F.lit(0.0)) / F.nullif(capacity, F.lit(0.0))).alias("utilisation"),
+        )
+    )
+
+
 def job_latency_stats(events: DataFrame, workers: DataFrame) -> DataFrame:
     """Job latency (last-listed reduce) count, mean and exact median per configured run."""
     stats = latency_stats(job_latency_last_listed(events), ["run_id"], "latency_s", "jobs")

@@ -65,6 +65,12 @@ def worker_latency_stats(spark: SparkSession, base: str) -> DataFrame:
     return S.worker_latency_stats(_events(spark, base, [RECV, FIN], "worker"), _workers(spark, base))
 
 
+def worker_utilisation(spark: SparkSession, base: str) -> DataFrame:
+    """How busy each worker was over its run, to see which runs have too few or too many workers."""
+    tasks = S.task_latency(_events(spark, base, [RECV, FIN], "worker"))
+    return S.worker_utilisation(tasks, _events(spark, base, source="master"), _workers(spark, base))
+
+
 def job_latency_stats(spark: SparkSession, base: str) -> DataFrame:
     return S.job_latency_stats(_events(spark, base, [REQ, FIN]), _workers(spark, base))
 
@@ -581,3 +587,11 @@ FROM conf LEFT JOIN tst USING (run_id, worker_id)
 UNION ALL
 SELECT runs.run_id, 'job', CAST(NULL AS INTEGER), coalesce(jst.n, 0), coalesce(jst.mean_s, 0.0), coalesce(jst.median_s, 0.0)
 FROM (SELECT DISTINCT run_id FROM worker_configs) runs LEFT JOIN jst USING (run_id)"""
+
+WORKER_UTILISATION_SQL = f"""
+WITH t AS ({TASK_LATENCY_SQL}), r AS ({RUN_THROUGHPUT_SQL}),
+b AS (SELECT run_id, worker_id, sum(latency_s) AS busy_s FROM t GROUP BY ALL),
+c AS (SELECT run_id, unnest(workers) AS w FROM worker_configs)
+SELECT c.run_id, c.w.worker_id, c.w.slots, coalesce(busy_s, 0) AS busy_s, c.w.slots * length_s AS capacity_s,
+  coalesce(busy_s, 0) / nullif(c.w.slots * length_s, 0) AS utilisation
+FROM c LEFT JOIN b ON b.run_id = c.run_id AND b.worker_id = c.w.worker_id LEFT JOIN r ON r.run_id = c.run_id"""
