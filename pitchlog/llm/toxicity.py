@@ -1,6 +1,6 @@
 """Toxicity scores from subword embeddings.
 
-A passage is a few consecutive words. Its vector is the average of the vectors of all its
+A passage is ``PASSAGE_WORDS`` words long. Its vector is the average of the vectors of all its
 character n-grams, and a linear softmax turns it into class probabilities. Vectors and
 softmax are trained together. A misspelling or inflection that never occurred in training
 shares most of its n-grams, and so its score, with the word it comes from. A document is as
@@ -20,7 +20,8 @@ from pitchlog.llm.words import blocks
 
 BUCKETS = 1 << 17
 GRAM_BYTES = (3, 4, 5)
-PASSAGE_WORDS = 2
+#: One word: neighbours would only dilute the n-grams of a rare insult.
+PASSAGE_WORDS = 1
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def train(texts: list[str], labels: np.ndarray, dims: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 5) -> ToxicityModel:
+def train(texts: list[str], labels: np.ndarray, dims: int = 8, epochs: int = 12, rate: float = 0.5, seed: int = 5) -> ToxicityModel:
     """Fit n-gram vectors and the softmax over them by stochastic gradient descent.
 
     In the first epochs every passage of a document carries its label; from then on only its
