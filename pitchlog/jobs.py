@@ -1,6 +1,6 @@
 """Batch jobs that persist query results as tables on shared storage.
 
-Tables are Parquet folders. Upserts and merges keep each table as a series of
+Tables are Parquet folders. Clean events are appended. Upserts keep each table as a series of
 versions, ``<table>/v=<n>``; a job reads the latest version, combines it
 with the new rows and writes the next version, so readers never see a half
 written table and a failed run leaves the previous version in place.
@@ -22,6 +22,7 @@ from pitchlog.sources import files as FILES
 from pitchlog.sources.logs import EVENT_COLUMNS as LOG_COLUMNS
 from pitchlog.sources.logs import parse_logs
 from pitchlog.sources.tables import PLAYERS, TEAMS, read_table
+from pitchlog.streaming import sinks as K
 
 VERSION = "v"
 
@@ -63,23 +64,17 @@ def _write_version(df: DataFrame, path: str, version: int) -> None:
     )
 
 
-def merge_distinct(spark: SparkSession, rows: DataFrame, path: str) -> int:
-    """Adds the distinct ``rows`` not yet in the table; a rerun with the same rows adds none.
+def merge_events(spark: SparkSession, rows: DataFrame, path: str) -> int:
+    """Appends the distinct event ``rows`` that the table at ``path`` does not hold yet; a rerun adds none.
 
-    Returns the number of rows added.
+    Rows already stored are only read for the days that ``rows`` touch, and never written again.
+    Returns the number of rows added. ``streaming.football.read_events`` reads the table.
     """
-    current, version = _latest_version(spark, path)
-    new = rows.dropDuplicates()
-    if current is not None:
-        new = new.exceptAll(current)
-        merged = current.unionByName(new)
-    else:
-        merged = new
-    merged = merged.persist()
-    added = new.count()
-    _write_version(merged, path, version + 1)
-    merged.unpersist()
-    return added
+    column = f"{K.BATCH} long"
+    last = K.read_log(spark, path, column).agg(F.max(K.BATCH)).first()[0]
+    run = 0 if last is None else last + 1
+    K.store_new_rows(rows, run, path, "event_time")
+    return K.read_log(spark, path, column).where(F.col(K.BATCH) == run).count()
 
 
 def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], newer: str | None = None) -> None:
@@ -102,7 +97,7 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
 
 def clean_events_job(spark: SparkSession, base: str, out: str) -> int:
     """Merges match events into a clean events table, each distinct row once."""
-    return merge_distinct(spark, read_table(spark, base, "match_events"), out)
+    return merge_events(spark, read_table(spark, base, "match_events"), out)
 
 
 def validate_events_job(spark: SparkSession, base: str, clean: str, quarantine: str) -> None:

@@ -134,7 +134,7 @@ f AS (
 )"""
 
 
-def _feed_metrics_sql(source: str, keys: str, select: str) -> str:
+def feed_metrics_sql(source: str, keys: str, select: str) -> str:
     from pitchlog.plans.football import _CONTRIB, _COUNTERS, _PERF, _RATIOS
 
     return (
@@ -158,18 +158,18 @@ SELECT {select} FROM pm"""
     )
 
 
-FEED_MATCH_METRICS_SQL = _feed_metrics_sql(
+FEED_MATCH_METRICS_SQL = feed_metrics_sql(
     "(SELECT DISTINCT value, NULL::TIMESTAMP AS received_at FROM feed_lines)",
     "matchId, playerId",
     "matchId, playerId, events, pass_accuracy, duel_effectiveness, free_kick_effectiveness, shot_effectiveness, "
     "fouls, own_goals, contribution, performance",
 )
-LIVE_FEED_CONTRIBUTION_SQL = _feed_metrics_sql(
+LIVE_FEED_CONTRIBUTION_SQL = feed_metrics_sql(
     "feed_lines",
     "ws",
     "make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, events, contribution",
 )
-WINDOWED_MATCH_METRICS_SQL = _feed_metrics_sql(
+WINDOWED_MATCH_METRICS_SQL = feed_metrics_sql(
     "feed_lines",
     "ws, matchId, playerId",
     "make_timestamp(ws) AS window_start, make_timestamp(ws + 5000000) AS window_end, matchId, playerId, events, "

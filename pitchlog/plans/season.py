@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchlog.functions import codes as C
 from pitchlog.functions.tags import has_tag, is_code
 from pitchlog.operators import events as E
+from pitchlog.operators.influence import influence
 from pitchlog.plans.football import LATEST_MATCH_HEADERS_SQL, MATCH_SCORES_SQL, match_scores
 from pitchlog.sources.tables import read_table
 
@@ -89,6 +90,27 @@ def pass_network(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def playmaker_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """All players by their influence in the season's passing network.
+
+    Passes from players who are themselves much sought after weigh more than others.
+    """
+    pairs = pass_network(spark, base).groupBy("passer", "receiver").agg(F.sum("passes").alias("passes"))
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("passer").alias("playerId"), F.col("passes").alias("made"), F.lit(0).cast("long").alias("received")),
+            F.struct(F.col("receiver").alias("playerId"), F.lit(0).cast("long").alias("made"), F.col("passes").alias("received")),
+        )
+    )
+    players = (
+        pairs.select(ends.alias("end"))
+        .groupBy("end.playerId")
+        .agg(F.sum("end.made").alias("passes_made"), F.sum("end.received").alias("passes_received"))
+    )
+    ranked = influence(pairs.toDF("source", "target", "weight")).withColumnRenamed("node", "playerId")
+    return players.join(ranked, "playerId").select("playerId", "passes_made", "passes_received", "influence", "rank")
+
+
 COMPETITION_STANDINGS_SQL = f"""
 WITH s AS ({MATCH_SCORES_SQL}), h AS ({LATEST_MATCH_HEADERS_SQL}),
 m AS (SELECT h.competitionId, h.seasonId, a.teamId, a.score AS f, b.score AS g

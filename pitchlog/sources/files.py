@@ -1,7 +1,9 @@
-"""Readers for data as it lies on disk: CSV dimensions and the folders of scheduler runs."""
+"""Readers for data as it lies on disk: CSV dimensions, the feed's text files and the folders of scheduler runs."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,18 @@ def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """The lines of the feed's text files below ``folder`` as a stream: ``file`` (its path in the folder) and ``value``."""
+    lines = (
+        spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .text(folder)
+        .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"), "value")
+    )
+    root = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    start = F.locate(root, "path") + len(root)
+    return lines.select(F.substring("path", start, F.length("path")).alias("file"), "value")
+
+
 def read_run_configs(spark: SparkSession, root: str) -> DataFrame:
     """The configured workers of every run, ``run_id, worker_id, slots, port``, from ``runs/<run_id>/config.json``."""
     schema = T.StructType([T.StructField("workers", T.ArrayType(WORKER))])

@@ -125,6 +125,29 @@ def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
     return _feed_metrics(spark, out, ()).select("window_start", "window_end", "events", "contribution")
 
 
+FIGURES = "file string, events long, contribution double"
+
+
+def live_figures_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Prints the contribution of each feed file as it arrives, and keeps it in ``out``.
+
+    ``lines(file, value)`` comes from ``read_feed_stream``. A file is never split between
+    micro-batches, so its figure is final. Files without an event have none.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counters = M.match_counters(FD.feed_events(batch, keep=("file",)), ("file",), tag=_feed_tag)
+        K.write_batch(M.with_metrics(counters).select("file", "events", "contribution"), out, batch_id)
+        K.read_log(batch.sparkSession, out, f"{FIGURES}, {K.BATCH} long").where(F.col(K.BATCH) == batch_id).show(truncate=False)
+
+    return K.for_each_batch(lines, write, checkpoint, once)
+
+
+def read_live_figures(spark: SparkSession, out: str) -> DataFrame:
+    """The figures printed so far: ``file, events, contribution``."""
+    return K.read_log(spark, out, FIGURES).select("file", "events", "contribution")
+
+
 WINDOW_KEYS = ("matchId", "playerId")
 WINDOW_METRICS = (
     "window_start", "window_end", "matchId", "playerId", "events", "pass_accuracy", "free_kick_effectiveness",

@@ -44,15 +44,15 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], c
 def store_new_rows(batch: DataFrame, batch_id: int, path: str, time: str) -> None:
     """Appends the rows of a micro-batch that the table does not hold yet, each once.
 
-    The table is partitioned by the UTC day of ``time``. A batch is compared only with the days
+    The table is partitioned by the UTC day of ``time``, day 0 if that is null. A batch is compared only with the days
     that it touches, through two hashes of each row's JSON text, in which nulls and repeated
     array elements keep their place.
     """
     text = F.to_json(F.struct("*"))
-    day = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    day = F.coalesce(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"), F.lit(0))
     rows = batch.withColumns({ROW_KEY[0]: F.xxhash64(text), ROW_KEY[1]: F.xxhash64(F.lit(1), text), DAY: day})
     rows = rows.dropDuplicates([*ROW_KEY])
-    days = [r[0] for r in rows.select(DAY).distinct().collect()]  # bounded by the calendar
+    days = [r[0] for r in batch.select(day.alias(DAY)).distinct().collect()]  # bounded by the calendar
     schema = rows.withColumn(BATCH, F.lit(0).cast("long")).schema
     stored = read_log(batch.sparkSession, path, schema).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch_id))
     write_batch(rows.join(stored.select(*ROW_KEY), [*ROW_KEY], "left_anti"), path, batch_id, [DAY])
