@@ -10,6 +10,7 @@ from pitchlog.functions.tags import has_tag, is_code
 from pitchlog.operators import events as E
 from pitchlog.operators.influence import influence
 from pitchlog.plans.football import LATEST_MATCH_HEADERS_SQL, MATCH_SCORES_SQL, match_scores
+from pitchlog.session import stored
 from pitchlog.sources.tables import read_table
 
 
@@ -95,7 +96,7 @@ def playmaker_ranking(spark: SparkSession, base: str) -> DataFrame:
 
     Passes from players who are themselves much sought after weigh more than others.
     """
-    pairs = pass_network(spark, base).groupBy("passer", "receiver").agg(F.sum("passes").alias("passes"))
+    pairs = stored(pass_network(spark, base).groupBy("passer", "receiver").agg(F.sum("passes").alias("passes")), "season-passes")
     ends = F.explode(
         F.array(
             F.struct(F.col("passer").alias("playerId"), F.col("passes").alias("made"), F.lit(0).cast("long").alias("received")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "pitchlog", **conf) -> SparkSession:
@@ -58,3 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/pitchlog/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` below the shared folder and reads it back, so that it is computed once and its lineage ends."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
