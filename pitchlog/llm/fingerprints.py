@@ -7,30 +7,72 @@ without reading the rest of the document.
 
 The first two words sum hashes of whole paragraphs and tell documents apart. The third is
 the number of pieces, which are runs of a few words within a paragraph. The other words count, in
-lanes of 15 bits, the pieces whose hash has a given bit set. About half the pieces do, and
+lanes of 31 bits, the pieces whose hash has a given bit set. About half the pieces do, and
 the deviations from that half are a random projection of the multiset. The angle between two
 fingerprints therefore estimates how much of their text the documents share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pitchlog.llm.tables import stored
 
 #: Sums are taken modulo 2**62, so that an addition never overflows a long.
 MASK = (1 << 62) - 1
-LANE_BITS = 15
-#: The lowest bit of each of the four lanes of a word.
-LANE_ONES = sum(1 << (LANE_BITS * i) for i in range(4))
+#: Two lanes to a word, each wide enough for the pieces of the longest text that a row can hold.
+LANE_BITS = 31
+#: Hashes are first counted in narrow lanes, no more at a time than these can hold.
+NARROW_BITS = 5
+BATCH = (1 << NARROW_BITS) - 1
+#: The narrow lanes' places in each half of a word.
+NARROW_PLACES = range(0, LANE_BITS - NARROW_BITS, NARROW_BITS)
+NARROW_ONES = sum(1 << p | 1 << (p + LANE_BITS) for p in NARROW_PLACES)
+#: Words for the 60 bits that are counted of a hash.
+HASH_WORDS = NARROW_BITS * len(NARROW_PLACES)
 #: Short enough that half a paragraph still has pieces of its own.
 PIECE_WORDS = 6
 #: Neighbouring documents that are handled together when each is compared with the next.
 BLOCK_DOCS = 128
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _bit_counts(hashes: Column) -> Column:
+    """How many hashes have each of 60 bits set, in lanes of ``HASH_WORDS`` longs."""
+    n = F.size(hashes)
+    starts = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(BATCH))).otherwise(F.array().cast("array<int>"))
+    places = F.array(*map(F.lit, NARROW_PLACES))
+
+    def counts(bit: int) -> Column:
+        batches = F.transform(
+            starts,
+            lambda start: F.aggregate(
+                F.sequence(start, F.least(start + BATCH, n) - 1),
+                F.lit(0).cast("long"),
+                lambda total, i: total + F.shiftright(hashes[i], bit).bitwiseAND(F.lit(NARROW_ONES)),
+            ),
+        )
+        return F.aggregate(
+            batches,
+            F.array_repeat(F.lit(0).cast("long"), len(NARROW_PLACES)),
+            lambda total, batch: F.zip_with(
+                total,
+                places,
+                lambda t, p: t + F.call_function("shiftright", batch, p).bitwiseAND(F.lit(BATCH | BATCH << LANE_BITS)),
+            ),
+        )
+
+    return F.concat(*map(counts, range(NARROW_BITS)))
+
+
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as an array of 33 longs; null is an empty text."""
+    """The fingerprint of a text as an array of 63 longs; null is an empty text."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.split(text, "\n", -1)
     pieces = F.regexp_extract_all(text, F.lit(rf"(?:\S++[^\S\n]*+){{1,{PIECE_WORDS}}}+"), F.lit(0))
@@ -44,28 +86,22 @@ def fingerprint(text: Column) -> Column:
             )
         )
 
-    def lanes(seed: int) -> Column:
-        bits = F.array(*map(F.lit, range(LANE_BITS)))
-        return F.aggregate(
-            F.transform(pieces, lambda p: F.xxhash64(F.lit(seed), p)),
-            F.array_repeat(F.lit(0).cast("long"), LANE_BITS),
-            lambda total, h: F.zip_with(
-                total,
-                bits,
-                lambda t, i: (t + F.call_function("shiftright", h, i).bitwiseAND(F.lit(LANE_ONES))).bitwiseAND(F.lit(MASK)),
-            ),
-        )
+    def projected(pieces: Column) -> Column:
+        def counts(seed: int) -> Column:
+            return _once(F.transform(pieces, lambda p: F.xxhash64(F.lit(seed), p)), _bit_counts)
+
+        return F.concat(F.array(F.size(pieces).cast("long")), counts(3), counts(4))
 
-    return F.concat(whole(1), whole(2), F.array(F.size(pieces).cast("long")), lanes(3), lanes(4))
+    return F.concat(whole(1), whole(2), _once(pieces, projected))
 
 
 def _projection(print_: Column) -> Column:
     """Each lane's count of set bits as its deviation from half the pieces, times two."""
     half, size = 1 << (LANE_BITS - 1), 1 << LANE_BITS
-    shifts = F.array(*(F.lit(LANE_BITS * i) for i in range(4)))
+    shifts = F.array(F.lit(0), F.lit(LANE_BITS))
     return F.flatten(
         F.transform(
-            F.slice(print_, 4, 2 * LANE_BITS),
+            F.slice(print_, 4, 2 * HASH_WORDS),
             lambda word: F.transform(
                 shifts,
                 lambda s: (

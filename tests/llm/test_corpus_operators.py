@@ -121,6 +121,18 @@ def test_fingerprints_ignore_order_and_follow_edits(spark, docs, texts, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def _likeness(spark, pairs):
+    prints = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"))
+    return [r[0] for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
+
+
+def test_likeness_of_a_piece_repeated_very_often(spark):
+    line = "the same six words each time\n"
+    half = "".join(f"{i} is not like any other\n" for i in range(20_000))
+    (shared,) = _likeness(spark, [(line * 40_000, line * 20_000 + half)])
+    assert shared == pytest.approx(0.8, abs=0.05)
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
