@@ -6,7 +6,8 @@ of the paragraphs, and one is inserted or deleted by adding or subtracting its v
 without reading the rest of the document.
 
 The first two words sum hashes of whole paragraphs and tell documents apart. The third is
-the number of pieces, which are runs of a few words within a paragraph. The other words count, in
+the number of pieces. These are all runs of six words within a paragraph, one from each word on, so
+that an inserted word changes only the runs around it; a shorter paragraph is one piece. The other words count, in
 lanes of 31 bits, the pieces whose hash has a given bit set. About half the pieces do, and
 the deviations from that half are a random projection of the multiset. The angle between two
 fingerprints therefore estimates how much of their text the documents share.
@@ -32,7 +33,7 @@ NARROW_PLACES = range(0, LANE_BITS - NARROW_BITS, NARROW_BITS)
 NARROW_ONES = sum(1 << p | 1 << (p + LANE_BITS) for p in NARROW_PLACES)
 #: Words for the 60 bits that are counted of a hash.
 HASH_WORDS = NARROW_BITS * len(NARROW_PLACES)
-#: Short enough that half a paragraph still has pieces of its own.
+#: Words in a piece, few enough that half a paragraph still has pieces of its own.
 PIECE_WORDS = 6
 #: Neighbouring documents that are handled together when each is compared with the next.
 BLOCK_DOCS = 128
@@ -75,7 +76,10 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of 63 longs; null is an empty text."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.split(text, "\n", -1)
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?:\S++[^\S\n]*+){{1,{PIECE_WORDS}}}+"), F.lit(0))
+    more = r"(?:[^\S\n]++\S++)"
+    runs = rf"(?<!\S)(?=(\S++{more}{{{PIECE_WORDS - 1}}}))"
+    short = rf"(?md)^[^\S\n]*+(\S++{more}{{0,{PIECE_WORDS - 2}}}+)[^\S\n]*+$"
+    pieces = F.concat(*(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) for pattern in (runs, short)))
 
     def whole(seed: int) -> Column:
         return F.array(

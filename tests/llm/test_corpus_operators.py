@@ -133,6 +133,13 @@ def test_likeness_of_a_piece_repeated_very_often(spark):
     assert shared == pytest.approx(0.8, abs=0.05)
 
 
+def test_likeness_survives_an_inserted_word(spark, texts):
+    text = texts[3]
+    words = text.split()
+    middle = " ".join([*words[:90], "added", *words[90:]])
+    assert min(_likeness(spark, [(text, f"added {text}"), (text, middle), ("a b\n c d e \n" + text, "c d e\n" + text)])) > 0.9
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
