@@ -36,9 +36,20 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest ``doc_id``."""
-    repeated = stored(ngram_links(docs).where("doc_id <> class_id").select(F.col("doc_id").alias("repeated_id")).distinct(), "repeated-documents")
-    return docs.select(F.struct("*").alias("row")).join(repeated, F.col("row.doc_id") == F.col("repeated_id"), "left_anti").select("row.*")
+    """One document of each class of near duplicates: the one with the smallest ``doc_id``.
+
+    Of several rows with that ``doc_id``, any one stays. Rows without a ``doc_id`` all stay.
+    """
+    ids = ngram_links(docs).where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id"))
+    repeated = stored(
+        ids.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n")).where("repeated_id <> class_id or n > 1"),
+        "repeated-documents",
+    )
+    several = stored(repeated.where("repeated_id = class_id").select("repeated_id"), "documents-of-several-rows")
+    rows, same_id = docs.select(F.struct("*").alias("row")), F.col("row.doc_id") == F.col("repeated_id")
+    once = rows.join(repeated, same_id, "left_anti")
+    first = rows.join(several, same_id, "left_semi").groupBy("row.doc_id").agg(F.any_value("row").alias("row")).select("row")
+    return once.unionByName(first).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

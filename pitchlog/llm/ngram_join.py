@@ -9,6 +9,7 @@ written out, so a group of thousands of copies costs no rows beyond its members.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,17 @@ def choose_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int
     raise ValueError(f"{hashes} hashes cannot reach recall {recall} at similarity {threshold}")
 
 
+def _wordless_keys(text: str | None) -> np.ndarray:
+    """The identity of a text without words as two hashes; null equals only null."""
+    data = b"null" if text is None else b"text" + text.encode("utf-8", "replace")
+    return np.frombuffer(blake2b(data, digest_size=16).digest(), dtype=np.int64)
+
+
 def _signatures(n: int, bands: int, rows: int):
-    """Per document: its words' identity as two hashes, and one hash for each band."""
+    """Per document: its words' identity as two hashes, and one hash for each band.
+
+    A text without words is identified by its characters.
+    """
     factors = np.random.default_rng(11).integers(1, 2**62, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     places = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -44,6 +54,7 @@ def _signatures(n: int, bands: int, rows: int):
             at = 0
             for block in blocks(frame["text"]):
                 ids = frame["doc_id"].iloc[at : at + len(block)]
+                texts = frame["text"].iloc[at : at + len(block)]
                 at += len(block)
                 words, counts = word_hashes(block)
                 full = counts > 0
@@ -52,11 +63,14 @@ def _signatures(n: int, bands: int, rows: int):
                 grams, sizes = shingles(words, counts, n)
                 firsts = (np.cumsum(sizes) - sizes)[full]
                 out = pd.DataFrame({"doc_id": ids, "words": counts})
-                for name, salt in (("key1", 1), ("key2", 2)):
+                wordless = [_wordless_keys(text) for text in texts[~full]]
+                for place, (name, salt) in enumerate((("key1", 1), ("key2", 2))):
                     key = np.zeros(len(block), dtype=np.uint64)
                     if full.any():
                         key[full] = np.add.reduceat(mix(words + order * mix(np.array([salt], dtype=np.uint64))), starts)
-                    out[name] = key.view(np.int64)
+                    key = key.view(np.int64)
+                    key[~full] = [keys[place] for keys in wordless]
+                    out[name] = key
                 found = np.zeros((len(block), bands), dtype=np.uint64)
                 if full.any():
                     for band in range(bands):
@@ -118,8 +132,8 @@ def ngram_links(
     copies included. ``class_id`` is the smallest ``doc_id`` that links lead to.
 
     Reads only ``doc_id`` and ``text``. Words are compared without case or punctuation. A
-    text shorter than ``n`` words counts as one n-gram. A null text, or one without words,
-    has no links and is a class of its own. Repeated rows are copies of each other, and a
+    text shorter than ``n`` words counts as one n-gram. A text without words is linked only to
+    texts of the same characters, and a null text only to null texts. Repeated rows are copies of each other, and a
     ``doc_id`` must not stand for two texts. A null ``doc_id`` has null results. An empty table gives no rows.
 
     Texts with equal words are joined as one before anything is compared. Candidate
@@ -134,14 +148,16 @@ def ngram_links(
         ),
         "signatures",
     )
-    some = signed.where("words > 0")
     texts = stored(
-        some.groupBy("key1", "key2").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
+        signed.groupBy("key1", "key2").agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.any_value("words").alias("words"),
+            F.any_value("bands").alias("bands"),
         ),
         "texts",
     )
-    banded = texts.select("first_id", F.posexplode("bands").alias("band", "hash"))
+    banded = texts.where("words > 0").select("first_id", F.posexplode("bands").alias("band", "hash"))
     met = banded.groupBy("band", "hash").agg(F.min("first_id").alias("b"), F.max("first_id").alias("top")).where("b < top")
     candidates = banded.join(met, ["band", "hash"]).select(F.col("first_id").alias("a"), "b")
     groups = stored(components(candidates), "candidate-groups")
@@ -180,9 +196,8 @@ def ngram_links(
         ),
         "known-texts",
     )
-    found = some.select("doc_id", "key1", "key2").join(known, ["key1", "key2"]).select("doc_id", "class_id", "links")
-    alone = signed.where("words = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links"))
+    found = signed.select("doc_id", "key1", "key2").join(known, ["key1", "key2"]).select("doc_id", "class_id", "links")
     unnamed = docs.where("doc_id is null").select(
         "doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(None).cast("long").alias("links")
     )
-    return found.unionByName(alone).unionByName(unnamed)
+    return found.unionByName(unnamed)

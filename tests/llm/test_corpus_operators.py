@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitchlog.llm import fingerprints, line_dedup, mixing, neighbours, ngram_join, packing, quality, token_files, toxicity, url_filter
 from pitchlog.llm.components import components
 from pitchlog.session import run_dir
@@ -270,6 +271,17 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty, monkeypatch):
     assert ngram_join.ngram_links(empty).count() == 0
 
 
+def test_one_row_stays_of_equal_documents(spark):
+    text = "the same words in every one of these documents"
+    rows = [(1, text), (1, text), (2, text), (3, ""), (4, ""), (5, "--"), (5, "--"), (6, "--"), (7, None), (8, None), (9, "other"), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("own"))
+    links = {r.doc_id: (r.class_id, r.links) for r in ngram_join.ngram_links(docs.where("doc_id > 2")).collect()}
+    assert links == {3: (3, 1), 4: (3, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1), 8: (7, 1), 9: (9, 0)}
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, text), (0, text), (1, text), (3, ""), (5, "--"), (7, None), (9, "other")]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - F.when(F.col("id") % 20 > 0, 1).otherwise(0)).alias("b"))
     got = {r.node: r.component for r in components(edges).collect()}
