@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pitchlog.llm.fingerprints import fingerprint_edits
+from pitchlog.llm.kd_search import largest_products
 from pitchlog.llm.line_dedup import with_kept_lines
+from pitchlog.llm.merkle import folded, manifest, proof_digest
 from pitchlog.llm.mixing import mix_sources, word_count
 from pitchlog.llm.neighbours import nearest
 from pitchlog.llm.ngram_join import ngram_links
 from pitchlog.llm.packing import pack
 from pitchlog.llm.quality import fit_quality, quality, text_statistics
+from pitchlog.llm.resampling import resample
 from pitchlog.llm.tables import stored
 from pitchlog.llm.token_files import read_checksums, write_token_ids
 from pitchlog.llm.toxicity import fit_toxicity, toxicity
@@ -105,3 +108,25 @@ def packed_batches(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The class and number of links of each document, by five-word n-grams and similarity 0.8."""
     return ngram_links(_table(spark, base, "documents"))
+
+
+def largest_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 other vectors with the largest inner product with every hundredth vector, in steps of 1/1024."""
+    vectors = _table(spark, base, "embeddings")
+    return largest_products(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by likeness to the benchmark texts, with the others unranked."""
+    return resample(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def verified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's proof in the dataset's hash tree, checked on a copy in which a third of the texts lost its capitals."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    copy = F.when(_part(3) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    proofs = manifest(_table(spark, base, "documents"), copy)
+    root = folded("presented", "path")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("path").alias("proof_sha256"), root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
