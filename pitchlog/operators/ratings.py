@@ -32,7 +32,7 @@ def _in_order(order: list[str]) -> Column:
     return F.array_sort(F.collect_list(F.struct(*order, F.col("n").cast("long").alias("n"), "b")))
 
 
-def _composed(maps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+def composed(maps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     """Per group of ``by``: the composite n, b of its maps in ``order``."""
     whole = F.aggregate(
         _in_order(order),
@@ -58,14 +58,14 @@ def _before(maps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     )
 
 
-def _day_composites(performance: DataFrame) -> DataFrame:
+def day_composites(performance: DataFrame) -> DataFrame:
     """Per (playerId, day): the number of matches n and b, the day's matches folded from 0."""
     matches = performance.select(
         "playerId", utc_day(ORDER_TIME).alias("day"), _minute().alias("minute"), ORDER_TIME, "matchId",
         F.lit(1).alias("n"), (F.col("performance") / F.lit(2.0)).alias("b"),
     )
-    minutes = _composed(matches, ["playerId", "day", "minute"], [ORDER_TIME, "matchId"])
-    return _composed(minutes, ["playerId", "day"], ["minute"])
+    minutes = composed(matches, ["playerId", "day", "minute"], [ORDER_TIME, "matchId"])
+    return composed(minutes, ["playerId", "day"], ["minute"])
 
 
 def with_start_ratings(players: DataFrame, prior: DataFrame | None) -> DataFrame:
@@ -87,7 +87,7 @@ def final_ratings(performance: DataFrame, prior: DataFrame | None = None) -> Dat
     ``first_event_time`` (the match's place in the player's order) and
     ``performance``. Matches are folded by first_event_time, then matchId.
     """
-    per_player = _day_composites(performance).groupBy("playerId").agg(
+    per_player = day_composites(performance).groupBy("playerId").agg(
         F.sum("n").alias("matches"), _in_order(["day"]).alias("days")
     )
     return with_start_ratings(per_player, prior).select(
@@ -98,6 +98,12 @@ def final_ratings(performance: DataFrame, prior: DataFrame | None = None) -> Dat
     )
 
 
+def applied(players: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per player: matches, start_rating and rating, from the composite n, b of all their matches."""
+    rating = _applied(F.col("start_rating"), F.col("n"), F.col("b"))
+    return with_start_ratings(players, prior).select("playerId", F.col("n").alias("matches"), "start_rating", rating.alias("rating"))
+
+
 _CHUNK = 512
 
 
@@ -132,7 +138,7 @@ def rating_history(performance: DataFrame, prior: DataFrame | None = None) -> Da
     """
     rows = _chunked(performance)
     chunks = rows.groupBy("playerId", "day", "minute", "sub").agg(F.max("k").alias("n"), F.max_by("b", "k").alias("b"))
-    days = _composed(chunks, ["playerId", "day"], ["minute", "sub"])
+    days = composed(chunks, ["playerId", "day"], ["minute", "sub"])
     day_starts = with_start_ratings(_before(days, ["playerId"], ["day"]), prior).select(
         "playerId", "day", F.col("n").alias("day_n"), _applied(F.col("start_rating"), F.col("n"), F.col("b")).alias("day_in")
     )

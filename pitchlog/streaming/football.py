@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlog.functions.tags import has_tag_id
 from pitchlog.functions.time import seconds_between
 from pitchlog.operators import metrics as M
-from pitchlog.operators import ratings as R
 from pitchlog.session import run_dir
 from pitchlog.sources import feed as FD
 from pitchlog.sources.tables import MATCH_EVENTS, read_table, read_table_stream
+from pitchlog.streaming import ratings as T
 from pitchlog.streaming import sinks as K
 
 LATE_AFTER_S = 600.0
@@ -36,6 +36,26 @@ def store_events_job(events: DataFrame, out: str, checkpoint: str, once: bool =
     return K.for_each_batch(events, lambda df, bid: K.store_new_rows(df, bid, out, "event_time"), checkpoint, once)
 
 
+def player_tables_job(
+    events: DataFrame, out: str, checkpoint: str, once: bool = False, prior: DataFrame | None = None, rate: bool = True
+) -> StreamingQuery:
+    """Keeps the tables of events, match metrics and player ratings current with every micro-batch.
+
+    ``ratings.read_metrics`` and ``ratings.read_ratings`` read them at any time. ``prior`` holds the
+    ratings that players start from. Without ``rate`` no ratings are kept.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        K.store_new_rows(batch, batch_id, f"{out}/events", "event_time")
+        new = K.read_log(batch.sparkSession, f"{out}/events", f"{K.BATCH} long").where(F.col(K.BATCH) == batch_id)
+        if not new.isEmpty():
+            metrics = T.update_metrics(new, batch_id, out)
+            if rate:
+                T.update_ratings(metrics, prior, batch_id, out)
+
+    return K.for_each_batch(events, write, checkpoint, once)
+
+
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """The distinct events stored so far."""
     return K.read_log(spark, out, MATCH_EVENTS).select(*MATCH_EVENTS.fieldNames())
@@ -65,26 +85,6 @@ def active_players(events: DataFrame, window: str = "5 seconds") -> DataFrame:
     )
 
 
-# -- per-match metrics and ratings --------------------------------------------------
-
-
-def _per_match(events: DataFrame) -> DataFrame:
-    return M.match_metrics(events, extra=[F.min("event_time").alias(R.ORDER_TIME)])
-
-
-def match_metrics(events: DataFrame) -> DataFrame:
-    """Literal metrics per match and player."""
-    return _per_match(events).select(
-        "matchId", "playerId", "events", "pass_accuracy", "duel_effectiveness", "free_kick_effectiveness",
-        "shot_effectiveness", "fouls", "own_goals", "contribution", "performance",
-    )
-
-
-def player_ratings(events: DataFrame, prior: DataFrame) -> DataFrame:
-    """Each player's rating after all matches so far, in match order whatever order they arrived in."""
-    return R.final_ratings(_per_match(events), prior).select("playerId", "matches", "rating")
-
-
 # -- live feed --------------------------------------------------------------------
 
 
@@ -221,11 +221,13 @@ def active_players_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_match_metrics_query(spark: SparkSession, base: str) -> DataFrame:
-    return match_metrics(_stored_events(spark, base, "stream_match_metrics"))
+    events = read_table_stream(spark, base, "match_events")
+    return T.read_metrics(spark, _run(spark, "stream_match_metrics", lambda o, c: player_tables_job(events, o, c, once=True, rate=False)))
 
 
 def stream_player_rating_query(spark: SparkSession, base: str) -> DataFrame:
-    return player_ratings(_stored_events(spark, base, "stream_player_rating"), read_table(spark, base, "prior_ratings"))
+    events, prior = read_table_stream(spark, base, "match_events"), read_table(spark, base, "prior_ratings")
+    return T.read_ratings(spark, _run(spark, "stream_player_rating", lambda o, c: player_tables_job(events, o, c, once=True, prior=prior)))
 
 
 def stream_dedupe_query(spark: SparkSession, base: str) -> DataFrame:

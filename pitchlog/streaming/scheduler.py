@@ -6,9 +6,13 @@ Log lines are parsed by the same column expressions as the batch table
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from pitchlog.functions.time import seconds_between
 from pitchlog.session import run_dir
@@ -90,49 +94,112 @@ def read_free_slots(spark: SparkSession, out: str, workers: DataFrame) -> DataFr
 
 _JOB = ("run_id", "job_id")
 _JOB_OUT = "run_id string, job_id bigint, tasks bigint, completed_at timestamp"
-
-
-def job_completion_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Appends each micro-batch's job requests and task completions to ``out/seen``.
-
-    Requests and completions wait there for each other, in whatever order the
-    logs are read. Jobs that never complete cost disk, not memory.
+#: What is known of a job: when it was asked for, the tasks it lists, and the first completion of each task.
+_KNOWN = "asked long, listed array<string>, task_ids array<string>, times array<long>"
+_OPEN, _EMITTED, _EXPIRED = "open", "emitted", "expired"
+
+
+def _merge(known: tuple, rows: Iterable[pd.DataFrame]) -> tuple:
+    """``known`` with the earliest request and completions of more rows."""
+    asked, listed, task_ids, times = known
+    request = None if asked is None else (asked, list(listed))
+    done = dict(zip(task_ids or [], times or []))
+    for frame in rows:
+        for at, task, tasks in zip(frame["at"], frame["task_id"], frame["listed"]):
+            if tasks is not None:
+                found = (int(at), list(tasks))
+                request = found if request is None else min(request, found)
+            elif at < done.get(task, at + 1):
+                done[task] = int(at)
+    return (*(request or (None, None)), list(done), list(done.values()))
+
+
+def _track_job(patience_ms: int):
+    """Follows one job over micro-batches. It comes out once, when its last listed task completes."""
+
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        phase, *known = state.get if state.exists else (_OPEN, None, None, [], [])
+        out = lambda kind, tasks, done, facts: pd.DataFrame(
+            [(kind, *key, tasks, done, *facts)], columns=["kind", *_JOB, "tasks", "done", "asked", "listed", "task_ids", "times"]
+        )
+        if state.hasTimedOut:
+            state.update((_EXPIRED, None, None, [], []))
+            yield out(_EXPIRED, None, None, known)
+            return
+        if phase == _EMITTED:
+            return
+        frames = list(frames)
+        asked, listed, task_ids, times = known = _merge(known, frames)
+        if phase == _EXPIRED:  # the rest of what is known lies in a table
+            yield out("resumed", None, None, known)
+            return
+        done = dict(zip(task_ids, times))
+        if listed and all(t in done for t in listed):
+            state.update((_EMITTED, None, None, [], []))
+            yield out(_EMITTED, len(listed), max(done[t] for t in listed), (None, None, None, None))
+            return
+        state.update((_OPEN, *known))
+        state.setTimeoutTimestamp(int(max(f["arrived"].max() for f in frames).timestamp() * 1000) + patience_ms)
+
+    return run
+
+
+def job_completion_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False, patience_s: float = 86_400) -> StreamingQuery:
+    """Appends each job to ``out/jobs`` once, in the micro-batch that completes its last listed task.
+
+    Requests and completions wait for each other in the state store, in whatever order the logs
+    are read. What is known of a job without news for ``patience_s`` seconds moves to the table
+    ``out/expired``, and only a mark stays in the store. If the job resumes, that table is read again.
+    Patience is measured by arrival, not by log time, so no line is ever too late to count.
     """
+    asked = F.col("kind") == "RECEIVED JOB REQUEST"
     ev = log_events(lines, ["RECEIVED JOB REQUEST", "TASK COMPLETED AT"], "master").select(
-        *_JOB, "kind", "ts", "task_id", F.array_distinct(F.concat("map_task_ids", "reduce_task_ids")).alias("listed")
+        *_JOB, "task_id", F.unix_micros("ts").alias("at"),
+        F.when(asked, F.array_distinct(F.concat("map_task_ids", "reduce_task_ids"))).alias("listed"),
+        F.current_timestamp().alias("arrived"),
+    )
+    followed = (
+        ev.withWatermark("arrived", "0 seconds").groupBy(*_JOB)
+        .applyInPandasWithState(
+            _track_job(int(patience_s * 1000)), f"kind string, run_id string, job_id long, tasks long, done long, {_KNOWN}",
+            f"phase string, {_KNOWN}", "append", "EventTimeTimeout",
+        )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        asked = F.col("kind") == "RECEIVED JOB REQUEST"
-        seen = batch.groupBy(*_JOB, F.when(~asked, F.col("task_id")).alias("task_id")).agg(
-            F.min(F.when(asked, F.struct("ts", "listed"))).alias("request"), F.min(F.when(~asked, F.col("ts"))).alias("completed")
-        )
-        K.write_batch(seen, f"{out}/seen", batch_id)
+        spark = batch.sparkSession
+        jobs = batch.where(F.col("kind") == _EMITTED).select(*_JOB, "tasks", F.timestamp_micros("done").alias("completed_at"))
+        K.write_batch(batch.where(F.col("kind") != _EMITTED).select(*_JOB, *_KNOWN_COLUMNS), f"{out}/expired", batch_id)
+        resumed = batch.where("kind = 'resumed'").select(*_JOB)
+        if not resumed.isEmpty():
+            known = K.read_log(spark, f"{out}/expired").where(F.col(K.BATCH) <= batch_id).join(resumed, [*_JOB], "left_semi")
+            emitted = K.read_log(spark, f"{out}/jobs", f"{_JOB_OUT}, {K.BATCH} long").where(F.col(K.BATCH) < batch_id)
+            jobs = jobs.unionByName(_complete(known).join(emitted, [*_JOB], "left_anti"))
+        K.write_batch(jobs, f"{out}/jobs", batch_id)
 
-    return K.for_each_batch(ev, write, checkpoint, once)
+    return K.for_each_batch(followed, write, checkpoint, once)
+
+
+_KNOWN_COLUMNS = ("asked", "listed", "task_ids", "times")
 
 
-def emit_completed_jobs(spark: SparkSession, out: str) -> None:
-    """Appends to ``out/jobs`` every job whose listed tasks are all complete, each job once."""
-    seen = K.read_log(spark, f"{out}/seen")
+def _complete(known: DataFrame) -> DataFrame:
+    """The jobs whose listed tasks are all complete by what several rows know together."""
     listed = (
-        seen.filter("request is not null").groupBy(*_JOB).agg(F.min("request").alias("request"))
+        known.where("asked is not null").groupBy(*_JOB).agg(F.min(F.struct("asked", "listed")).alias("request"))
         .select(*_JOB, F.explode("request.listed").alias("task_id"))
     )
-    done = seen.filter("completed is not null").groupBy(*_JOB, "task_id").agg(F.min("completed").alias("completed"))
-    jobs = (
-        listed.join(done, [*_JOB, "task_id"], "left").groupBy(*_JOB)
-        .agg(F.count("*").alias("tasks"), F.count("completed").alias("complete"), F.max("completed").alias("completed_at"))
-        .filter("tasks = complete")
-        .drop("complete")
+    done = known.select(*_JOB, F.explode(F.arrays_zip("task_ids", "times")).alias("t")).groupBy(*_JOB, F.col("t.task_ids").alias("task_id"))
+    return (
+        listed.join(done.agg(F.min("t.times").alias("done")), [*_JOB, "task_id"], "left").groupBy(*_JOB)
+        .agg(F.count("*").alias("tasks"), F.count("done").alias("complete"), F.timestamp_micros(F.max("done")).alias("completed_at"))
+        .where("tasks = complete").drop("complete")
     )
-    emitted = K.read_log(spark, f"{out}/jobs", _JOB_OUT)
-    jobs.join(emitted.select(*_JOB), [*_JOB], "left_anti").write.mode("append").parquet(f"{out}/jobs")
 
 
 def read_completed_jobs(spark: SparkSession, out: str) -> DataFrame:
     """Jobs emitted so far, with their number of tasks and the time of the last one."""
-    return spark.read.schema(_JOB_OUT).parquet(f"{out}/jobs")
+    return K.read_log(spark, f"{out}/jobs", _JOB_OUT).select(*_JOB, "tasks", "completed_at")
 
 
 def _run(spark: SparkSession, job: str, start) -> str:
@@ -163,5 +230,4 @@ def current_free_slots_query(spark: SparkSession, base: str) -> DataFrame:
 def stream_job_completion_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "log_lines")
     out = _run(spark, "stream_job_completion", lambda o, c: job_completion_job(lines, o, c, once=True))
-    emit_completed_jobs(spark, out)
     return read_completed_jobs(spark, out)

@@ -41,21 +41,34 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], c
     return start(stream.writeStream.foreachBatch(run), checkpoint, once)
 
 
+#: JSON text holds times to the millisecond unless it is told otherwise.
+_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def store_new_rows(batch: DataFrame, batch_id: int, path: str, time: str) -> None:
     """Appends the rows of a micro-batch that the table does not hold yet, each once.
 
     The table is partitioned by the UTC day of ``time``, day 0 if that is null. A batch is compared only with the days
     that it touches, through two hashes of each row's JSON text, in which nulls and repeated
-    array elements keep their place.
+    array elements keep their place and times every digit. Rows are gathered by day before they are written, so a batch
+    adds one file to a day unless the day is large.
     """
-    text = F.to_json(F.struct("*"))
+    text = F.to_json(F.struct("*"), _EXACT)
     day = F.coalesce(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"), F.lit(0))
     rows = batch.withColumns({ROW_KEY[0]: F.xxhash64(text), ROW_KEY[1]: F.xxhash64(F.lit(1), text), DAY: day})
     rows = rows.dropDuplicates([*ROW_KEY])
     days = [r[0] for r in batch.select(day.alias(DAY)).distinct().collect()]  # bounded by the calendar
     schema = rows.withColumn(BATCH, F.lit(0).cast("long")).schema
     stored = read_log(batch.sparkSession, path, schema).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch_id))
-    write_batch(rows.join(stored.select(*ROW_KEY), [*ROW_KEY], "left_anti"), path, batch_id, [DAY])
+    new = rows.join(stored.select(*ROW_KEY), [*ROW_KEY], "left_anti")
+    write_batch(new.hint("rebalance", F.col(DAY)), path, batch_id, [DAY])
+
+
+def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key that the latest batch wrote."""
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    last = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_last"))
+    return last.select(*keys, *(F.col(f"_last.{c}").alias(c) for c in values))
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
