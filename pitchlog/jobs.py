@@ -143,14 +143,20 @@ def archives_job(spark: SparkSession, base: str, out: str, quarantine: str) -> N
 
 
 def replay_feed_job(spark: SparkSession, base: str, out: str, report: str) -> None:
-    """Writes each round's replayed feed as JSON lines in seq order, one folder per round."""
+    """Writes each round's replayed feed as lines of JSON records in seq order, one folder per round.
+
+    The lines are those of a live feed: ``sources.feed.parse_records`` reads them. Files in order of their
+    names hold a round in order, however many there are.
+    """
     feed, bad = FEED.replay_feed(read_table(spark, base, "event_archives"))
     (
-        feed.repartition("round")
+        feed.repartitionByRange("round", "seq")
         .sortWithinPartitions("round", "seq")
+        # A record may be spread over several lines in its archive. No text in JSON holds a bare line break.
+        .select("round", F.regexp_replace("value", r"[\r\n]+", " ").alias("value"))
         .write.mode("overwrite")
         .partitionBy("round")
-        .json(out)
+        .text(out)
     )
     write_table(bad, report)
 

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from pitchlog.functions.tags import has_tag_id
 from pitchlog.operators import metrics as M
+from pitchlog.operators.quantiles import running_sum
+from pitchlog.session import stored
 from pitchlog.sources import archives as A
 from pitchlog.sources import feed as FD
 from pitchlog.sources.tables import read_table
 
+#: Events of a round whose order is worked out by one task at a time.
+REPLAY_BLOCK = 100_000
+
 FEED_METRIC_COLUMNS = [
     "matchId", "playerId", "events", "pass_accuracy", "duel_effectiveness", "free_kick_effectiveness",
     "shot_effectiveness", "fouls", "own_goals", "contribution", "performance",
@@ -45,43 +50,36 @@ def replay_feed(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     precedes every run of consecutive events with one matchId; it is the first
     element of the matches archive with that wyId. ``seq`` is each record's
     position in the round's feed: an event's array position plus the headers
-    emitted up to its run.
+    emitted up to its run. ``value`` is the record as it stands in the archive.
     """
-    arch = archives.withColumn("round", F.regexp_extract("name", r"^(.*)/[^/]*$", 1))
-    rows, bad = A.split_archives(arch)
-    rounds = arch.select("name", "round")
-    bad_rounds = bad.join(rounds, "name").select("round", "name", "kind").distinct()
-    rows = rows.join(rounds, F.col("archive") == F.col("name")).drop("name")
-    rows = rows.join(bad_rounds.select("round").distinct(), "round", "left_anti")
-    parsed = FD.parse_records(rows)
-    ev = parsed.filter(F.col("kind") == "events").select(
-        "round", "pos", F.col("_r.matchId").try_cast("bigint").alias("matchId"),
-        F.col("_r.id").try_cast("bigint").alias("event_id"),
-    )
-    hd = (
-        parsed.filter(F.col("kind") == "matches")
-        .select("round", "pos", F.col("_r.wyId").try_cast("bigint").alias("matchId"),
-                F.col("_r.gameweek").try_cast("int").alias("gameweek"))
-        .groupBy("round", "matchId")
-        .agg(F.min(F.struct("pos", "gameweek")).alias("_h"))
-        .select("round", "matchId", F.col("_h.gameweek").alias("gameweek"), F.lit(True).alias("_has"))
-    )
-    w = Window.partitionBy("round").orderBy("pos")
-    starts = ev.withColumn("_start", ~F.coalesce(F.lag("matchId").over(w).eqNullSafe(F.col("matchId")), F.lit(False)))
-    marked = starts.join(hd, ["round", "matchId"], "left").withColumn(
-        "_emit", (F.col("_start") & F.coalesce(F.col("_has"), F.lit(False))).cast("long")
+    elements, bad = A.split_archives(archives)
+    of_round = F.regexp_extract("archive", r"^(.*)/[^/]*$", 1).alias("round")
+    bad = bad.select(F.regexp_extract("name", r"^(.*)/[^/]*$", 1).alias("round"), "name", "kind")
+    rows = elements.select(of_round, "kind", "pos", "value").join(bad.select("round").distinct(), "round", "left_anti")
+    parsed = FD.parse_records(rows).select(
+        "round", "kind", "pos", "value", F.when(F.col("kind") == "events", F.col("_r.matchId")).otherwise(F.col("_r.wyId")).alias("matchId"),
+        F.col("_r.id").alias("event_id"), F.col("_r.gameweek").try_cast("int").alias("gameweek"),
     )
-    run = Window.partitionBy("round").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_headers", F.sum("_emit").over(run))
-    events_out = marked.select(
-        "round", (F.col("pos") + F.col("_headers")).alias("seq"), F.lit("event").alias("kind"), "matchId",
-        "event_id", F.lit(None).cast("int").alias("gameweek"),
+    records = stored(parsed, "replayed-records")
+    headers = (
+        records.where("kind = 'matches'").groupBy("round", "matchId").agg(F.min(F.struct("pos", "gameweek", "value")).alias("header"))
     )
-    headers_out = marked.filter(F.col("_emit") == 1).select(
-        "round", (F.col("pos") + F.col("_headers") - 1).alias("seq"), F.lit("header").alias("kind"), "matchId",
-        F.lit(None).cast("bigint").alias("event_id"), "gameweek",
+    events = records.where("kind = 'events'")
+    # The last event of each block of positions also begins the next one, so no task orders a whole round.
+    block, following = (F.floor((F.col("pos") + i) / REPLAY_BLOCK) for i in (0, 1))
+    seen = events.select("round", "pos", "matchId", block.alias("own"), F.explode(F.array_distinct(F.array(block, following))).alias("block"))
+    earlier = F.lag("matchId").over(Window.partitionBy("round", "block").orderBy("pos"))
+    starts = seen.withColumn("starts", (F.col("pos") == 0) | ~earlier.eqNullSafe(F.col("matchId"))).where("starts and own = block")
+    runs = starts.join(headers, ["round", "matchId"]).select("round", "pos", F.lit(1).alias("emits"), "header")
+    marked = events.drop("gameweek").join(runs, ["round", "pos"], "left").withColumn("emits", F.coalesce("emits", F.lit(0)))
+    counted = running_sum(marked, ["round"], ["pos"], "emits", block, "headers")
+    records = F.expr(
+        """transform(if(emits = 1, array(true, false), array(false)), is_header -> struct(
+            pos + headers - int(is_header) as seq, if(is_header, 'header', 'event') as kind, matchId,
+            if(is_header, null, event_id) as event_id, if(is_header, header.gameweek, null) as gameweek,
+            if(is_header, header.value, value) as value))"""
     )
-    return events_out.unionByName(headers_out), bad_rounds
+    return counted.select("round", F.inline(records)), bad
 
 
 def replay_archives_to_feed(spark: SparkSession, base: str) -> DataFrame:

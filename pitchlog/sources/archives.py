@@ -1,40 +1,23 @@
 """Archive files that each hold one JSON array, plain or token-encrypted.
 
-An archive does not split: one file is one row and is exploded by one task,
-so archives scale by their number. Array order is replay order and is kept
-as ``pos``.
+Array order is replay order and is kept as ``pos``. Plain archives may be of any size: see
+:mod:`pitchlog.sources.json_split`. An encrypted archive is authenticated as a whole, so it must fit
+in one task.
 """
 
 from __future__ import annotations
 
 import base64
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ELEMENTS = "array<string>"
-
-
-def archive_elements(archives: DataFrame, body: str = "body") -> Column:
-    """The elements of a JSON array body as JSON text; null when the body is not one valid JSON array.
-
-    Wrapped in another array, a body with text after its end is invalid, where it would
-    otherwise pass. Elements are taken as variants, so strings keep their quotes.
-    """
-    alone = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ELEMENTS, {"allowSingleQuotes": "false"})
-    is_array = F.col(body).rlike(r"^\s*\[") & (F.size(alone) == 1)
-    elements = F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")
-    return F.when(is_array, F.transform(elements, lambda e: F.to_json(e)))
-
+from pitchlog.sources.json_split import array_elements, body_pieces, file_pieces
 
 def split_archives(archives: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
     """(one row per element: archive, kind, pos, value; names of archives that are not JSON arrays)."""
-    parsed = archives.withColumn("_elems", archive_elements(archives, body))
-    rows = parsed.filter(F.col("_elems").isNotNull()).select(
-        F.col("name").alias("archive"), "kind", F.posexplode("_elems").alias("pos", "value")
-    )
-    bad = parsed.filter(F.col("_elems").isNull()).select("name", "kind")
-    return rows.select("archive", "kind", F.col("pos").cast("int").alias("pos"), "value"), bad
+    rows, bad = array_elements(body_pieces(archives, body))
+    return rows, bad.withColumnRenamed("archive", "name")
 
 
 def read_json_archives(archives: DataFrame) -> DataFrame:
@@ -43,8 +26,14 @@ def read_json_archives(archives: DataFrame) -> DataFrame:
     return rows
 
 
-def read_json_archive_files(spark, path: str) -> DataFrame:
-    """Archive files on storage (one JSON array per file) as rows of (name, kind, body)."""
+def split_archive_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """As ``split_archives``, for archive files on storage. Many tasks share a large file, which no task holds whole."""
+    rows, bad = array_elements(file_pieces(spark, path))
+    return rows, bad.withColumnRenamed("archive", "name")
+
+
+def read_json_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Archive files as rows of (name, kind, body), each whole, for bodies that must be decrypted first."""
     raw = spark.read.option("wholetext", True).text(path)
     name = F.col("_metadata.file_path")
     kind = F.regexp_extract(name, r"([^/]+?)(?:\.json)?$", 1)

@@ -6,9 +6,8 @@ headers; a record with both keys is both, and records with neither
 (heartbeats) are dropped. Lines that are not JSON objects, blank lines
 included, go to a quarantine.
 
-Every field is first read as text in one parse, so a value of an unexpected
-type nulls only its own field; numbers are then cast with ``try_cast``. Numbers
-in quotes stay null, as they are text.
+A value of an unexpected type nulls only its own field. Numbers in quotes are
+text and so null, and fields of nested objects play no part.
 """
 
 from __future__ import annotations
@@ -20,12 +19,9 @@ from pyspark.sql import types as T
 from pitchlog.functions.time import utc_timestamp
 from pitchlog.sources.tables import TAGS
 
-_TEXT_FIELDS = [
-    "id", "matchId", "playerId", "teamId", "eventId", "subEventId", "matchPeriod", "eventSec",
-    "eventName", "subEventName", "tags", "wyId", "competitionId", "seasonId", "gameweek",
-    "dateutc", "label", "status",
-]
-RECORD_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in _TEXT_FIELDS])
+_NUMBERS = ("id", "matchId", "playerId", "teamId", "eventId", "subEventId", "wyId", "competitionId", "seasonId", "gameweek")
+_TEXTS = ("matchPeriod", "eventSec", "eventName", "subEventName", "tags", "dateutc", "label", "status")
+RECORD = T.StructType([*(T.StructField(f, T.LongType()) for f in _NUMBERS), *(T.StructField(f, T.StringType()) for f in _TEXTS)])
 
 EVENT_COLUMNS = [
     "id", "matchId", "playerId", "teamId", "eventId", "subEventId", "matchPeriod", "eventSec",
@@ -34,40 +30,20 @@ EVENT_COLUMNS = [
 HEADER_COLUMNS = ["wyId", "competitionId", "seasonId", "gameweek", "dateutc", "label", "status"]
 
 
-def _int(c: Column, t: str = "bigint") -> Column:
-    """An integer from JSON text; null unless the text is a plain integer."""
-    return F.when(c.rlike(r"^-?\d+$"), c.try_cast(t))
-
-
-#: Fields that hold integers; in quotes they are text and do not count. The key ``id`` also occurs within tags.
-_NUMBERS = ("matchId", "playerId", "teamId", "eventId", "subEventId", "wyId", "competitionId", "seasonId", "gameweek")
-
-
 def parse_records(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``is_record``, ``is_event``, ``is_header`` and the text fields in ``_r``.
+    """Adds ``is_record``, ``is_event``, ``is_header`` and the record's own fields in ``_r``.
 
     Spark's parser reads one object and ignores what follows it. As the only element of an
     array, the same text is valid just when nothing does.
     """
     alone = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     keys = F.when(F.size(alone) == 1, F.json_object_keys(alone[0]))
-    text = F.from_json(F.col(value), RECORD_TEXT)
-    quoted = F.regexp_extract_all(F.col(value), F.lit(rf'"({"|".join(_NUMBERS)})"\s*:\s*"'), F.lit(1))
-    fields = [
-        (F.when(~F.array_contains("_quoted", f), F.col("_text")[f]) if f in _NUMBERS else F.col("_text")[f]).alias(f)
-        for f in _TEXT_FIELDS
-    ]
-    return (
-        lines.withColumns({"_keys": keys, "_text": text, "_quoted": quoted})
-        .withColumns(
-            {
-                "_r": F.struct(*fields),
-                "is_record": F.col("_keys").isNotNull(),
-                "is_event": F.coalesce(F.array_contains("_keys", "eventId"), F.lit(False)),
-                "is_header": F.coalesce(F.array_contains("_keys", "competitionId"), F.lit(False)),
-            }
-        )
-        .drop("_text", "_quoted")
+    return lines.withColumns({"_keys": keys, "_r": F.from_json(F.col(value), RECORD)}).withColumns(
+        {
+            "is_record": F.col("_keys").isNotNull(),
+            "is_event": F.coalesce(F.array_contains("_keys", "eventId"), F.lit(False)),
+            "is_header": F.coalesce(F.array_contains("_keys", "competitionId"), F.lit(False)),
+        }
     )
 
 
@@ -76,12 +52,12 @@ def event_fields() -> list[Column]:
     r = F.col("_r")
     tags = F.from_json(r["tags"], TAGS)
     return [
-        _int(r["id"]).alias("id"),
-        _int(r["matchId"]).alias("matchId"),
-        _int(r["playerId"]).alias("playerId"),
-        _int(r["teamId"]).alias("teamId"),
-        _int(r["eventId"], "int").alias("eventId"),
-        _int(r["subEventId"], "int").alias("subEventId"),
+        r["id"].alias("id"),
+        r["matchId"].alias("matchId"),
+        r["playerId"].alias("playerId"),
+        r["teamId"].alias("teamId"),
+        r["eventId"].try_cast("int").alias("eventId"),
+        r["subEventId"].try_cast("int").alias("subEventId"),
         r["matchPeriod"].alias("matchPeriod"),
         r["eventSec"].try_cast("double").alias("eventSec"),
         r["eventName"].alias("eventName"),
@@ -94,10 +70,10 @@ def header_fields() -> list[Column]:
     """Typed match header columns from a parsed record."""
     r = F.col("_r")
     return [
-        _int(r["wyId"]).alias("wyId"),
-        _int(r["competitionId"]).alias("competitionId"),
-        _int(r["seasonId"]).alias("seasonId"),
-        _int(r["gameweek"], "int").alias("gameweek"),
+        r["wyId"].alias("wyId"),
+        r["competitionId"].alias("competitionId"),
+        r["seasonId"].alias("seasonId"),
+        r["gameweek"].try_cast("int").alias("gameweek"),
         utc_timestamp(r["dateutc"], "yyyy-MM-dd HH:mm:ss").alias("dateutc"),
         r["label"].alias("label"),
         r["status"].alias("status"),

@@ -2,11 +2,16 @@
 
 import datetime as dt
 import json
+import os
+import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 
 from pitchlog.plans.feed import replay_feed
 from pitchlog.sources import archives as A
 from pitchlog.sources import feed as FD
+from pitchlog.sources import json_split
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -28,10 +33,12 @@ def test_feed_routing_and_typing(spark):
         "[1, 2]",
         '{"id": 5, "eventId": 8} trailing',
         '{"id": 6, "eventId": "8", "subEventId": 85}',
+        '{"id": "7", "playerId": 7, "eventId": 8, "assist": {"playerId": "9", "eventId": "x"}, "matchId": 5.5, "tags": [{"id": "3"}]}',
     ]
     events, headers, bad = FD.split_feed(_lines(spark, values))
     ev = {r.id: r for r in events.collect()}
-    assert sorted(ev) == [1, 2, 3, 6]
+    assert set(ev) == {1, 2, 3, 6, None}
+    assert (ev[None].playerId, ev[None].eventId, ev[None].matchId) == (7, 8, None)
     assert ev[1].tag_ids == [1801, 1801] and ev[1].subEventId == 85
     assert ev[2].subEventId is None and ev[2].tag_ids == []
     assert ev[3].eventId is None
@@ -59,6 +66,74 @@ def test_archives_keep_order_and_quarantine_bad_bodies(spark):
     assert [r.name for r in bad.collect()] == ["r2/events.json"]
 
 
+ODD_BODIES = {
+    "plain": '[{"id": 1}, {"id": 2, "tags": [{"id": 3}, {}]}]',
+    "empty": " [ ]\n",
+    "same key twice": '[{"id":1,"id":1},{"id":2}]',
+    "brackets in text": '[{"a": "}]{[\\"}"}, {"b": "\\\\"}, {"}": {"{": "\\\\\\"}"}}]',
+    "mixed": ' [1, "x", {"a": 1}, null, [2, {"b": 3}], "}", true]',
+    "text last": '[{"a": 1}, "b"]',
+    "nested": "[[{}], [[]]]",
+    "cut off": '[{"id": 1}, {"id"',
+    "no end": '[{"id": 1}, {"id": 2}',
+    "more after the end": '[{"id": 1}] {"id": 2}',
+    "two arrays": '[{"id": 1}] [{"id": 2}]',
+    "two commas": '[{"id": 1},, {"id": 2}]',
+    "last comma": '[{"id": 1}, ]',
+    "no comma": '[{"id": 1} {"id": 2}]',
+    "single quotes": "[{'id': 1}]",
+    "object": '{"id": 1}',
+    "closed too often": '[{"id": 1}]}',
+    "text": "none",
+    "nothing": "",
+}
+
+
+def _parsed(body):
+    try:
+        found = json.loads(body)
+    except ValueError:
+        return None
+    return found if isinstance(found, list) else None
+
+
+@pytest.mark.parametrize("pieces", [100_000, 1])
+def test_odd_archives_from_rows_and_files(spark, monkeypatch, pieces):
+    monkeypatch.setattr(json_split, "BLOCK_PIECES", pieces)  # also with every piece in a block of its own
+    folder = tempfile.mkdtemp(prefix="archives-")
+    for name, body in ODD_BODIES.items():
+        with open(f"{folder}/{name.replace(' ', '_')}.json", "w", encoding="utf-8") as file:
+            file.write(body)
+    rows = [(name.replace(" ", "_"), "events", body) for name, body in ODD_BODIES.items()]
+    table = spark.createDataFrame([*rows, ("null", "events", None)], "name string, kind string, body string")
+    for (found, bad), named in ((A.split_archives(table), "name"), (A.split_archive_files(spark, folder), "kind")):
+        got = {}
+        for r in found.orderBy("archive", "pos").collect():
+            got.setdefault(r.archive if named == "name" else r.kind, []).append((r.pos, json.loads(r.value)))
+        whole = {n.replace(" ", "_"): list(enumerate(v)) for n, b in ODD_BODIES.items() if (v := _parsed(b))}
+        assert got == whole
+        wrong = {n.replace(" ", "_") for n, b in ODD_BODIES.items() if _parsed(b) is None and (b or named == "name")}
+        assert {r[named] for r in bad.collect()} == wrong | ({"null"} if named == "name" else set())
+
+
+def test_one_large_archive_is_read_by_many_tasks(spark):
+    """An archive of 140 MB, on a single line and in splits of 8 MB, some of which begin within a text."""
+    folder = tempfile.mkdtemp(prefix="archives-")
+    note = ("}], [{" + "text " * 1200) * 2
+    with open(f"{folder}/events.json", "w", encoding="utf-8") as file:
+        file.write("[" + ", ".join(json.dumps({"id": i, "note": note, "tags": [{"id": 1}]}) for i in range(11_700)) + "]")
+    assert os.path.getsize(f"{folder}/events.json") > 140_000_000
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        rows, bad = A.split_archive_files(spark, folder)
+        assert bad.count() == 0
+        total = rows.agg(F.count("*"), F.max("pos"), F.sum(F.get_json_object("value", "$.id").cast("long") - F.col("pos"))).first()
+        assert tuple(total) == (11_700, 11_699, 0)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_replay_puts_a_header_before_every_run(spark):
     """Match order A, A, B, A; a duplicate header for A (the first counts); C has no events; D has no header."""
     events = [{"id": i, "matchId": m} for i, m in enumerate(["A", "A", "B", "A", "D"], 1)]
