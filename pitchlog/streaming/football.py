@@ -11,8 +11,9 @@ directory, and return the resulting table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,12 +29,27 @@ from pitchlog.streaming import sinks as K
 LATE_AFTER_S = 600.0
 
 
-def store_events_job(events: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+def store_events_job(
+    events: DataFrame, out: str, checkpoint: str, once: bool = False, update: Callable[[DataFrame, int], None] | None = None
+) -> StreamingQuery:
     """Keeps a clean table of match events, in which each distinct row is stored once.
 
-    Every figure below is read from this table, so one stream serves them all.
+    ``update(new, batch_id)`` gets the rows of each micro-batch that are new, to bring other tables up to date.
     """
-    return K.for_each_batch(events, lambda df, bid: K.store_new_rows(df, bid, out, "event_time"), checkpoint, once)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        K.store_new_rows(batch, batch_id, out, "event_time")
+        if update:
+            new = K.read_log(batch.sparkSession, out, f"{K.BATCH} long").where(F.col(K.BATCH) == batch_id)
+            if not new.isEmpty():
+                update(new, batch_id)
+
+    return K.for_each_batch(events, write, checkpoint, once)
+
+
+def read_events(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct events stored so far."""
+    return K.read_log(spark, out, MATCH_EVENTS).select(*MATCH_EVENTS.fieldNames())
 
 
 def player_tables_job(
@@ -45,20 +61,12 @@ def player_tables_job(
     ratings that players start from. Without ``rate`` no ratings are kept.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        K.store_new_rows(batch, batch_id, f"{out}/events", "event_time")
-        new = K.read_log(batch.sparkSession, f"{out}/events", f"{K.BATCH} long").where(F.col(K.BATCH) == batch_id)
-        if not new.isEmpty():
-            metrics = T.update_metrics(new, batch_id, out)
-            if rate:
-                T.update_ratings(metrics, prior, batch_id, out)
+    def update(new: DataFrame, batch_id: int) -> None:
+        metrics = T.update_metrics(new, batch_id, out)
+        if rate:
+            T.update_ratings(metrics, prior, batch_id, out)
 
-    return K.for_each_batch(events, write, checkpoint, once)
-
-
-def read_events(spark: SparkSession, out: str) -> DataFrame:
-    """The distinct events stored so far."""
-    return K.read_log(spark, out, MATCH_EVENTS).select(*MATCH_EVENTS.fieldNames())
+    return store_events_job(events, f"{out}/events", checkpoint, once, update)
 
 
 # -- windowed activity ----------------------------------------------------------
@@ -68,21 +76,67 @@ def _on_time(events: DataFrame) -> DataFrame:
     return events.filter(seconds_between("received_at", "event_time") <= F.lit(LATE_AFTER_S))
 
 
-def player_activity(events: DataFrame, window: str = "5 seconds", slide: str | None = None) -> DataFrame:
-    """Events per player and window of play time, without those that arrived over 10 minutes late."""
-    w = F.window("event_time", window, slide) if slide else F.window("event_time", window)
-    counts = _on_time(events).groupBy(w.alias("w"), "playerId").agg(F.count(F.lit(1)).alias("events"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "playerId", "events")
+def _window_start(seconds: int) -> Column:
+    """The start of the window that an event falls into, in seconds since 1970."""
+    return (F.floor(F.unix_micros("event_time") / F.lit(seconds * 1_000_000)) * seconds).alias("start")
+
+
+def _windows(seconds: int) -> list[Column]:
+    return [F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + seconds).alias("window_end")]
+
+
+_ACTIVITY = f"start long, playerId long, events long, {K.BATCH} long"
+
 
+def player_activity_job(events: DataFrame, out: str, checkpoint: str, once: bool = False, seconds: int = 5) -> StreamingQuery:
+    """Appends each micro-batch's new events per player and window of play time to ``out/activity``.
 
-def active_players(events: DataFrame, window: str = "5 seconds") -> DataFrame:
-    """Distinct players (other than 0) per window of play time, without late events."""
-    return (
-        _on_time(events)
-        .groupBy(F.window("event_time", window).alias("w"))
-        .agg(F.count_distinct(F.when(F.col("playerId") != 0, F.col("playerId"))).alias("active_players"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_players")
-    )
+    Events that arrived over 10 minutes late are left out. Repeated rows count once, so the events are stored too.
+    """
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        counts = _on_time(new).groupBy(_window_start(seconds), "playerId").agg(F.count("*").alias("events"))
+        K.write_batch(counts, f"{out}/activity", batch_id)
+
+    return store_events_job(events, f"{out}/events", checkpoint, once, update)
+
+
+def read_player_activity(spark: SparkSession, out: str, seconds: int = 5, windows: int = 1) -> DataFrame:
+    """Events per player and window, from the counts alone.
+
+    ``seconds`` is the job's. With ``windows`` above 1, as many neighbouring windows are taken together, and
+    one such longer window starts with every short one.
+    """
+    counts = K.read_log(spark, f"{out}/activity", _ACTIVITY)
+    if windows > 1:
+        starts = F.sequence(F.col("start") - (windows - 1) * seconds, F.col("start"), F.lit(seconds).cast("long"))
+        counts = counts.withColumn("start", F.explode(starts))
+    totals = counts.groupBy("start", "playerId").agg(F.sum("events").alias("events"))
+    return totals.select(*_windows(seconds * windows), "playerId", "events")
+
+
+def active_players_job(events: DataFrame, out: str, checkpoint: str, once: bool = False, seconds: int = 5) -> StreamingQuery:
+    """Appends a bitmap of each micro-batch's players for every window of play time to ``out``.
+
+    A row holds the bits of 64 neighbouring ids. Bits that are set again change nothing, so repeated rows need no care
+    and no event is stored. ``playerId`` 0 and null stand for no player; their windows are kept, without a bit.
+    """
+    player = F.coalesce("playerId", F.lit(0))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bit = F.when(player != 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(player, F.lit(64)).cast("int"))).otherwise(0)
+        words = _on_time(batch).groupBy(_window_start(seconds), F.shiftright(player, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+        K.write_batch(words, out, batch_id)
+
+    return K.for_each_batch(events.select("event_time", "received_at", "playerId"), write, checkpoint, once)
+
+
+def read_active_players(spark: SparkSession, out: str, seconds: int = 5) -> DataFrame:
+    """The number of distinct players in each window, from the bitmaps alone; ``seconds`` is the job's."""
+    words = K.read_log(spark, out, f"start long, word long, bits long, {K.BATCH} long")
+    merged = words.groupBy("start", "word").agg(F.bit_or("bits").alias("bits"))
+    players = merged.groupBy("start").agg(F.sum(F.bit_count("bits")).alias("active_players"))
+    return players.select(*_windows(seconds), "active_players")
 
 
 # -- live feed --------------------------------------------------------------------
@@ -96,33 +150,34 @@ def _feed_tag(t: int):
     return has_tag_id(t, "tag_ids")
 
 
-def _count_feed_job(lines: DataFrame, keys: tuple, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Appends each micro-batch's counters per group; ``keys`` may use ``w``, the arrival window."""
+_WINDOW = ("window_start", "window_end")
+_KIND = {"window_start": "timestamp", "window_end": "timestamp", "matchId": "long", "playerId": "long", "events": "long", "fouls": "long", "own_goals": "long"}
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = _feed_events(batch).withColumn("w", F.window("received_at", "5 seconds"))
-        counters = M.match_counters(events, ("w", *keys), tag=_feed_tag)
-        named = counters.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counters.columns[1:])
-        K.write_batch(named, out, batch_id)
 
-    return K.for_each_batch(lines, write, checkpoint, once)
+def _counts_schema(keys: tuple) -> str:
+    return ", ".join([*(f"{c} {_KIND[c]}" for c in (*_WINDOW, *keys)), *(f"{c} long" for c in (*M.COUNTER_COLUMNS, K.BATCH))])
 
 
-def _feed_metrics(spark: SparkSession, out: str, keys: tuple) -> DataFrame:
+def _write_counts(batch: DataFrame, keys: tuple, path: str, batch_id: int) -> None:
+    """Appends a micro-batch's counters per 5-second arrival window and ``keys``."""
+    events = _feed_events(batch).withColumn("w", F.window("received_at", "5 seconds"))
+    counters = M.match_counters(events, ("w", *keys), tag=_feed_tag)
+    K.write_batch(counters.select(F.col("w.start").alias(_WINDOW[0]), F.col("w.end").alias(_WINDOW[1]), *counters.columns[1:]), path, batch_id)
+
+
+def _summed(counts: DataFrame, keys: tuple) -> DataFrame:
     """Metrics from the counters that all micro-batches added to a group."""
-    group = ("window_start", "window_end", *keys)
-    counts = K.read_log(spark, out).groupBy(*group).agg(*(F.sum(c).alias(c) for c in M.COUNTER_COLUMNS))
-    return M.with_metrics(counts)
+    return M.with_metrics(counts.groupBy(*_WINDOW, *keys).agg(*(F.sum(c).alias(c) for c in M.COUNTER_COLUMNS)))
 
 
 def live_contribution_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
     """Counts all feed events per 5-second arrival window, for the live figure of the feed."""
-    return _count_feed_job(lines, (), out, checkpoint, once)
+    return K.for_each_batch(lines, lambda batch, batch_id: _write_counts(batch, (), out, batch_id), checkpoint, once)
 
 
 def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
     """Contribution of all feed events per arrival window."""
-    return _feed_metrics(spark, out, ()).select("window_start", "window_end", "events", "contribution")
+    return _summed(K.read_log(spark, out, _counts_schema(())), ()).select(*_WINDOW, "events", "contribution")
 
 
 FIGURES = "file string, events long, contribution double"
@@ -155,27 +210,56 @@ WINDOW_METRICS = (
 )
 
 
-def windowed_metrics_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Counts feed events per arrival window, match and player in ``out/counts``."""
-    return _count_feed_job(lines, WINDOW_KEYS, f"{out}/counts", checkpoint, once)
+def windowed_metrics_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False, silent_s: float = 3600) -> StreamingQuery:
+    """Metrics per arrival window, match and player. Each window is appended to ``out/final`` once, when it has passed.
+
+    A window has passed when every source of the feed, a folder of its files, has sent a line from after its end. Sources
+    that have been silent for ``silent_s`` seconds are not waited for. Lines that arrive for a window after that are
+    not lost: the window's corrected metrics are appended to ``out/late``.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_counts(batch, WINDOW_KEYS, f"{out}/counts", batch_id)
+        source = F.regexp_extract("file", "^(.*)/", 1).alias("source")
+        K.write_batch(batch.groupBy(source).agg(F.max("received_at").alias("seen")), f"{out}/sources", batch_id)
+        before = _passed(spark, out, batch_id)
+        sources = K.read_log(spark, f"{out}/sources").where(F.col(K.BATCH) <= batch_id).groupBy("source").agg(F.max("seen").alias("seen"))
+        heard = sources.join(sources.agg(F.max("seen").alias("newest"))).where(seconds_between("newest", "seen") <= silent_s)
+        now = heard.select(F.greatest(F.min("seen"), F.lit(before).cast("timestamp")).alias("passed"))
+        K.write_batch(now, f"{out}/progress", batch_id)
+        counts = K.read_log(spark, f"{out}/counts", _counts_schema(WINDOW_KEYS)).where(F.col(K.BATCH) <= batch_id)
+        until = F.lit(_passed(spark, out, batch_id + 1))
+        old = F.coalesce(F.col("window_end") <= F.lit(before).cast("timestamp"), F.lit(False))
+        K.write_batch(_summed(counts.where((F.col("window_end") <= until) & ~old), WINDOW_KEYS).select(*WINDOW_METRICS), f"{out}/final", batch_id)
+        touched = counts.where(old & (F.col(K.BATCH) == batch_id)).select(*_WINDOW, *WINDOW_KEYS)
+        again = counts.where(old).alias("c").join(
+            touched.alias("t"), [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in (*_WINDOW, *WINDOW_KEYS)], "left_semi"
+        )
+        K.write_batch(_summed(again, WINDOW_KEYS).select(*WINDOW_METRICS), f"{out}/late", batch_id)
 
-def close_windows(spark: SparkSession, out: str, ended_by: dt.datetime | None = None) -> None:
-    """Appends the metrics of windows that are final to ``out/final``, each window once.
+    return K.for_each_batch(lines, write, checkpoint, once)
 
-    Windows that ended by ``ended_by`` are final; without it, all are, as at the end of the
-    input. Rows that arrive for a window after it was closed no longer change it.
-    """
-    metrics = _feed_metrics(spark, f"{out}/counts", WINDOW_KEYS).select(*WINDOW_METRICS)
-    if ended_by is not None:
-        metrics = metrics.where(F.col("window_end") <= F.lit(ended_by))
-    closed = K.read_log(spark, f"{out}/final", metrics.schema).select("window_start").distinct()
-    metrics.join(closed, "window_start", "left_anti").select(*WINDOW_METRICS).write.mode("append").parquet(f"{out}/final")
 
+def _passed(spark: SparkSession, out: str, batch_id: int) -> dt.datetime | None:
+    """The time up to which windows had passed before a batch."""
+    log = K.read_log(spark, f"{out}/progress", f"passed timestamp, {K.BATCH} long")
+    return log.where(F.col(K.BATCH) < batch_id).agg(F.max("passed")).first()[0]
 
-def read_windowed_metrics(spark: SparkSession, out: str) -> DataFrame:
-    """Literal metrics per (arrival window, match, player) of the closed windows."""
-    return spark.read.parquet(f"{out}/final")
+
+def read_windowed_metrics(spark: SparkSession, out: str, ended: bool = False) -> DataFrame:
+    """Literal metrics per (arrival window, match, player) of the windows that have passed, late lines included.
+
+    ``ended`` says that the feed is over, so the last windows count too.
+    """
+    schema = f"{', '.join(f'{c} {_KIND.get(c, "double")}' for c in WINDOW_METRICS)}, {K.BATCH} long"
+    closed = K.read_log(spark, f"{out}/final", schema).unionByName(K.read_log(spark, f"{out}/late", schema))
+    current = K.latest(closed, [*_WINDOW, *WINDOW_KEYS]).select(*WINDOW_METRICS)
+    if not ended:
+        return current
+    last = F.lit(_passed(spark, out, 2**62)).cast("timestamp")
+    counts = K.read_log(spark, f"{out}/counts", _counts_schema(WINDOW_KEYS)).where(F.coalesce(F.col("window_end") > last, F.lit(True)))
+    return current.unionByName(_summed(counts, WINDOW_KEYS).select(*WINDOW_METRICS))
 
 
 def feed_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
@@ -203,21 +287,20 @@ def _run(spark: SparkSession, job: str, start) -> str:
     return f"{d}/out"
 
 
-def _stored_events(spark: SparkSession, base: str, job: str) -> DataFrame:
-    events = read_table_stream(spark, base, "match_events")
-    return read_events(spark, _run(spark, job, lambda o, c: store_events_job(events, o, c, once=True)))
-
-
 def player_activity_query(spark: SparkSession, base: str) -> DataFrame:
-    return player_activity(_stored_events(spark, base, "player_activity"))
+    events = read_table_stream(spark, base, "match_events")
+    return read_player_activity(spark, _run(spark, "player_activity", lambda o, c: player_activity_job(events, o, c, once=True)))
 
 
 def player_activity_sliding_query(spark: SparkSession, base: str) -> DataFrame:
-    return player_activity(_stored_events(spark, base, "player_activity_sliding"), "10 seconds", "5 seconds")
+    events = read_table_stream(spark, base, "match_events")
+    out = _run(spark, "player_activity_sliding", lambda o, c: player_activity_job(events, o, c, once=True))
+    return read_player_activity(spark, out, windows=2)
 
 
 def active_players_query(spark: SparkSession, base: str) -> DataFrame:
-    return active_players(_stored_events(spark, base, "active_players"))
+    events = read_table_stream(spark, base, "match_events")
+    return read_active_players(spark, _run(spark, "active_players", lambda o, c: active_players_job(events, o, c, once=True)))
 
 
 def stream_match_metrics_query(spark: SparkSession, base: str) -> DataFrame:
@@ -231,7 +314,8 @@ def stream_player_rating_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedupe_query(spark: SparkSession, base: str) -> DataFrame:
-    return _stored_events(spark, base, "stream_dedupe_match_events")
+    events = read_table_stream(spark, base, "match_events")
+    return read_events(spark, _run(spark, "stream_dedupe_match_events", lambda o, c: store_events_job(events, o, c, once=True)))
 
 
 def live_feed_contribution_query(spark: SparkSession, base: str) -> DataFrame:
@@ -243,5 +327,4 @@ def live_feed_contribution_query(spark: SparkSession, base: str) -> DataFrame:
 def windowed_match_metrics_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "feed_lines")
     out = _run(spark, "windowed_match_metrics", lambda o, c: windowed_metrics_job(lines, o, c, once=True))
-    close_windows(spark, out)
-    return read_windowed_metrics(spark, out)
+    return read_windowed_metrics(spark, out, ended=True)

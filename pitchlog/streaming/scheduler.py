@@ -18,7 +18,7 @@ from pitchlog.functions.time import seconds_between
 from pitchlog.session import run_dir
 from pitchlog.sources.config import flatten_worker_config
 from pitchlog.sources.logs import EVENT_COLUMNS, log_events, tag_lines, typed_events
-from pitchlog.sources.tables import read_table, read_table_stream
+from pitchlog.sources.tables import LOG_LINES, read_table, read_table_stream
 from pitchlog.streaming import sinks as K
 
 
@@ -34,6 +34,11 @@ def log_ingest_job(lines: DataFrame, out: str, checkpoint: str, once: bool = Fal
     return K.for_each_batch(lines, write, checkpoint, once)
 
 
+def read_log_events(spark: SparkSession, out: str) -> DataFrame:
+    """The typed events stored so far."""
+    return K.read_log(spark, f"{out}/events", log_events(spark.createDataFrame([], LOG_LINES)).schema).select(*EVENT_COLUMNS)
+
+
 _TASK = ("run_id", "worker_id", "task_id")
 
 
@@ -53,7 +58,8 @@ def task_latency_job(lines: DataFrame, out: str, checkpoint: str, once: bool = F
 
 def read_task_latency(spark: SparkSession, out: str) -> DataFrame:
     """Latency of every task whose last receive and last finish have both been seen, in that order."""
-    t = K.read_log(spark, out).groupBy(*_TASK).agg(F.max("received").alias("received"), F.max("finished").alias("finished"))
+    schema = "run_id string, worker_id int, task_id string, received timestamp, finished timestamp, batch_id long"
+    t = K.read_log(spark, out, schema).groupBy(*_TASK).agg(F.max("received").alias("received"), F.max("finished").alias("finished"))
     return t.filter(F.col("finished") >= F.col("received")).select(
         *_TASK, "received", "finished", seconds_between("finished", "received").alias("latency_s")
     )
@@ -211,7 +217,7 @@ def _run(spark: SparkSession, job: str, start) -> str:
 def stream_log_ingest_query(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table_stream(spark, base, "log_lines")
     out = _run(spark, "stream_log_ingest", lambda o, c: log_ingest_job(lines, o, c, once=True))
-    return K.read_log(spark, f"{out}/events").select(*EVENT_COLUMNS)
+    return read_log_events(spark, out)
 
 
 def stream_task_latency_query(spark: SparkSession, base: str) -> DataFrame:
