@@ -11,16 +11,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlog.operators import events as E
+from pitchlog.operators import scheduler as S
+from pitchlog.operators import summaries as SUM
 from pitchlog.plans import feed as FEED
 from pitchlog.plans import football as FB
+from pitchlog.session import run_dir
 from pitchlog.sources import archives as A
 from pitchlog.sources import files as FILES
 from pitchlog.sources.logs import EVENT_COLUMNS as LOG_COLUMNS
-from pitchlog.sources.logs import parse_logs
+from pitchlog.sources.logs import log_events, parse_logs
 from pitchlog.sources.tables import PLAYERS, TEAMS, read_table
 from pitchlog.streaming import sinks as K
 
@@ -64,16 +67,16 @@ def _write_version(df: DataFrame, path: str, version: int) -> None:
     )
 
 
-def merge_events(spark: SparkSession, rows: DataFrame, path: str) -> int:
+def merge_events(spark: SparkSession, rows: DataFrame, path: str, folder: Column | None = None) -> int:
     """Appends the distinct event ``rows`` that the table at ``path`` does not hold yet; a rerun adds none.
 
-    Rows already stored are only read for the days that ``rows`` touch, and never written again.
-    Returns the number of rows added. ``streaming.football.read_events`` reads the table.
+    Rows already stored are only read for the folders that ``rows`` touch, days unless ``folder`` says otherwise, and never
+    written again. Returns the number of rows added. ``streaming.football.read_events`` reads a table of match events.
     """
     column = f"{K.BATCH} long"
     last = K.read_log(spark, path, column).agg(F.max(K.BATCH)).first()[0]
     run = 0 if last is None else last + 1
-    K.store_new_rows(rows, run, path, "event_time")
+    K.store_new_rows(rows, run, path, K.by_day("event_time") if folder is None else folder)
     return K.read_log(spark, path, column).where(F.col(K.BATCH) == run).count()
 
 
@@ -161,6 +164,33 @@ def replay_feed_job(spark: SparkSession, base: str, out: str, report: str) -> No
     write_table(bad, report)
 
 
+def event_history_job(events: DataFrame, lines: DataFrame, archives: DataFrame, out: str, report: str) -> int:
+    """Adds all events of a match event table, feed lines and archives to the history at ``out``.
+
+    Each event is stored once for each kind of source that holds it, so a rerun adds no rows. Returns the number of
+    rows added. ``plans.feed.read_event_history`` reads the table. ``report`` lists the archives that are not JSON arrays.
+    """
+    found, bad = FEED.sourced_events(events, lines, archives)
+    write_table(bad, report)
+    folder = F.coalesce(F.pmod("matchId", F.lit(FEED.HISTORY_FOLDERS)), F.lit(0)).cast("int")
+    return merge_events(events.sparkSession, found, out, folder)
+
+
+def latency_summaries_job(lines: DataFrame, out: str) -> None:
+    """Stores small latency summaries of the runs whose log ``lines`` are given; a run given again replaces its own.
+
+    ``operators.summaries.latency_report`` makes its report from the summaries at ``out`` alone.
+    """
+    latency = S.task_latency(log_events(lines, [S.RECEIVED, S.FINISHED], "worker"))
+    last = K.read_log(lines.sparkSession, out, f"{K.BATCH} long").agg(F.max(K.BATCH)).first()[0]
+    K.write_batch(SUM.latency_summaries(latency), out, 0 if last is None else last + 1)
+
+
+def read_latency_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The current summary of every run, ``run_id, months``."""
+    return K.latest(K.read_log(spark, path, f"{SUM.SUMMARIES}, {K.BATCH} long"), ["run_id"])
+
+
 def log_ingest_batch_job(spark: SparkSession, base: str, out: str, quarantine: str) -> None:
     """Writes the typed log event table of all runs and quarantines invalid lines."""
     events, bad = parse_logs(read_table(spark, base, "log_lines"))
@@ -178,3 +208,17 @@ def squads_job(spark: SparkSession, players_csv: str, teams_csv: str, players: s
     """Writes the player and team tables from their CSV files."""
     write_table(FILES.read_csv(spark, players_csv, PLAYERS), players)
     write_table(FILES.read_csv(spark, teams_csv, TEAMS), teams)
+
+
+def build_event_history(spark: SparkSession, base: str) -> DataFrame:
+    """One history of all events in the match event table, the live feed and the archives, without repeats."""
+    out = run_dir(spark, "event-history")
+    event_history_job(*(read_table(spark, base, t) for t in ("match_events", "feed_lines", "event_archives")), f"{out}/events", f"{out}/invalid")
+    return FEED.read_event_history(spark, f"{out}/events")
+
+
+def latency_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Task latency percentiles for each month and overall, read from stored summaries of the runs."""
+    out = run_dir(spark, "latency-summaries")
+    latency_summaries_job(read_table(spark, base, "log_lines"), out)
+    return SUM.latency_report(read_latency_summaries(spark, out))

@@ -104,6 +104,19 @@ def applied(players: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     return with_start_ratings(players, prior).select("playerId", F.col("n").alias("matches"), "start_rating", rating.alias("rating"))
 
 
+def chemistry(pairs: DataFrame, ratings: DataFrame, score: str | Column | None = None) -> DataFrame:
+    """``pairs`` with the ratings of ``player_a`` and ``player_b`` and a chemistry value.
+
+    ``score`` is a column of ``pairs`` to take as chemistry, such as the minutes both shared on the pitch. Without it,
+    or where it is null, chemistry is the seed of 0.5.
+    """
+    rated = pairs.withColumn("chemistry", F.lit(C.CHEMISTRY_SEED) if score is None else F.coalesce(score, F.lit(C.CHEMISTRY_SEED)))
+    for side in ("a", "b"):
+        own = ratings.select(F.col("playerId").alias(f"player_{side}"), F.col("rating").alias(f"rating_{side}"))
+        rated = rated.join(own, f"player_{side}", "left")
+    return rated.select(*pairs.columns, "rating_a", "rating_b", "chemistry")
+
+
 _CHUNK = 512
 
 

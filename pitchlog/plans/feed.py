@@ -12,6 +12,7 @@ from pitchlog.session import stored
 from pitchlog.sources import archives as A
 from pitchlog.sources import feed as FD
 from pitchlog.sources.tables import read_table
+from pitchlog.streaming import sinks as K
 
 #: Events of a round whose order is worked out by one task at a time.
 REPLAY_BLOCK = 100_000
@@ -87,6 +88,36 @@ def replay_archives_to_feed(spark: SparkSession, base: str) -> DataFrame:
     return feed.select("round", F.col("seq").cast("long").alias("seq"), "kind", "matchId", "event_id", "gameweek")
 
 
+#: Folders of the stored event history. An event's match decides which it belongs to.
+HISTORY_FOLDERS = 16
+HISTORY = ("id", "matchId", "matchPeriod", "eventSec", "eventId", "subEventId", "playerId", "teamId", "tag_ids")
+_HISTORY_SCHEMA = """id long, matchId long, matchPeriod string, eventSec double, eventId int, subEventId int, playerId long,
+    teamId long, tag_ids array<int>, source string"""
+
+
+def sourced_events(events: DataFrame, lines: DataFrame, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(the events of all three inputs with their ``source``; the archives that are not JSON arrays).
+
+    The source is ``table`` for typed match events, ``feed`` for lines of the live feed and ``archive`` for elements of
+    event archives. Repeated events stay.
+    """
+    elements, bad = A.split_archives(archives.where("kind = 'events'"))
+    tags = F.coalesce(F.transform("tags", lambda t: t["id"]), F.array().cast("array<int>")).alias("tag_ids")
+    sources = {
+        "table": events.select(*HISTORY[:-1], tags),
+        "feed": FD.feed_events(lines, keep=()).select(*HISTORY),
+        "archive": FD.feed_events(elements, keep=()).select(*HISTORY),
+    }
+    found = [df.withColumn("source", F.lit(name)) for name, df in sources.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2]), bad
+
+
+def read_event_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every distinct event of the history at ``path`` once, with the names of its ``sources`` in order."""
+    rows = K.read_log(spark, path, _HISTORY_SCHEMA)
+    return rows.groupBy(*HISTORY).agg(F.sort_array(F.collect_set("source")).alias("sources"))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ----------
 
 
@@ -200,3 +231,41 @@ c AS (SELECT *, sum(emit) OVER (PARTITION BY round ORDER BY pos ROWS BETWEEN UNB
 SELECT round, CAST(pos + hb AS BIGINT) AS seq, 'event' AS kind, matchId, event_id, CAST(NULL AS INTEGER) AS gameweek FROM c
 UNION ALL
 SELECT round, CAST(pos + hb - 1 AS BIGINT), 'header', matchId, CAST(NULL AS BIGINT), hgw FROM c WHERE emit = 1"""
+
+
+BUILD_EVENT_HISTORY_SQL = "WITH " + _ARCHIVE_ELEMENTS + f""",
+raw AS (SELECT 'feed' AS source, CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END END AS j
+        FROM feed_lines
+        UNION ALL SELECT 'archive', CASE WHEN json_type(j) = 'OBJECT' THEN j END FROM el WHERE kind = 'events'),
+typed AS (SELECT source, {_FEED_EVENT_FIELDS} FROM raw WHERE j IS NOT NULL AND list_contains(json_keys(j), 'eventId')),
+every AS (
+  SELECT id, matchId, matchPeriod, eventSec, eventId, subEventId, playerId, teamId, tag_ids, source FROM typed
+  UNION ALL
+  SELECT id, matchId, matchPeriod, eventSec, eventId, subEventId, playerId, teamId,
+    coalesce(list_transform(tags, lambda t: t.id), []), 'table' FROM match_events)
+SELECT id, matchId, matchPeriod, eventSec, eventId, subEventId, playerId, teamId, tag_ids, list_sort(list(DISTINCT source)) AS sources
+FROM every GROUP BY ALL"""
+
+_FEED_HEADERS = """,
+h AS (SELECT CAST(j->>'$.wyId' AS BIGINT) AS wyId, j AS hj, row_number() OVER (PARTITION BY j->>'$.wyId' ORDER BY received_at, file, line_no) AS n
+      FROM p WHERE j IS NOT NULL AND list_contains(json_keys(j), 'competitionId') AND list_contains(json_keys(j), 'wyId')
+        AND json_type(j, '$.wyId') IN ('UBIGINT', 'BIGINT'))"""
+
+EVENTS_WITH_HEADER_SQL = (
+    "WITH " + _FEED_RECORDS.format(source="feed_lines") + _FEED_HEADERS + f""",
+t AS (SELECT file, line_no, {_FEED_EVENT_FIELDS} FROM e)
+SELECT file, line_no, id, matchId, playerId, wyId IS NOT NULL AS has_header, CAST(hj->>'$.competitionId' AS BIGINT) AS competitionId,
+  CAST(hj->>'$.seasonId' AS BIGINT) AS seasonId, CAST(hj->>'$.gameweek' AS INTEGER) AS gameweek, hj->>'$.label' AS label, hj->>'$.status' AS status
+FROM t LEFT JOIN h ON h.wyId = t.matchId AND n = 1"""
+)
+
+LIVE_SCOREBOARD_SQL = (
+    "WITH " + _FEED_RECORDS.format(source="feed_lines") + _FEED_HEADERS + f""",
+t AS (SELECT DISTINCT value, {_FEED_EVENT_FIELDS} FROM e),
+g AS (SELECT matchId, teamId, count(*) FILTER (WHERE list_contains(tag_ids, 101)) AS goals,
+        count(*) FILTER (WHERE list_contains(tag_ids, 102)) AS own
+      FROM t WHERE matchId IS NOT NULL AND teamId IS NOT NULL GROUP BY ALL)
+SELECT matchId, hj->>'$.label' AS label, teamId, hj->'$.teamsData'->CAST(teamId AS VARCHAR)->>'$.side' AS side,
+  CAST(goals + sum(own) OVER (PARTITION BY matchId) - own AS BIGINT) AS score
+FROM g LEFT JOIN h ON h.wyId = g.matchId AND n = 1"""
+)

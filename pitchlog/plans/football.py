@@ -344,16 +344,7 @@ def player_pair_chemistry(spark: SparkSession, base: str) -> DataFrame:
     b = present.select("matchId", F.col("playerId").alias("player_b"))
     pairs = a.join(b, "matchId").filter(F.col("player_a") < F.col("player_b"))
     ratings = R.final_ratings(match_performance(ev), read_table(spark, base, "prior_ratings"))
-    ra = ratings.select(F.col("playerId").alias("player_a"), F.col("rating").alias("rating_a"))
-    rb = ratings.select(F.col("playerId").alias("player_b"), F.col("rating").alias("rating_b"))
-    return (
-        pairs.join(ra, "player_a", "left")
-        .join(rb, "player_b", "left")
-        .select(
-            "matchId", "player_a", "player_b", "rating_a", "rating_b",
-            F.lit(C.CHEMISTRY_SEED).alias("chemistry"),
-        )
-    )
+    return R.chemistry(pairs.select("matchId", "player_a", "player_b"), ratings)
 
 
 def player_form_trend(spark: SparkSession, base: str, last: int = 10, steady: float = 0.01) -> DataFrame:

@@ -63,6 +63,75 @@ def player_minutes(spark: SparkSession, base: str) -> DataFrame:
     return periods.groupBy("matchId", "playerId").agg(total.alias("minutes"))
 
 
+def partnerships(events: DataFrame) -> DataFrame:
+    """Minutes that each pair of team-mates shared on the pitch, and the goals for and against meanwhile.
+
+    In each period of a match, a player is on the pitch from their first to their last event for the team. A pair
+    is an equi-join within one team's period, so the number of pairs is bounded by the squads. The
+    minutes can serve as the ``score`` of ``operators.ratings.chemistry``.
+    """
+    period = ["matchId", "matchPeriod"]
+    events = events.select("id", *period, "teamId", "playerId", "event_time", "goal", "own_goal")
+    stretches = (
+        events.where("playerId <> 0").groupBy(*period, "teamId", "playerId")
+        .agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
+    )
+    side = lambda s: stretches.select(*period, "teamId", *(F.col(c).alias(f"{c}_{s}") for c in ("playerId", "since", "until")))
+    shared = (
+        side("a").join(side("b"), [*period, "teamId"]).where("playerId_a < playerId_b")
+        .select(
+            *period, "teamId", F.col("playerId_a").alias("player_a"), F.col("playerId_b").alias("player_b"),
+            F.greatest("since_a", "since_b").alias("since"), F.least("until_a", "until_b").alias("until"),
+        )
+        .where("since <= until")
+    )
+    # Goals of a period at one time by one team: there are few, whatever the number of events.
+    goals = (
+        events.where("goal or own_goal").groupBy(*period, "event_time", F.col("teamId").alias("scorer"))
+        .agg(F.count_if("goal").alias("goals"), F.count_if("own_goal").alias("own_goals"))
+    )
+    pair, ours = ["teamId", "player_a", "player_b"], F.col("scorer") == F.col("teamId")
+    scored = shared.join(goals, period).where("event_time between since and until").select(
+        "matchId", *pair, F.lit(0).cast("long").alias("micros"),
+        F.when(ours, F.col("goals")).otherwise(F.col("own_goals")).alias("goals_for"),
+        F.when(ours, F.col("own_goals")).otherwise(F.col("goals")).alias("goals_against"),
+    )
+    none = F.lit(0).cast("long")
+    times = shared.select(
+        "matchId", *pair, (F.unix_micros("until") - F.unix_micros("since")).alias("micros"), none.alias("goals_for"), none.alias("goals_against")
+    )
+    sums = [F.sum(c).alias(c) for c in ("micros", "goals_for", "goals_against")]
+    by_match = times.unionByName(scored).groupBy("matchId", *pair).agg(*sums)
+    return by_match.groupBy(*pair).agg(F.count("*").alias("matches"), *sums).select(
+        *pair, "matches", (F.col("micros") / 6e7).alias("minutes"), "goals_for", "goals_against"
+    )
+
+
+def player_partnerships(spark: SparkSession, base: str) -> DataFrame:
+    """``partnerships`` over all stored match events, each distinct row once."""
+    events = E.dedupe_events(read_table(spark, base, "match_events"))
+    return partnerships(events.withColumns({"goal": has_tag(C.GOAL), "own_goal": has_tag(C.OWN_GOAL)}))
+
+
+PLAYER_PARTNERSHIPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM match_events),
+e AS (SELECT *, coalesce(list_contains(list_transform(tags, lambda t: t.id), 101), false) AS g,
+        coalesce(list_contains(list_transform(tags, lambda t: t.id), 102), false) AS o FROM d),
+s AS (SELECT matchId, matchPeriod, teamId, playerId, min(event_time) AS since, max(event_time) AS until
+      FROM e WHERE playerId <> 0 GROUP BY ALL),
+p AS (SELECT a.matchId, a.matchPeriod, a.teamId, a.playerId AS player_a, b.playerId AS player_b,
+        greatest(a.since, b.since) AS since, least(a.until, b.until) AS until
+      FROM s a JOIN s b ON a.matchId = b.matchId AND a.matchPeriod = b.matchPeriod AND a.teamId = b.teamId AND a.playerId < b.playerId
+      WHERE greatest(a.since, b.since) <= least(a.until, b.until)),
+x AS (SELECT p.*, (SELECT count(*) FROM e WHERE e.matchId = p.matchId AND e.matchPeriod = p.matchPeriod
+          AND event_time BETWEEN since AND until AND CASE WHEN e.teamId = p.teamId THEN g ELSE o END) AS gf,
+        (SELECT count(*) FROM e WHERE e.matchId = p.matchId AND e.matchPeriod = p.matchPeriod
+          AND event_time BETWEEN since AND until AND CASE WHEN e.teamId = p.teamId THEN o ELSE g END) AS ga FROM p)
+SELECT teamId, player_a, player_b, count(DISTINCT matchId) AS matches, sum(epoch_us(until) - epoch_us(since)) / 6e7 AS minutes,
+  CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+FROM x GROUP BY ALL"""
+
+
 def pass_network(spark: SparkSession, base: str) -> DataFrame:
     """Who passes to whom: completed passes between each pair of team-mates in every match.
 

@@ -38,7 +38,7 @@ def store_events_job(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        K.store_new_rows(batch, batch_id, out, "event_time")
+        K.store_new_rows(batch, batch_id, out, K.by_day("event_time"))
         if update:
             new = K.read_log(batch.sparkSession, out, f"{K.BATCH} long").where(F.col(K.BATCH) == batch_id)
             if not new.isEmpty():

@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
-DAY = "event_day"
+FOLDER = "folder"
 ROW_KEY = ("row_key1", "row_key2")
 
 
@@ -45,23 +45,27 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], c
 _EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def store_new_rows(batch: DataFrame, batch_id: int, path: str, time: str) -> None:
+def by_day(time: str) -> Column:
+    """The number of the UTC day of ``time``, 0 if that is null."""
+    return F.coalesce(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"), F.lit(0))
+
+
+def store_new_rows(batch: DataFrame, batch_id: int, path: str, folder: Column) -> None:
     """Appends the rows of a micro-batch that the table does not hold yet, each once.
 
-    The table is partitioned by the UTC day of ``time``, day 0 if that is null. A batch is compared only with the days
+    The table is partitioned by ``folder``, a number that a row always gets again. A batch is compared only with the folders
     that it touches, through two hashes of each row's JSON text, in which nulls and repeated
-    array elements keep their place and times every digit. Rows are gathered by day before they are written, so a batch
-    adds one file to a day unless the day is large.
+    array elements keep their place and times every digit. Rows are gathered by folder before they are written, so a
+    batch adds one file to a folder unless it has very many rows for it.
     """
     text = F.to_json(F.struct("*"), _EXACT)
-    day = F.coalesce(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"), F.lit(0))
-    rows = batch.withColumns({ROW_KEY[0]: F.xxhash64(text), ROW_KEY[1]: F.xxhash64(F.lit(1), text), DAY: day})
+    rows = batch.withColumns({ROW_KEY[0]: F.xxhash64(text), ROW_KEY[1]: F.xxhash64(F.lit(1), text), FOLDER: folder})
     rows = rows.dropDuplicates([*ROW_KEY])
-    days = [r[0] for r in batch.select(day.alias(DAY)).distinct().collect()]  # bounded by the calendar
+    touched = [r[0] for r in batch.select(folder.alias(FOLDER)).distinct().collect()]  # a number for each folder
     schema = rows.withColumn(BATCH, F.lit(0).cast("long")).schema
-    stored = read_log(batch.sparkSession, path, schema).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch_id))
+    stored = read_log(batch.sparkSession, path, schema).where(F.col(FOLDER).isin(touched) & (F.col(BATCH) < batch_id))
     new = rows.join(stored.select(*ROW_KEY), [*ROW_KEY], "left_anti")
-    write_batch(new.hint("rebalance", F.col(DAY)), path, batch_id, [DAY])
+    write_batch(new.hint("rebalance", F.col(FOLDER)), path, batch_id, [FOLDER])
 
 
 def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
