@@ -1,14 +1,14 @@
 """Nearest neighbours by cosine through products of small integer matrices.
 
-Candidates stay where they are stored. Queries are taken in blocks of bounded size, and each task
-multiplies a block with one tile of its candidates after another. Both are rounded to 8-bit
-integers first, and the rounding errors are known, so the product bounds every cosine from
-both sides. Only pairs that may still rank among the best are computed again in double
-precision. Each task keeps the best of each query, and these short lists are merged.
+Candidates and queries are dealt into blocks of bounded size, and each task multiplies one block of each,
+tile by tile. Both are rounded to 8-bit integers first, and the rounding errors are known, so the
+product bounds every cosine from both sides. Only pairs that may still rank among the best are
+computed again in double precision and put on the query's heap. The short lists of all blocks are then ranked.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,8 +16,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Queries held by every task at a time, and candidates multiplied with them at a time.
-QUERY_BLOCK = 4096
+from pitchlog.session import stored
+
+#: Queries and candidates that one task holds, and candidates multiplied with the queries at a time.
+QUERY_BLOCK = 2048
+CANDIDATE_BLOCK = 8192
 TILE = 1024
 SCHEMA = "query_id long, vec_id long, score double"
 
@@ -44,53 +47,54 @@ class Tile:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, embedding`` of the rows that can be compared: no null, zero or non-finite vector."""
+    """``vec_id, embedding`` of the rows that can be compared: no null, zero or non-finite vector.
+
+    Of rows with the same ``vec_id`` the one with the smallest vector counts.
+    """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
-    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        F.col("vec_id").isNotNull() & finite & some
-    )
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & finite & some).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _nearest(queries: Tile, k: int):
-    """The ``k`` best candidates of one partition for each query."""
+def _best(queries: Tile, vec_ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
+    """``query_id, vec_id, score`` of the ``k`` best of some candidates for each query, held in one heap for each."""
     wide = queries.rounded.astype(np.float32)
-    n = len(queries.ids)
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full((n, k), -np.inf)
-        best_ids = np.full((n, k), np.iinfo(np.int64).max)
-        for frame in frames:
-            for low in range(0, len(frame), TILE):
-                part = frame.iloc[low : low + TILE]
-                rows = part["embedding"].map(len).to_numpy() == queries.vectors.shape[1]
-                if not rows.any():
-                    continue
-                tile = Tile.of(part["vec_id"].to_numpy()[rows], np.vstack(part["embedding"].to_numpy()[rows]))
-                # Products of 8-bit integers are exact in single precision up to 1,000 dimensions.
-                near = (wide @ tile.rounded.astype(np.float32).T) * queries.scales[:, None] * tile.scales[None, :]
-                slack = queries.errors[:, None] + (1 + queries.errors[:, None]) * tile.errors[None, :] + 1e-6
-                own = queries.ids[:, None] == tile.ids[None, :]
-                floor = np.where(own, -np.inf, near - slack)
-                top = min(k, floor.shape[1])
-                bound = np.maximum(best[:, -1], -np.inf)
-                if top == k:
-                    bound = np.maximum(bound, np.partition(floor, -k, axis=1)[:, -k])
-                q, c = np.nonzero((near + slack >= bound[:, None]) & ~own)
-                exact = np.empty(len(q))
-                for a in range(0, len(q), 1 << 16):
-                    qs, cs = q[a : a + (1 << 16)], c[a : a + (1 << 16)]
-                    exact[a : a + (1 << 16)] = (queries.vectors[qs] * tile.vectors[cs]).sum(axis=1) / (
-                        queries.norms[qs] * tile.norms[cs]
-                    )
-                q = np.concatenate([np.repeat(np.arange(n), k), q])
-                score, ids = np.concatenate([best.ravel(), exact]), np.concatenate([best_ids.ravel(), tile.ids[c]])
-                order = np.lexsort((ids, -score, q))
-                firsts = np.searchsorted(q[order], np.arange(n))
-                chosen = order[firsts[:, None] + np.arange(k)]
-                best, best_ids = score[chosen], ids[chosen]
-        found = np.isfinite(best)
-        yield pd.DataFrame({"query_id": np.repeat(queries.ids, found.sum(axis=1)), "vec_id": best_ids[found], "score": best[found]})
+    heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
+    least = np.full(len(heaps), -np.inf)
+    for low in range(0, len(vec_ids), TILE):
+        tile = Tile.of(vec_ids[low : low + TILE], vectors[low : low + TILE])
+        # Products of 8-bit integers are exact in single precision up to 1,000 dimensions.
+        near = (wide @ tile.rounded.astype(np.float32).T) * queries.scales[:, None] * tile.scales[None, :]
+        slack = queries.errors[:, None] + (1 + queries.errors[:, None]) * tile.errors[None, :] + 1e-6
+        own = queries.ids[:, None] == tile.ids[None, :]
+        bound = least
+        if len(tile.ids) >= k:
+            floor = np.where(own, -np.inf, near - slack)
+            bound = np.maximum(least, np.partition(floor, -k, axis=1)[:, -k])
+        q, c = np.nonzero((near + slack >= bound[:, None]) & ~own)
+        for a in range(0, len(q), 1 << 16):
+            qs, cs = q[a : a + (1 << 16)], c[a : a + (1 << 16)]
+            exact = (queries.vectors[qs] * tile.vectors[cs]).sum(axis=1) / (queries.norms[qs] * tile.norms[cs])
+            for i, vec_id, score in zip(qs.tolist(), tile.ids[cs].tolist(), exact.tolist()):
+                if len(heaps[i]) < k:
+                    heapq.heappush(heaps[i], (score, -vec_id))
+                else:
+                    heapq.heappushpop(heaps[i], (score, -vec_id))
+        least = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
+    for query_id, heap in zip(queries.ids.tolist(), heaps):
+        yield from ((query_id, -vec_id, score) for score, vec_id in heap)
+
+
+def _block_products(k: int):
+    """Multiplies one block of queries with one block of candidates."""
+
+    def run(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(candidates) and len(queries):
+            block = Tile.of(queries["vec_id"].to_numpy(), np.vstack(queries["embedding"].to_numpy()))
+            rows = list(_best(block, candidates["vec_id"].to_numpy(), np.vstack(candidates["embedding"].to_numpy()), k))
+        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     return run
 
@@ -103,19 +107,18 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     are returned. Rows that ``usable`` leaves out take no part, and vectors are compared only
     with those of the same length. The search is exact.
     """
-    candidates = usable(candidates)
-    numbered = usable(queries).withColumn("dims", F.size("embedding"))
-    found = None
-    blocks = numbered.groupBy("dims").count().collect()  # a row for each length of vector
-    for dims, count in blocks:
-        parts = -(-count // (QUERY_BLOCK // 2)) if count > QUERY_BLOCK else 1
-        for part in range(parts):
-            block = numbered.where((F.col("dims") == dims) & (F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part)).toPandas()
-            if len(block):
-                tile = Tile.of(block["vec_id"].to_numpy(), np.vstack(block["embedding"].to_numpy()))
-                best = candidates.mapInPandas(_nearest(tile, k), SCHEMA)
-                found = best if found is None else found.union(best)
-    if found is None:
-        found = candidates.sparkSession.createDataFrame([], SCHEMA)
+
+    def blocks(vectors: DataFrame, size: int, job: str) -> tuple[DataFrame, int]:
+        table = stored(usable(vectors), job)
+        n = max(1, -(-table.count() // size))
+        return table.select("*", F.size("embedding").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias("block")), n
+
+    left, n_left = blocks(candidates, CANDIDATE_BLOCK, "candidate-vectors")
+    right, n_right = blocks(queries, QUERY_BLOCK, "query-vectors")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    keys = ("dims", "candidates", "queries")
+    rows = left.withColumnRenamed("block", "candidates").withColumn("queries", every(n_right)).groupBy(*keys)
+    columns = right.withColumnRenamed("block", "queries").withColumn("candidates", every(n_left)).groupBy(*keys)
+    found = rows.cogroup(columns).applyInPandas(_block_products(k), SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

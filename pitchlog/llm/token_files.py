@@ -86,8 +86,10 @@ class WordEncoder:
         from tokenizers.models import BPE
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        model = json.loads(definition)["model"]
+        parsed = json.loads(definition)
+        model = parsed["model"]
+        #: Tokens that are recognised by name within a text, before it is split into words.
+        self.named = [t["content"].encode() for t in parsed.get("added_tokens") or []]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         #: Encodes one word of letters without splitting it again.
         self.letters_only = BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
@@ -108,6 +110,9 @@ class WordEncoder:
         limits = np.cumsum([0] + [len(t) for t in run])
         if not joined:
             return self.ids[:0], np.zeros(len(run), dtype=np.int64)
+        if any(name in joined for name in self.named):
+            found = [self._with_names(t) for t in run]
+            return np.concatenate(found), np.array([len(ids) for ids in found])
         data = np.frombuffer(joined, dtype=np.uint8)
         letter = _LETTER[data]
         # A byte pair that begins with 0xC3 is an accented letter, but for the signs of multiplication and division.
@@ -142,6 +147,12 @@ class WordEncoder:
         before = np.concatenate([[0], total])[np.searchsorted(starts, limits)]
         return ids, np.diff(before)
 
+    def _with_names(self, text: bytes) -> np.ndarray:
+        """The ids of one text; one that holds a token's name is left to the tokenizer as a whole."""
+        if any(name in text for name in self.named):
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        return self.encode([text])[0]
+
     def _learn(self, hashes: np.ndarray, words: list[bytes], plain: np.ndarray) -> None:
         """Encode new words; ``plain`` marks those of letters alone, with or without a space before them."""
         tokenize, names, found = self.letters_only.tokenize, self.characters, []
@@ -203,8 +214,8 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Tokenise ``docs(doc_id, text)`` and write the ids to ``path``, in ascending ``doc_id`` order.
 
     ``tokenizer_file`` defines a byte-level BPE tokenizer; the driver reads it and sends it to
-    the executors. Special tokens are not added, and their names within a text are ordinary
-    text. Each document ends with ``END_ID``; a null or empty text has that id alone. Rows with
+    the executors. Special tokens are not added, but where a text holds the name of one, the tokenizer
+    takes it for that token. Each document ends with ``END_ID``; a null or empty text has that id alone. Rows with
     the same ``doc_id`` follow each other, and rows without one come first.
     """
     with open(tokenizer_file, encoding="utf-8") as file:

@@ -166,7 +166,6 @@ def test_words_are_cut_where_the_tokenizer_cuts():
 
     file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     plain, rng = Tokenizer.from_file(file), random.Random(2)
-    plain.encode_special_tokens = True
     with open(file, encoding="utf-8") as f:
         encoder = token_files.WordEncoder(f.read())
     parts = ["a", "The", " ", " ", "  ", "\n", "\t", "é", "don't", "12", ".", "!?", "<|endoftext|>", "ß", "日本", "\x1c", "\x85", "×", "　", "word", "\r\n"]
@@ -181,13 +180,16 @@ def test_wide_ids_pack_into_more_bytes():
     assert (token_files.unpack_ids(*token_files.pack_ids(ids), len(ids)) == ids).all()
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [8192, 40])
+def test_nearest_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", block)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", block // 10)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 16)).astype(np.float32)
     vectors[100:160] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (950, [0.0] * 16), (951, [float("nan")] * 16), (952, [1.0, None] + [0.0] * 14), (953, [float("inf")] * 16)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    table = spark.createDataFrame(rows + odd + rows[:60] * 3, "vec_id long, embedding array<float>")  # repeated rows count once
     got = neighbours.nearest(table, table.where("vec_id % 50 = 0"), 5).collect()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
     for q in range(0, 300, 50):
