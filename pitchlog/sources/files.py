@@ -47,8 +47,9 @@ def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
     read in several splits. A line's number is its place in its split plus the number of
     lines in the file's earlier splits, so no file is sorted or read by one task.
     """
-    raw = spark.read.option("lineSep", "\n").text(f"{root}/runs/*/log/*.txt")
-    lines = raw.select(
+    name = r"/runs/([^/]+)/log/(master|worker)_?(\d*)\.txt$"
+    raw = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt").text(f"{root}/runs")
+    lines = raw.where(F.col("_metadata.file_path").rlike(name)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("at"),
@@ -60,7 +61,6 @@ def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min("at").alias("first"), F.count("*").alias("n"))
         .select("path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
     )
-    name = r"/runs/([^/]+)/log/(master|worker)_?(\d*)\.txt$"
     return lines.join(splits, ["path", "split"]).select(
         F.url_decode(F.replace(F.regexp_extract("path", name, 1), F.lit("+"), F.lit("%2B"))).alias("run_id"),
         F.regexp_extract("path", name, 2).alias("source"),

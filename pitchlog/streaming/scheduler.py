@@ -65,34 +65,39 @@ def read_task_latency(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+#: Folders of the tasks seen. A batch reads only those of its own runs.
+_RUN_PARTS = 16
+_USED = "run_id string, worker_id int, dispatched long, completed long"
+
+
 def free_slots_job(lines: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Appends each micro-batch's dispatches and completions per (run, worker, task).
+    """Keeps ``out/workers``, the tasks sent to and completed by each worker, current with every micro-batch.
 
     Dispatches add up; a task counts as completed once, however often that is logged.
     """
     ev = log_events(lines, ["TASK SENT TO", "TASK COMPLETED AT"], "master").select(*_TASK, "kind")
+    part = F.pmod(F.xxhash64("run_id"), F.lit(_RUN_PARTS)).cast("int").alias("part")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        K.write_batch(
-            batch.groupBy(*_TASK).agg(
-                F.count_if(F.col("kind") == "TASK SENT TO").alias("dispatched"),
-                F.max((F.col("kind") == "TASK COMPLETED AT").cast("long")).alias("completed"),
-            ),
-            out,
-            batch_id,
+        tasks = batch.groupBy(*_TASK).agg(
+            F.count_if(F.col("kind") == "TASK SENT TO").alias("dispatched"),
+            F.max((F.col("kind") == "TASK COMPLETED AT").cast("long")).alias("completed"),
         )
+        K.write_batch(tasks.withColumn("part", part), f"{out}/tasks", batch_id, ["part"])
+        touched = batch.select("run_id", "worker_id").distinct()
+        parts = [r[0] for r in touched.select(part).distinct().collect()]
+        seen = K.read_log(batch.sparkSession, f"{out}/tasks").where((F.col(K.BATCH) <= batch_id) & F.col("part").isin(parts))
+        by_task = seen.join(touched, ["run_id", "worker_id"], "left_semi").groupBy(*_TASK)
+        used = by_task.agg(F.sum("dispatched").alias("d"), F.max("completed").alias("c")).groupBy("run_id", "worker_id")
+        K.write_batch(used.agg(F.sum("d").alias("dispatched"), F.sum("c").alias("completed")), f"{out}/workers", batch_id)
 
     return K.for_each_batch(ev, write, checkpoint, once)
 
 
 def read_free_slots(spark: SparkSession, out: str, workers: DataFrame) -> DataFrame:
     """Every configured worker's free slots, its full capacity when no line named it."""
-    schema = "run_id string, worker_id int, task_id string, dispatched long, completed long, batch_id long"
-    tasks = K.read_log(spark, out, schema).groupBy(*_TASK).agg(
-        F.sum("dispatched").alias("dispatched"), F.max("completed").alias("completed")
-    )
-    used = tasks.groupBy("run_id", "worker_id").agg(F.sum("dispatched").alias("d"), F.sum("completed").alias("c"))
-    d, c = F.coalesce("d", F.lit(0).cast("long")), F.coalesce("c", F.lit(0).cast("long"))
+    used = K.latest(K.read_log(spark, f"{out}/workers", f"{_USED}, {K.BATCH} long"), ["run_id", "worker_id"])
+    d, c = (F.coalesce(x, F.lit(0).cast("long")) for x in ("dispatched", "completed"))
     return workers.join(used, ["run_id", "worker_id"], "left").select(
         "run_id", "worker_id", "slots", d.alias("dispatched"), c.alias("completed"), (F.col("slots") - d + c).alias("free_slots")
     )
