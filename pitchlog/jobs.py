@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitchlog.operators import events as E
 from pitchlog.operators import scheduler as S
+from pitchlog.operators import shots as SHOTS
 from pitchlog.operators import summaries as SUM
 from pitchlog.plans import feed as FEED
 from pitchlog.plans import football as FB
@@ -186,6 +187,12 @@ def latency_summaries_job(lines: DataFrame, out: str) -> None:
     K.write_batch(SUM.latency_summaries(latency), out, 0 if last is None else last + 1)
 
 
+def goal_chance_job(events: DataFrame, out: str) -> None:
+    """Fits how likely a shot is to score to distinct ``events``, and writes the model to ``out`` as one row ``a, b, c``."""
+    model = SHOTS.fit_goal_chance(SHOTS.shots(events))
+    write_table(events.sparkSession.createDataFrame([model], "a double, b double, c double"), out)
+
+
 def read_latency_summaries(spark: SparkSession, path: str) -> DataFrame:
     """The current summary of every run, ``run_id, months``."""
     return K.latest(K.read_log(spark, path, f"{SUM.SUMMARIES}, {K.BATCH} long"), ["run_id"])
@@ -222,3 +229,10 @@ def latency_by_month(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "latency-summaries")
     latency_summaries_job(read_table(spark, base, "log_lines"), out)
     return SUM.latency_report(read_latency_summaries(spark, out))
+
+
+def expected_goals(spark: SparkSession, base: str) -> DataFrame:
+    """Every player's goals beside what their shots were worth, by a model fitted to all shots and stored."""
+    events, out = E.dedupe_events(read_table(spark, base, "match_events")), run_dir(spark, "goal-chance")
+    goal_chance_job(events, out)
+    return SHOTS.expected_goals(SHOTS.shots(events), SHOTS.GoalChance(*spark.read.parquet(out).select("a", "b", "c").first()))

@@ -70,8 +70,11 @@ def read_run_logs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The lines of the feed's text files below ``folder`` as a stream: ``file`` (its path in the folder) and ``value``."""
+def read_feed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of the feed's text files below ``folder`` as a stream: ``file`` (its path in the folder) and ``value``.
+
+    A file is read once and as a whole. ``files_per_batch`` bounds a micro-batch when the stream catches up.
+    """
     lines = (
         spark.readStream.options(lineSep="\n", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .text(folder)

@@ -180,6 +180,8 @@ def read_live_contribution(spark: SparkSession, out: str) -> DataFrame:
     return _summed(K.read_log(spark, out, _counts_schema(())), ()).select(*_WINDOW, "events", "contribution")
 
 
+#: Files whose figures are printed for one micro-batch at most. All are kept.
+FIGURES_SHOWN = 1000
 FIGURES = "file string, events long, contribution double"
 
 
@@ -193,7 +195,7 @@ def live_figures_job(lines: DataFrame, out: str, checkpoint: str, once: bool = F
     def write(batch: DataFrame, batch_id: int) -> None:
         counters = M.match_counters(FD.feed_events(batch, keep=("file",)), ("file",), tag=_feed_tag)
         K.write_batch(M.with_metrics(counters).select("file", "events", "contribution"), out, batch_id)
-        K.read_log(batch.sparkSession, out, f"{FIGURES}, {K.BATCH} long").where(F.col(K.BATCH) == batch_id).show(truncate=False)
+        K.read_log(batch.sparkSession, out, f"{FIGURES}, {K.BATCH} long").where(F.col(K.BATCH) == batch_id).orderBy("file").show(FIGURES_SHOWN, truncate=False)
 
     return K.for_each_batch(lines, write, checkpoint, once)
 
