@@ -99,6 +99,16 @@ def fingerprint(text: Column) -> Column:
     return F.concat(whole(1), whole(2), _once(pieces, projected))
 
 
+def inserted(print_: Column, paragraphs: Column) -> Column:
+    """A document's fingerprint after the text ``paragraphs`` was put between, before or after its own paragraphs."""
+    return F.zip_with(print_, fingerprint(paragraphs), lambda a, b: (a + b).bitwiseAND(F.lit(MASK)))
+
+
+def deleted(print_: Column, paragraphs: Column) -> Column:
+    """A document's fingerprint after whole ``paragraphs`` of it were taken out, in whatever order they are given."""
+    return F.zip_with(print_, fingerprint(paragraphs), lambda a, b: (a - b).bitwiseAND(F.lit(MASK)))
+
+
 def _projection(print_: Column) -> Column:
     """Each lane's count of set bits as its deviation from half the pieces, times two."""
     half, size = 1 << (LANE_BITS - 1), 1 << LANE_BITS

@@ -122,6 +122,15 @@ def test_fingerprints_ignore_order_and_follow_edits(spark, docs, texts, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_paragraphs_are_inserted_and_deleted_without_the_rest(spark, texts):
+    document, more = f"{texts[3]}\n\n{texts[8]}", f"{texts[5]}\n\nshort one\n{texts[3]}"
+    rows = spark.createDataFrame([(document, more, f"{more}\n{document}", "\n".join(reversed(more.split("\n"))))], "own string, more string, both string, back string")
+    own, both = (fingerprints.fingerprint(F.col(c)) for c in ("own", "both"))
+    grown = fingerprints.inserted(own, F.col("more"))
+    found = rows.select(grown == both, fingerprints.deleted(both, F.col("back")) == own, fingerprints.deleted(grown, F.col("more")) == own)
+    assert list(found.first()) == [True, True, True]
+
+
 def _likeness(spark, pairs):
     prints = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"))
     return [r[0] for r in prints.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
