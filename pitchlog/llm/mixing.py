@@ -10,6 +10,8 @@ of the rows, because the sums are taken before anything is shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pitchlog.llm.tables import stored
@@ -167,13 +169,14 @@ def word_count(text: str):
 def mixed_documents(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3), cap: float = 3.0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it.
 
-    Columns stay as they are, whatever their names. See ``mix_sources`` for odd rows.
+    Columns stay as they are, whatever their names. See ``mix_sources`` for odd rows. Texts without words cost
+    nothing, but are not taken more often than others.
     """
     sized = stored(docs.select("source", place().alias("place"), word_count("text").alias("size")), "sized-documents")
     plan = mix_plan(sized, cycled_weights(sized, cycle), cap).withColumnRenamed("source", "of_source")
     rows = docs.select(F.struct("*").alias("row"), place().alias("place"))
     return (
         rows.join(plan, F.expr("row.source <=> of_source"))
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times_taken().cast("int"))))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.least(times_taken(), F.lit(math.ceil(cap))).cast("int"))))
         .select("row.*")
     )

@@ -47,13 +47,14 @@ def best_lengths(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def pack(
-    sizes: DataFrame, context: int = 4096, step: int = 8, buckets: int = 16, batch_tokens: int = 65536
+    sizes: DataFrame, context: int = 4096, step: int = 1, buckets: int = 16, batch_tokens: int = 65536
 ) -> DataFrame:
     """Batches of padded sequences: ``doc_id, piece, start, length, padded, batch, slot``.
 
     ``sizes(doc_id, size)`` has a row for each document. A document longer than ``context``
     is cut into consecutive pieces, so that all its tokens are kept. ``start`` is the piece's first
-    token. Lengths are rounded up to a multiple of ``step`` before padding. A batch holds as
+    token. The padded lengths are those with the least padding in total; with a ``step`` above 1, the least among its
+    multiples. A batch holds as
     many sequences of one ``padded`` length as fit in ``batch_tokens``, at least one, and only the
     last batch of each length may hold fewer. Batches are numbered within their length.
 

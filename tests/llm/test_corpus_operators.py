@@ -69,6 +69,14 @@ def test_mix_meets_targets_and_returns_rows_unchanged(docs, empty):
     assert mixing.mix_sources(empty).count() == mixing.mixed_documents(empty).count() == 0
 
 
+def test_texts_without_words_are_not_taken_more_often_than_others(spark):
+    # The second source is small and has the larger weight, so it is taken three times as a whole.
+    rows = [(i, "many words here", "a") for i in range(60)] + [(100, "one", "b"), (101, "", "b"), (102, None, "b")]
+    counts = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("doc_id").count()
+    copies = {r.doc_id: r["count"] for r in counts.collect()}
+    assert copies[100] == 3 and copies.get(101, 0) <= 3 and copies.get(102, 0) <= 3
+
+
 def test_mix_narrows_a_large_source(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LAST_DOCS", 4)
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.when(F.col("id") % 3 > 0, "x").otherwise("y").alias("source"))
@@ -267,6 +275,15 @@ def test_batches_hold_every_token_once(spark):
     assert packing.pack(sizes.limit(0)).count() == 0
 
 
+def test_batches_have_the_least_padding_of_all(spark):
+    from itertools import combinations
+
+    lengths = [3, 3, 9, 10, 11, 17, 30, 31, 31, 50]
+    sizes = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, size long")
+    best = min(sum(min(e for e in (*ends, 50) if e >= n) for n in lengths) for ends in combinations(range(1, 50), 2))
+    assert sum(r.padded for r in packing.pack(sizes, context=100, buckets=3).collect()) == best
+
+
 def test_near_duplicates_equal_brute_force(docs, texts, empty, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 3)  # groups of several blocks
 
