@@ -13,6 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pitchlog.llm.components import components
@@ -44,17 +45,17 @@ def _wordless_keys(text: str | None) -> np.ndarray:
 def _signatures(n: int, bands: int, rows: int):
     """Per document: its words' identity as two hashes, and one hash for each band.
 
-    A text without words is identified by its characters.
+    A text without words is identified by its characters. Texts are taken from Arrow block by block,
+    so that a worker never holds a whole batch of them as Python strings.
     """
     factors = np.random.default_rng(11).integers(1, 2**62, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     places = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             at = 0
-            for block in blocks(frame["text"]):
-                ids = frame["doc_id"].iloc[at : at + len(block)]
-                texts = frame["text"].iloc[at : at + len(block)]
+            for block in blocks(text.as_py() for text in batch["text"]):
+                ids, texts = (batch[name].slice(at, len(block)) for name in ("doc_id", "text"))
                 at += len(block)
                 words, counts = word_hashes(block)
                 full = counts > 0
@@ -62,23 +63,24 @@ def _signatures(n: int, bands: int, rows: int):
                 order = np.arange(len(words), dtype=np.uint64) - np.repeat(np.cumsum(counts) - counts, counts).astype(np.uint64)
                 grams, sizes = shingles(words, counts, n)
                 firsts = (np.cumsum(sizes) - sizes)[full]
-                out = pd.DataFrame({"doc_id": ids, "words": counts})
-                wordless = [_wordless_keys(text) for text in texts[~full]]
+                out = {"doc_id": ids, "words": pa.array(counts)}
+                wordless = [_wordless_keys(texts[i].as_py()) for i in np.flatnonzero(~full).tolist()]
                 for place, (name, salt) in enumerate((("key1", 1), ("key2", 2))):
                     key = np.zeros(len(block), dtype=np.uint64)
                     if full.any():
                         key[full] = np.add.reduceat(mix(words + order * mix(np.array([salt], dtype=np.uint64))), starts)
                     key = key.view(np.int64)
                     key[~full] = [keys[place] for keys in wordless]
-                    out[name] = key
+                    out[name] = pa.array(key)
                 found = np.zeros((len(block), bands), dtype=np.uint64)
                 if full.any():
                     for band in range(bands):
                         for row in range(rows):
                             least = np.minimum.reduceat(grams * factors[band * rows + row], firsts)
                             found[full, band] += mix(least) * places[row]
-                out["bands"] = list(found.view(np.int64))
-                yield out
+                ends = np.arange(len(block) + 1, dtype=np.int32) * bands
+                out["bands"] = pa.ListArray.from_arrays(ends, found.view(np.int64).ravel())
+                yield pa.RecordBatch.from_pydict(out)
 
     return run
 
@@ -141,9 +143,9 @@ def ngram_links(
     ``BLOCK_DOCS`` documents is verified block against block, in tasks of bounded size.
     """
     bands, rows = choose_bands(threshold, recall, hashes)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
-        docs.where("doc_id is not null").mapInPandas(
+        docs.where("doc_id is not null").mapInArrow(
             _signatures(n, bands, rows), "doc_id long, words long, key1 long, key2 long, bands array<long>"
         ),
         "signatures",

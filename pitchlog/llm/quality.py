@@ -15,6 +15,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pitchlog.llm.tables import stored
@@ -51,8 +52,18 @@ def statistics(text: str | None) -> tuple[float, ...]:
 
 
 def text_statistics(text: Column) -> Column:
-    """``statistics`` of a column of texts as an array of doubles."""
-    return F.pandas_udf(lambda texts: pd.Series([list(statistics(t)) for t in texts]), "array<double>")(text)
+    """``statistics`` of a column of texts as an array of doubles. One text at a time is held as a Python string."""
+
+    @F.arrow_udf("array<double>")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
+
+    return of_texts(text)
+
+
+def _table(stats: pa.Array) -> np.ndarray:
+    """A row of statistics for each text."""
+    return stats.flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
 @dataclass(frozen=True)
@@ -66,15 +77,15 @@ class QualityModel:
     weights: np.ndarray
     curve: np.ndarray
 
-    def features(self, stats: pd.Series) -> np.ndarray:
-        x = (np.vstack(stats.to_list()) - self.centre) / self.scale
+    def features(self, stats: pd.Series | np.ndarray) -> np.ndarray:
+        x = (np.vstack(list(stats)) - self.centre) / self.scale
         waves = np.sqrt(2 / len(self.phases)) * np.cos(x @ self.directions + self.phases)
         return np.hstack([waves, np.ones((len(x), 1))])
 
-    def values(self, stats: pd.Series) -> np.ndarray:
+    def values(self, stats: pd.Series | np.ndarray) -> np.ndarray:
         return self.features(stats) @ self.weights if len(stats) else np.empty((0, *self.weights.shape[1:]))
 
-    def scores(self, stats: pd.Series) -> np.ndarray:
+    def scores(self, stats: pd.Series | np.ndarray) -> np.ndarray:
         return self.curve[_bin(self.values(stats))]
 
 
@@ -175,4 +186,9 @@ def fit_quality(stats: DataFrame, labels: DataFrame, ridge: float = 1.0, seed: i
 
 def quality(model: QualityModel, stats: Column) -> Column:
     """The model's score for an array of ``text_statistics``, from 0 to 1."""
-    return F.pandas_udf(lambda s: pd.Series(model.scores(s)), "double")(stats)
+
+    @F.arrow_udf("double")
+    def of_statistics(stats: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_table(stats)))
+
+    return of_statistics(stats)
